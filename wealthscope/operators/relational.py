@@ -125,13 +125,20 @@ def positions(df: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFram
     ``value``, ``_rank`` (1-based, ties in arbitrary order) and ``_n`` (group size).
     """
     data = df.select(*groups, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    ordered = data.orderBy(*[F.col(g).asc_nulls_first() for g in groups], F.col("_v").asc()).withColumn(
-        "_mid", F.monotonically_increasing_id()
+    keys = [F.col(g).asc_nulls_first() for g in groups] + [F.col("_v").asc()]
+    # A fixed partition count: AQE never coalesces it, so both reads of the
+    # (reused) range exchange see the same partitions and the same row indices.
+    nparts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (
+        data.repartitionByRange(nparts, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_mid", F.monotonically_increasing_id())
     )
     pid = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     counts = ordered.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per partition: a proven small side
     offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
     placed = (
         ordered.withColumn("_pid", pid)
@@ -139,14 +146,14 @@ def positions(df: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFram
         .select(*groups, "_v", (F.col("_offset") + local).alias("_g"))
     )
     if groups:
+        names = [f"_k{i}" for i in range(len(groups))]
         starts = placed.groupBy(*groups).agg(F.min("_g").alias("_start"), F.count(F.lit(1)).alias("_n"))
-        cond = [placed[g].eqNullSafe(starts[g]) for g in groups]
-        joined = placed.join(F.broadcast(starts), cond).select(
-            *[placed[g] for g in groups], placed["_v"], placed["_g"], starts["_start"], starts["_n"]
-        )
+        starts = starts.select(*[F.col(g).alias(k) for g, k in zip(groups, names)], "_start", "_n")
+        cond = [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(groups, names)]
+        joined = placed.join(F.broadcast(starts), cond)
         out = joined.select(*groups, F.col("_v").alias(value), (F.col("_g") - F.col("_start") + 1).alias("_rank"), "_n")
     else:
-        total = placed.agg(F.count(F.lit(1)).alias("_n"))
+        total = counts.agg(F.coalesce(F.sum("_cnt"), F.lit(0)).alias("_n"))
         out = attach_scalars(placed, total).select(F.col("_v").alias(value), (F.col("_g") + 1).alias("_rank"), "_n")
     return out
 
