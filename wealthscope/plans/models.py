@@ -6,16 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wealthscope.operators import models
 from wealthscope.plans import layers
+from wealthscope.sources import workspace
+
+
+def _materialised_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table written once to the shared checkpoint folder: model
+    training makes many passes, and each should read it rather than re-derive it."""
+    workspace.shared_dir(spark)
+    return layers.feature_table(spark, data_dir).checkpoint(eager=True)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve behavioural segments by k-means on standardised scores."""
-    return models.customer_segments(layers.feature_table(spark, data_dir).cache())
+    return models.customer_segments(_materialised_features(spark, data_dir))
 
 
 def churn_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of leaving within three months, learned from observed outcomes."""
-    feats = layers.feature_table(spark, data_dir)
+    feats = _materialised_features(spark, data_dir)
     return models.churn_probability(feats, layers.table(spark, data_dir, "churn_labels"))
 
 
