@@ -129,3 +129,47 @@ def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     return tier_distribution(spark, data_dir)
 
 
+
+
+# --- reference SQL (DuckDB) of the scoring queries ----------------------------------------
+
+LATEST_SNAPSHOT_SQL = layers.SNAPSHOT_SQL
+BASE_FEATURES_SQL = (
+    "SELECT customer_id, days_as_customer, months_as_customer, income_score, age_group, lifecycle_score "
+    f"FROM ({layers.BASE_FEATURES_SQL}) q"
+)
+RFM_SCORES_SQL = f"SELECT customer_id, recency_days, frequency_score, monetary_score, rfm_score FROM ({layers.SCORED_SNAPSHOT_SQL}) q"
+ENGAGEMENT_ACTIVITY_SQL = (
+    "SELECT customer_id, engagement_score, is_active_app, is_active_investor, is_active_consumer, activity_type "
+    f"FROM ({layers.SCORED_SNAPSHOT_SQL}) q"
+)
+PORTFOLIO_SCORES_SQL = (
+    "SELECT customer_id, asset_concentration, investment_product_diversity, diversification_score "
+    f"FROM ({layers.SCORED_SNAPSHOT_SQL}) q"
+)
+CUSTOMER_VALUE_TIER_SQL = f"SELECT customer_id, customer_value_score, customer_tier FROM ({layers.SCORED_SNAPSHOT_SQL}) q"
+UPGRADE_SCORES_SQL = (
+    "SELECT customer_id, financial_upgrade_score, fund_upgrade_score, insurance_upgrade_score, credit_card_upgrade_score "
+    f"FROM ({layers.SCORED_SNAPSHOT_SQL}) q"
+)
+CHURN_RISK_SQL = f"SELECT customer_id, recency_days, churn_risk_score, is_at_risk FROM ({layers.SCORED_SNAPSHOT_SQL}) q"
+TIER_DISTRIBUTION_SQL = f"SELECT customer_tier, count(*) AS customers FROM ({layers.FEATURES_SQL}) q GROUP BY customer_tier"
+ACTIVITY_DISTRIBUTION_SQL = f"SELECT activity_type, count(*) AS customers FROM ({layers.FEATURES_SQL}) q GROUP BY activity_type"
+ACTIVITY_VALUE_SQL = (
+    "SELECT activity_type, count(*) AS customers, avg(customer_value_score) AS avg_value_score "
+    f"FROM ({layers.FEATURES_SQL}) q GROUP BY activity_type"
+)
+VIP_LIST_SQL = (
+    "SELECT customer_id, name, customer_value_score, rfm_score, engagement_score, "
+    "row_number() OVER (ORDER BY customer_value_score DESC, customer_id ASC)::INTEGER AS rank "
+    f"FROM ({layers.FEATURES_SQL}) q WHERE customer_tier = 'VIP高价值'"
+)
+AT_RISK_LIST_SQL = (
+    "SELECT customer_id, name, churn_risk_score, row_number() OVER (ORDER BY churn_risk_score DESC, customer_id ASC)::INTEGER AS rank "
+    f"FROM ({layers.FEATURES_SQL}) q WHERE is_at_risk = 1"
+)
+TOP_UPGRADE_TARGETS_SQL = (
+    "SELECT customer_id, name, financial_upgrade_score, row_number() OVER (ORDER BY financial_upgrade_score DESC, customer_id ASC)::INTEGER AS rank "
+    f"FROM ({layers.FEATURES_SQL}) q WHERE financial_upgrade_score > 0 ORDER BY financial_upgrade_score DESC, customer_id ASC LIMIT 100"
+)
+FEATURE_TABLE_SQL = layers.FEATURES_SQL
