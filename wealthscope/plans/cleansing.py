@@ -215,3 +215,134 @@ def schema_columns() -> tuple[int, int, int, int, int]:
         len(schemas.CLEAN_BEHAVIOR_COLUMNS),
         len(schemas.FEATURE_COLUMNS),
     )
+
+
+# --- reference SQL (DuckDB) of the cleansing and quality queries -----------------------------
+
+CLEAN_CUSTOMER_BASE_SQL = layers.CLEANED_BASE_SQL
+CLEAN_CUSTOMER_BEHAVIOR_SQL = layers.CLEANED_BEHAVIOR_SQL
+EXACT_DUPLICATE_REMOVAL_SQL = "SELECT DISTINCT * FROM customer_behavior_raw"
+
+CLEANSING_JOB_SQL = f"""
+WITH b AS ({layers.CLEANED_BASE_SQL}), h AS ({layers.CLEANED_BEHAVIOR_SQL}),
+bi AS (SELECT count(*) AS n FROM customer_base_raw), hi AS (SELECT count(*) AS n FROM customer_behavior_raw)
+SELECT 'customer_base' AS table_name, 'input_rows' AS metric, (SELECT n FROM bi) AS value
+UNION ALL SELECT 'customer_base', 'output_rows', (SELECT count(*) FROM b)
+UNION ALL SELECT 'customer_base', 'duplicate_removed', (SELECT n FROM bi) - (SELECT count(*) FROM b)
+UNION ALL SELECT 'customer_base', 'age_invalid_count', (SELECT count(*) FROM b WHERE age IS NULL)
+UNION ALL SELECT 'customer_base', 'income_invalid_count', (SELECT count(*) FROM b WHERE monthly_income IS NULL)
+UNION ALL SELECT 'customer_base', 'gender_invalid_count', (SELECT count(*) FROM b WHERE gender_flag = 'invalid')
+UNION ALL SELECT 'customer_behavior', 'input_rows', (SELECT n FROM hi)
+UNION ALL SELECT 'customer_behavior', 'output_rows', (SELECT count(*) FROM h)
+UNION ALL SELECT 'customer_behavior', 'duplicate_removed', (SELECT n FROM hi) - (SELECT count(*) FROM h)
+UNION ALL SELECT 'customer_behavior', 'contact_result_missing', (SELECT count(*) FROM h WHERE contact_result_flag = 'missing')
+UNION ALL SELECT 'customer_behavior', 'assets_invalid_count', (SELECT count(*) FROM h WHERE total_assets_valid = 'invalid')
+"""
+
+CLEANSING_METRICS_SQL = f"""
+WITH b AS ({layers.CLEANED_BASE_SQL}), h AS ({layers.CLEANED_BEHAVIOR_SQL})
+SELECT 'CustomerBaseRows' AS metric, (SELECT count(*) FROM b)::DOUBLE AS value, 'Count' AS unit
+UNION ALL SELECT 'CustomerBehaviorRows', (SELECT count(*) FROM h)::DOUBLE, 'Count'
+UNION ALL SELECT 'ContactResultMissingRate',
+  (SELECT count(*) FILTER (WHERE contact_result_flag = 'missing')::DOUBLE / nullif(count(*), 0) * 100 FROM h), 'Percent'
+"""
+
+FEATURE_METRICS_SQL = f"""
+WITH f AS ({layers.FEATURES_SQL})
+SELECT 'TotalCustomersWithFeatures' AS metric, (SELECT count(*) FROM f) AS value, 'Count' AS unit
+UNION ALL SELECT 'VIPCustomersCount', (SELECT count(*) FROM f WHERE customer_tier = 'VIP高价值'), 'Count'
+UNION ALL SELECT 'AtRiskCustomersCount', (SELECT count(*) FROM f WHERE is_at_risk = 1), 'Count'
+"""
+
+TABLE_SHAPE_SQL = f"""
+SELECT 'customer_base_raw' AS table_name, (SELECT count(*) FROM customer_base_raw) AS rows, 12 AS columns
+UNION ALL SELECT 'customer_behavior_raw', (SELECT count(*) FROM customer_behavior_raw), 24
+UNION ALL SELECT 'customer_base_cleaned', (SELECT count(*) FROM ({layers.CLEANED_BASE_SQL}) b), 15
+UNION ALL SELECT 'customer_behavior_cleaned', (SELECT count(*) FROM ({layers.CLEANED_BEHAVIOR_SQL}) h), 27
+UNION ALL SELECT 'customer_features', (SELECT count(*) FROM ({layers.FEATURES_SQL}) f), 44
+"""
+
+REQUIRE_NON_EMPTY_SQL = f"""
+SELECT table_name, role, rows,
+  CASE WHEN rows = 0 AND role = 'input' THEN 'error' WHEN rows = 0 THEN 'warning' ELSE 'ok' END AS status
+FROM ({TABLE_SHAPE_SQL.replace(", 12 AS columns", ", 'input' AS role").replace(", 24", ", 'input'").replace(", 15", ", 'output'").replace(", 27", ", 'output'").replace(", 44", ", 'output'")}) q
+"""
+
+RULE_VIOLATIONS_SQL = f"""
+WITH b AS ({layers.BASE_VALUE_RULES_SQL}), h AS ({layers.BEHAVIOR_VALUE_RULES_SQL})
+SELECT 'customer_base' AS table_name, 'age_null' AS rule, (SELECT count(*) FROM b WHERE age IS NULL) AS violations
+UNION ALL SELECT 'customer_base', 'income_null', (SELECT count(*) FROM b WHERE monthly_income IS NULL)
+UNION ALL SELECT 'customer_base', 'gender_invalid', (SELECT count(*) FROM b WHERE gender_flag = 'invalid')
+UNION ALL SELECT 'customer_behavior', 'assets_invalid', (SELECT count(*) FROM h WHERE total_assets_valid = 'invalid')
+UNION ALL SELECT 'customer_behavior', 'balance_invalid', (SELECT count(*) FROM h WHERE assets_balance_check = 'invalid')
+UNION ALL SELECT 'customer_behavior', 'contact_missing', (SELECT count(*) FROM h WHERE contact_result_flag = 'missing')
+"""
+
+RETENTION_RATE_SQL = f"""
+SELECT 'customer_base' AS table_name, (SELECT count(*) FROM customer_base_raw) AS input_rows,
+  (SELECT count(*) FROM ({layers.CLEANED_BASE_SQL}) b) AS output_rows,
+  (SELECT count(*) FROM ({layers.CLEANED_BASE_SQL}) b)::DOUBLE / nullif((SELECT count(*) FROM customer_base_raw), 0) * 100 AS retention_percent
+UNION ALL
+SELECT 'customer_behavior', (SELECT count(*) FROM customer_behavior_raw),
+  (SELECT count(*) FROM ({layers.CLEANED_BEHAVIOR_SQL}) h),
+  (SELECT count(*) FROM ({layers.CLEANED_BEHAVIOR_SQL}) h)::DOUBLE / nullif((SELECT count(*) FROM customer_behavior_raw), 0) * 100
+"""
+
+
+def _null_counts_sql() -> str:
+    parts = []
+    for table, src, cols in (
+        ("customer_base", layers.BASE_VALUE_RULES_SQL, schemas.CLEAN_BASE_COLUMNS),
+        ("customer_behavior", layers.BEHAVIOR_VALUE_RULES_SQL, schemas.CLEAN_BEHAVIOR_COLUMNS),
+    ):
+        for c in cols:
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM ({src}) t")
+    return "\nUNION ALL ".join(parts)
+
+
+NULL_COUNTS_SQL = _null_counts_sql()
+
+_MARKERS = ", ".join(f"'{m}'" for m in quality.MISSING_MARKERS)
+
+
+def _missing_sql(table: str, cols: tuple[str, ...]) -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL OR {c}::VARCHAR IN ({_MARKERS})) AS missing_count, count(*) AS n FROM {table}"
+        for c in cols
+    )
+
+
+MISSING_PROFILE_SQL = f"""
+SELECT table_name, column_name, missing_count, {layers.sql_round("missing_count::DOUBLE / n * 100", 2)} AS missing_percent
+FROM ({_missing_sql('customer_base_raw', schemas.BASE_COLUMNS)} UNION ALL {_missing_sql('customer_behavior_raw', schemas.BEHAVIOR_COLUMNS)}) q
+WHERE missing_count > 0
+"""
+
+COMPLETENESS_SQL = f"""
+SELECT table_name, (max(n) * count(*)) AS cells, sum(missing_count) AS missing_cells,
+  (1 - sum(missing_count)::DOUBLE / nullif(max(n) * count(*), 0)) * 100 AS completeness_percent
+FROM ({_missing_sql('customer_base_raw', schemas.BASE_COLUMNS)} UNION ALL {_missing_sql('customer_behavior_raw', schemas.BEHAVIOR_COLUMNS)}) q
+GROUP BY table_name
+"""
+
+DUPLICATE_ROWS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t}) d) AS duplicate_rows, "
+    f"(SELECT count(*) FROM {t}) > (SELECT count(*) FROM (SELECT DISTINCT * FROM {t}) d) AS has_duplicates"
+    for t in INPUT_TABLES
+)
+
+DISTINCT_CUSTOMERS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(DISTINCT trim(customer_id, ' ')) FILTER (WHERE trim(customer_id, ' ') <> '') AS distinct_customers FROM {t}"
+    for t in CUSTOMER_KEYED_TABLES
+)
+
+THRESHOLD_ALERTS_SQL = f"""
+WITH m AS (
+  SELECT metric, value FROM ({CLEANSING_METRICS_SQL}) c WHERE metric IN ('CustomerBehaviorRows', 'ContactResultMissingRate')
+  UNION ALL SELECT 'JobFailures', 0e0
+)
+SELECT m.metric, m.value, r.comparison, r.threshold, r.severity
+FROM m JOIN alert_rules r ON m.metric = r.metric
+WHERE (r.comparison = '>=' AND m.value >= r.threshold) OR (r.comparison = '>' AND m.value > r.threshold)
+   OR (r.comparison = '<' AND m.value < r.threshold)
+"""
