@@ -135,12 +135,15 @@ def _level_expr(col: str, value) -> Column:
 def asset_level_transitions(behavior: DataFrame) -> DataFrame:
     """Movements between asset levels from one calendar month to the next, per customer.
 
-    The previous month comes from ``lag`` over each customer's months; after
+    Rows without a customer id belong to no customer and form no pairs.  The
+    previous month comes from ``lag`` over each customer's months; after
     cleansing a customer has at most one row per month, so no window holds more
     than one customer's panel.
     """
     rows = behavior.where(
-        F.col("stat_month").rlike(r"^[0-9]{4}-[0-9]{2}$") & F.col("total_assets").isNotNull()
+        F.col("stat_month").rlike(r"^[0-9]{4}-[0-9]{2}$")
+        & F.col("total_assets").isNotNull()
+        & F.col("customer_id").isNotNull()
     ).select(
         "customer_id",
         (F.substring("stat_month", 1, 4).cast("int") * 12 + F.substring("stat_month", 6, 2).cast("int")).alias("_m"),

@@ -194,3 +194,213 @@ def _missing(spark: SparkSession, data_dir: str) -> DataFrame:
     from wealthscope.plans.cleansing import missing_profile
 
     return missing_profile(spark, data_dir)
+
+
+# --- reference SQL (DuckDB) of the profiling queries ----------------------------------------
+
+_SNAP = layers.SNAPSHOT_SQL
+_BASE = layers.CLEANED_BASE_SQL
+_BEH = layers.CLEANED_BEHAVIOR_SQL
+_JOINED = f"SELECT b.customer_id, b.age, b.monthly_income, b.city_level, s.total_assets FROM ({_BASE}) b JOIN ({_SNAP}) s ON b.customer_id = s.customer_id"
+
+
+def _describe_sql(src: str, cols, table: str) -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, count({c}) AS count, avg({c}::DOUBLE) AS mean, "
+        f"stddev_samp({c}::DOUBLE) AS std, min({c})::DOUBLE AS min, quantile_cont({c}::DOUBLE, 0.25) AS p25, "
+        f"quantile_cont({c}::DOUBLE, 0.5) AS median, quantile_cont({c}::DOUBLE, 0.75) AS p75, max({c})::DOUBLE AS max FROM ({src}) t"
+        for c in cols
+    )
+
+
+DESCRIBE_NUMERIC_SQL = "\nUNION ALL ".join(
+    [
+        _describe_sql(_BASE, ("age", "monthly_income"), "customer_base"),
+        _describe_sql(_BEH, schemas.BEHAVIOR_NUMERIC_COLUMNS, "customer_behavior"),
+        _describe_sql(_SNAP, schemas.BEHAVIOR_NUMERIC_COLUMNS, "snapshot"),
+    ]
+)
+
+_VC_BASE = ("gender", "marriage_status", "city_level", "occupation_type", "lifecycle_stage")
+VALUE_COUNTS_SQL = f"""
+WITH v AS (
+  {" UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value FROM ({_BASE}) b" for c in _VC_BASE)}
+  UNION ALL SELECT 'asset_level', asset_level FROM ({_SNAP}) s
+), c AS (SELECT column_name, value, count(*) AS count FROM v WHERE value IS NOT NULL GROUP BY 1, 2)
+SELECT column_name, value, count, count::DOUBLE / sum(count) OVER (PARTITION BY column_name) AS share,
+  row_number() OVER (PARTITION BY column_name ORDER BY count DESC, value ASC)::INTEGER AS rank
+FROM c
+"""
+
+INCOME_BY_OCCUPATION_SQL = f"""
+SELECT occupation_type, avg(monthly_income) AS avg_income, count(*) AS customers,
+  row_number() OVER (ORDER BY avg(monthly_income) DESC NULLS LAST, occupation_type ASC)::INTEGER AS rank
+FROM ({_BASE}) b WHERE occupation_type IS NOT NULL GROUP BY occupation_type
+"""
+
+PRODUCT_HOLDING_SQL = "\nUNION ALL ".join(
+    f"SELECT '{p}' AS product, count(*) FILTER (WHERE {p}_flag = 1) AS holders, "
+    f"count(*) FILTER (WHERE {p}_flag = 1)::DOUBLE / nullif(count(*), 0) * 100 AS holding_percent FROM ({_SNAP}) s"
+    for p in ("deposit", "financial", "fund", "insurance")
+)
+
+BALANCE_STATS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{c}' AS balance, avg({c}) AS mean, quantile_cont({c}, 0.5) AS median, count(*) FILTER (WHERE {c} > 0) AS positive_count FROM ({_SNAP}) s"
+    for c in ("deposit_balance", "financial_balance", "fund_balance", "insurance_balance")
+)
+
+PRODUCT_COUNT_PROFILE_SQL = f"""
+SELECT product_count, count(*) AS customers, avg(total_assets) AS avg_total_assets,
+  (SELECT avg(product_count) FROM ({_SNAP}) s2) AS overall_avg_product_count
+FROM ({_SNAP}) s WHERE product_count IS NOT NULL GROUP BY product_count
+"""
+
+CONTACT_OUTCOMES_SQL = f"""
+SELECT contact_result, count(*) AS count,
+  count(*)::DOUBLE / (SELECT count(contact_result) FROM ({_SNAP}) a) * 100 AS percent_of_results,
+  count(*)::DOUBLE / (SELECT count(*) FROM ({_SNAP}) b) * 100 AS percent_of_rows
+FROM ({_SNAP}) s WHERE contact_result IS NOT NULL GROUP BY contact_result
+"""
+
+LOGIN_ACTIVITY_SQL = f"""
+SELECT count(*) FILTER (WHERE app_login_count = 0) AS zero_login_customers,
+  count(*) FILTER (WHERE app_login_count = 0)::DOUBLE / nullif(count(*), 0) * 100 AS zero_login_percent,
+  count(*) - count(*) FILTER (WHERE app_login_count = 0) AS other_customers,
+  (count(*) - count(*) FILTER (WHERE app_login_count = 0))::DOUBLE / nullif(count(*), 0) * 100 AS other_percent,
+  avg(app_login_count) AS avg_logins
+FROM ({_SNAP}) s
+"""
+
+
+def _bands_sql(labels, edges, col, src, value_sql):
+    rows = []
+    for i, lab in enumerate(labels):
+        lo, hi = edges[i], edges[i + 1]
+        cond = f"{col} > {lo}" + ("" if hi == float("inf") else f" AND {col} <= {hi}")
+        rows.append(f"SELECT '{lab}' AS band, {i + 1} AS band_order, {value_sql} FROM ({src}) t WHERE {cond}")
+    return "\nUNION ALL ".join(rows)
+
+
+LOGIN_BANDS_SQL = _bands_sql(profiling.LOGIN_BANDS, profiling.LOGIN_EDGES, "app_login_count", _SNAP, "count(*) AS customers")
+ASSETS_BY_INCOME_BAND_SQL = _bands_sql(
+    profiling.INCOME_BANDS, profiling.INCOME_EDGES, "monthly_income", _JOINED,
+    "avg(total_assets) AS avg_total_assets, count(total_assets) AS asset_count",
+)
+ASSETS_BY_AGE_BAND_SQL = _bands_sql(
+    profiling.AGE_BANDS, profiling.AGE_EDGES, "age", _JOINED,
+    "avg(total_assets) AS avg_total_assets, count(total_assets) AS asset_count",
+)
+
+CITY_PROFILE_SQL = f"""
+SELECT city_level, count(*) AS customers, avg(total_assets) AS avg_total_assets, avg(monthly_income) AS avg_monthly_income
+FROM ({_JOINED}) j WHERE city_level IS NOT NULL GROUP BY city_level
+"""
+
+
+def _corr_sql() -> str:
+    cols = schemas.CORRELATION_COLUMNS
+    parts = []
+    for a in cols:
+        for b in cols:
+            x, y = f"{a}::DOUBLE", f"{b}::DOUBLE"
+            ok = f"{x} IS NOT NULL AND {y} IS NOT NULL"
+            parts.append(
+                f"SELECT '{a}' AS column_a, '{b}' AS column_b, CASE WHEN count(*) FILTER (WHERE {ok}) >= 2 "
+                f"AND var_pop({x}) FILTER (WHERE {ok}) > 0 AND var_pop({y}) FILTER (WHERE {ok}) > 0 "
+                f"THEN corr({y}, {x}) FILTER (WHERE {ok}) END AS correlation FROM s"
+            )
+    return f"WITH s AS ({_SNAP})\n" + "\nUNION ALL ".join(parts)
+
+
+CORRELATION_MATRIX_SQL = _corr_sql()
+
+TOP_CORRELATIONS_SQL = f"""
+SELECT column_b AS column_name, correlation,
+  row_number() OVER (ORDER BY correlation DESC NULLS LAST, column_b ASC)::INTEGER AS rank
+FROM ({CORRELATION_MATRIX_SQL}) m WHERE column_a = 'total_assets' AND column_b <> 'total_assets'
+ORDER BY rank LIMIT 10
+"""
+
+OPPORTUNITY_SUMMARY_SQL = f"""
+WITH s AS ({_SNAP}), n AS (SELECT count(*) AS n FROM s),
+c AS (
+  SELECT 'financial_gap' AS opportunity, (SELECT n FROM n) - count(*) FILTER (WHERE financial_flag = 1) AS customers FROM s
+  UNION ALL SELECT 'fund_gap', (SELECT n FROM n) - count(*) FILTER (WHERE fund_flag = 1) FROM s
+  UNION ALL SELECT 'insurance_gap', (SELECT n FROM n) - count(*) FILTER (WHERE insurance_flag = 1) FROM s
+  UNION ALL SELECT 'no_login', count(*) FILTER (WHERE app_login_count = 0) FROM s
+  UNION ALL SELECT 'no_investment', count(*) FILTER (WHERE investment_monthly_count = 0) FROM s
+  UNION ALL SELECT 'high_net_worth', count(*) FILTER (WHERE total_assets >= 1000000) FROM s
+)
+SELECT opportunity, customers, customers::DOUBLE / nullif((SELECT n FROM n), 0) * 100 AS percent FROM c
+"""
+
+ASSET_MIX_SQL = f"""
+WITH s AS ({_SNAP}),
+t AS (SELECT coalesce(sum(deposit_balance), 0) + coalesce(sum(financial_balance), 0) + coalesce(sum(fund_balance), 0)
+             + coalesce(sum(insurance_balance), 0) AS total, count(*) AS n FROM s)
+{" UNION ALL ".join(
+    f"SELECT '{p}' AS product, avg({p}_balance) AS mean_balance, "
+    f"CASE WHEN (SELECT total FROM t) <> 0 THEN coalesce(sum({p}_balance), 0) / (SELECT total FROM t) * 100 END AS balance_share, "
+    f"count(*) FILTER (WHERE {p}_flag = 1)::DOUBLE / nullif((SELECT n FROM t), 0) * 100 AS holding_percent FROM s"
+    for p in ("deposit", "financial", "fund", "insurance"))}
+"""
+
+ASSET_LEVEL_PROFILE_SQL = f"""
+WITH s AS (SELECT total_assets,
+  CASE WHEN total_assets >= 1000000 THEN '100万+' WHEN total_assets >= 800000 THEN '80-100万'
+       WHEN total_assets >= 500000 THEN '50-80万' ELSE '50万以下' END AS asset_level
+  FROM ({_SNAP}) x WHERE total_assets IS NOT NULL),
+l AS (SELECT * FROM (VALUES ('50万以下', 1), ('50-80万', 2), ('80-100万', 3), ('100万+', 4)) v(asset_level, level_order)),
+t AS (SELECT count(*) AS n, sum(total_assets) AS total FROM s)
+SELECT l.asset_level, l.level_order, count(s.total_assets) AS customers,
+  count(s.total_assets)::DOUBLE / nullif((SELECT n FROM t), 0) * 100 AS customer_share,
+  CASE WHEN (SELECT total FROM t) <> 0 THEN coalesce(sum(s.total_assets), 0) / (SELECT total FROM t) * 100 END AS asset_share
+FROM l LEFT JOIN s ON l.asset_level = s.asset_level GROUP BY l.asset_level, l.level_order
+"""
+
+OPENING_COHORTS_SQL = f"""
+WITH c AS (SELECT open_account_year, count(*) AS accounts FROM ({_BASE}) b WHERE open_account_year IS NOT NULL GROUP BY 1)
+SELECT open_account_year, accounts, accounts::DOUBLE / sum(accounts) OVER () * 100 AS share,
+  sum(accounts) OVER (ORDER BY open_account_year)::BIGINT AS cumulative_accounts FROM c
+"""
+
+ASSETS_BY_LOGIN_COUNT_SQL = f"""
+SELECT app_login_count, count(*) AS customers, avg(total_assets) AS avg_total_assets
+FROM ({_SNAP}) s WHERE app_login_count IS NOT NULL GROUP BY 1 ORDER BY 1 LIMIT 20
+"""
+
+MONTHLY_KPI_TREND_SQL = f"""
+SELECT stat_month, count(*) AS customers, avg(total_assets) FILTER (WHERE total_assets_valid = 'valid') AS avg_total_assets,
+  count(*) FILTER (WHERE app_login_count > 0)::DOUBLE / count(*) * 100 AS active_app_percent,
+  count(*) FILTER (WHERE contact_result = '成功') AS contact_success, avg(app_login_count) AS avg_logins
+FROM ({_BEH}) h WHERE stat_month IS NOT NULL GROUP BY stat_month
+"""
+
+ASSET_LEVEL_TRANSITIONS_SQL = f"""
+WITH r AS (
+  SELECT customer_id, (substr(stat_month, 1, 4)::INTEGER * 12 + substr(stat_month, 6, 2)::INTEGER) AS m,
+    CASE WHEN total_assets >= 1000000 THEN '100万+' WHEN total_assets >= 800000 THEN '80-100万'
+         WHEN total_assets >= 500000 THEN '50-80万' ELSE '50万以下' END AS lvl
+  FROM ({_BEH}) h WHERE regexp_full_match(stat_month, '[0-9]{{4}}-[0-9]{{2}}') AND total_assets IS NOT NULL
+)
+SELECT a.lvl AS from_level, b.lvl AS to_level, count(*) AS transitions, count(DISTINCT b.customer_id) AS customers
+FROM r a JOIN r b ON a.customer_id = b.customer_id AND b.m = a.m + 1
+GROUP BY 1, 2
+"""
+
+WEALTH_INEQUALITY_SQL = f"""
+WITH v AS (SELECT total_assets AS x FROM ({_SNAP}) s WHERE total_assets_valid = 'valid'),
+agg AS (SELECT count(*) AS n, sum(x) AS total FROM v),
+pairs AS (SELECT sum(abs(a.x - b.x)) AS d FROM v a, v b),
+top AS (SELECT sum(x) AS t FROM (SELECT x FROM v ORDER BY x DESC LIMIT (SELECT ceil(count(*) / 10.0)::BIGINT FROM v)) q)
+SELECT n AS customers,
+  CASE WHEN n > 0 AND total <> 0 THEN (SELECT d FROM pairs) / (2e0 * n * n * (total / n)) END AS gini,
+  CASE WHEN total <> 0 THEN (SELECT t FROM top) / total * 100 END AS top10_share
+FROM agg
+"""
+
+APPROX_DISTINCT_EXACT_SQL = """
+SELECT stat_month, count(*) AS rows,
+  count(DISTINCT trim(customer_id, ' ')) FILTER (WHERE trim(customer_id, ' ') <> '')::DOUBLE AS approx_customers
+FROM customer_behavior_raw WHERE stat_month IS NOT NULL GROUP BY stat_month
+"""
