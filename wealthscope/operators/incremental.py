@@ -65,7 +65,11 @@ def merge_corrections(existing: DataFrame, delta_rows: DataFrame) -> DataFrame:
     )
     new = delta_rows.select(*MERGED_BEHAVIOR_COLUMNS, F.lit(1).alias("_src"))
     both = old.unionByName(new)
-    order = [F.col("_src").desc(), F.col("updated_at").desc_nulls_last(), F.col("id").asc_nulls_last()]
+    # Corrections beat existing rows, newer versions beat older ones; equal
+    # versions fall back to the smallest id and then the other columns, so the
+    # pick is the same on every run and every task retry.
+    rest = [F.col(c).asc_nulls_last() for c in MERGED_BEHAVIOR_COLUMNS if c not in ("id", "customer_id", "stat_month", "updated_at")]
+    order = [F.col("_src").desc(), F.col("updated_at").desc_nulls_last(), F.col("id").asc_nulls_last(), *rest]
     return R.top_per_key(both, ["customer_id", "stat_month"], order).select(*MERGED_BEHAVIOR_COLUMNS)
 
 

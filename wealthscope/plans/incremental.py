@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wealthscope import schemas
-from wealthscope.operators import contacts as K
-from wealthscope.operators import features, incremental, purchases
+from wealthscope.operators import features, incremental
 from wealthscope.plans import jobs, layers
 from wealthscope.sources import io, workspace
 
@@ -71,77 +70,6 @@ def load_since_mark(
     return new_mark
 
 
-CONTACT_LOAD_SCHEMA = (
-    "customer_id string, name string, email string, phone string, created_at timestamp, "
-    "updated_at timestamp, year int, month int, day int, batch_mark timestamp"
-)
-
-
-def incremental_contacts_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thirty daily runs over June 2025, each at the next midnight seeing only the
-    load days so far; returns every appended row with the mark its run started from."""
-    contacts = layers.table(spark, data_dir, "customer_contacts")
-    root = workspace.run_dir(spark, "incremental_contacts_load")
-    sink, state = f"{root}/contacts", f"{root}/state"
-    for d in range(1, 31):
-        visible = contacts.where(F.make_date("year", "month", "day") <= F.lit(dt.date(2025, 6, d)))
-        load_since_mark(spark, visible, "updated_at", dt.datetime(2025, 6, d) + dt.timedelta(days=1), sink, state)
-    cols = [c.split()[0] for c in CONTACT_LOAD_SCHEMA.split(", ")]
-    return spark.read.schema(CONTACT_LOAD_SCHEMA).parquet(sink).select(*cols)
-
-
-def contacts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the second half of June into the first: newest version per customer,
-    written to a new folder and then published as the merged contact table."""
-    contacts = layers.table(spark, data_dir, "customer_contacts")
-    existing = contacts.where(F.col("day") <= 15)
-    incoming = contacts.where(F.col("day") >= 16)
-    merged = K.contacts_upsert(existing, incoming)
-    path = f"{workspace.run_dir(spark, 'contacts_upsert')}/contacts_merged"
-    return io.publish(spark, merged, "contacts_merged", path)
-
-
-VALIDATED_CONTACT_SCHEMA = (
-    "customer_id string, updated_at timestamp, email_clean string, phone_clean string, "
-    "email_valid boolean, phone_valid boolean, year int, month int, day int"
-)
-
-
-def validate_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated contact rows; rows with a bad e-mail or phone also go to a quarantine table."""
-    contacts = layers.table(spark, data_dir, "customer_contacts")
-    validated = K.validate_contact_formats(contacts)
-    io.write_parquet(K.quarantine(validated), f"{workspace.run_dir(spark, 'validate_contact_formats')}/quarantine")
-    return validated
-
-
-def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    contacts = layers.table(spark, data_dir, "customer_contacts")
-    return K.quality_trend(K.validate_contact_formats(contacts, keep=("year", "month", "day")))
-
-
-def refresh_partition(
-    spark: SparkSession, source: DataFrame, out: str, day: dt.date, transform: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Reprocess one load day and overwrite only its partition (dynamic overwrite)."""
-    rows = io.read_partition(source, year=day.year, month=day.month, day=day.day)
-    io.write_partitioned(transform(rows), out, ["year", "month", "day"], dynamic=True)
-
-
-def daily_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every load day's validated contacts, then reprocess 2025-06-15 alone."""
-    contacts = layers.table(spark, data_dir, "customer_contacts")
-    out = f"{workspace.run_dir(spark, 'daily_partition_refresh')}/contacts_validated"
-
-    def transform(df: DataFrame) -> DataFrame:
-        return K.validate_contact_formats(df, keep=("year", "month", "day"))
-
-    io.write_partitioned(transform(contacts), out, ["year", "month", "day"])
-    refresh_partition(spark, contacts, out, dt.date(2025, 6, 15), transform)
-    cols = [c.split()[0] for c in VALIDATED_CONTACT_SCHEMA.split(", ")]
-    return spark.read.schema(VALIDATED_CONTACT_SCHEMA).parquet(out).select(*cols)
-
-
 # --- behaviour corrections ---------------------------------------------------------
 
 MERGE_NOW = dt.datetime(2025, 7, 3)
@@ -204,41 +132,6 @@ def schema_evolution_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(*cols)
 
 
-# --- purchase feature table -----------------------------------------------------------
-
-PURCHASE_JOB_SCHEMA = (
-    "customer_id string, total_purchases bigint, total_amount double, avg_order_value double, "
-    "customer_tier string, is_at_risk int, year int, month int, day int"
-)
-
-
-def purchase_table(spark: SparkSession, data_dir: str, run_date: dt.date) -> DataFrame:
-    orders = layers.table(spark, data_dir, "customer_orders")
-    feats = purchases.purchase_features(orders, run_date)
-    engagement = layers.scored_snapshot(spark, data_dir).select("customer_id", "engagement_score")
-    return purchases.purchase_risk(feats, engagement).select(
-        "customer_id",
-        "total_purchases",
-        "total_amount",
-        "avg_order_value",
-        purchases.spend_tier().alias("customer_tier"),
-        "is_at_risk",
-        F.lit(run_date.year).alias("year"),
-        F.lit(run_date.month).alias("month"),
-        F.lit(run_date.day).alias("day"),
-    )
-
-
-def purchase_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchase feature table for run date 2025-06-30, written to its year/month/day
-    partition; a rerun replaces that partition only."""
-    run_date = dt.date(2025, 6, 30)
-    out = f"{workspace.run_dir(spark, 'purchase_feature_job')}/purchase_features"
-    io.write_partitioned(purchase_table(spark, data_dir, run_date), out, ["year", "month", "day"], dynamic=True)
-    cols = [c.split()[0] for c in PURCHASE_JOB_SCHEMA.split(", ")]
-    return spark.read.schema(PURCHASE_JOB_SCHEMA).parquet(out).select(*cols)
-
-
 # --- catalog -----------------------------------------------------------------------------
 
 def _register(spark: SparkSession, name: str, path: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -284,3 +177,83 @@ def catalog_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
             ]
         ),
     )
+
+
+# --- reference SQL (DuckDB) of the incremental queries -----------------------------------
+
+_MERGED_COLS = incremental.MERGED_BEHAVIOR_COLUMNS
+_TIE_COLS = [c for c in _MERGED_COLS if c not in ("id", "customer_id", "stat_month", "updated_at")]
+
+
+def _delta_rules_sql(where: str = "TRUE") -> str:
+    cols = []
+    for c in _MERGED_COLS:
+        if c in ("id", "customer_id", "contact_result"):
+            cols.append(f"trim({c}, ' ') AS {c}")
+        elif c in ("credit_card_monthly_expense", "investment_monthly_count", "app_login_count", "app_financial_view_time", "app_product_compare_count"):
+            cols.append(f"CASE WHEN {c} < 0 THEN 0 ELSE {c} END AS {c}")
+        elif c in ("deposit_flag", "financial_flag", "fund_flag", "insurance_flag"):
+            cols.append(f"CASE WHEN {c} IN (0, 1) THEN {c} END AS {c}")
+        elif c == "asset_level":
+            cols.append("NULL::VARCHAR AS asset_level")
+        elif c == "total_assets_valid":
+            cols.append("CASE WHEN total_assets >= 0 AND total_assets < 100000000 THEN 'valid' ELSE 'invalid' END AS total_assets_valid")
+        elif c == "assets_balance_check":
+            cols.append("CASE WHEN deposit_balance + financial_balance + fund_balance + insurance_balance > 0 THEN 'valid' ELSE 'invalid' END AS assets_balance_check")
+        elif c == "contact_result_flag":
+            cols.append("CASE WHEN contact_result IS NULL THEN 'missing' ELSE 'present' END AS contact_result_flag")
+        elif c in ("last_app_login_time", "last_contact_time", "updated_at"):
+            cols.append(f"{c}::TIMESTAMP AS {c}")
+        else:
+            cols.append(c)
+    return f"SELECT {', '.join(cols)} FROM customer_behavior_delta WHERE {where}"
+
+
+def merged_panel_sql(where: str = "TRUE") -> str:
+    existing = ", ".join(
+        [c for c in _MERGED_COLS if c not in ("preferred_channel", "updated_at")]
+        + ["NULL::VARCHAR AS preferred_channel", "NULL::TIMESTAMP AS updated_at"]
+    )
+    ties = ", ".join(f"{c} ASC NULLS LAST" for c in _TIE_COLS)
+    return f"""
+SELECT {', '.join(_MERGED_COLS)} FROM (
+  SELECT {existing}, 0 AS src FROM ({layers.CLEANED_BEHAVIOR_SQL}) e
+  UNION ALL SELECT *, 1 AS src FROM ({_delta_rules_sql(where)}) d
+) u
+QUALIFY row_number() OVER (PARTITION BY customer_id, stat_month
+  ORDER BY src DESC, updated_at DESC NULLS LAST, id ASC NULLS LAST, {ties}) = 1
+"""
+
+
+_NOW = "TIMESTAMP '2025-07-03 00:00:00'"
+BEHAVIOR_CORRECTION_MERGE_SQL = merged_panel_sql()
+LATE_DATA_WINDOW_SQL = f"SELECT {', '.join(WINDOW_COLUMNS)} FROM ({merged_panel_sql(f'updated_at > {_NOW} - INTERVAL 24 HOUR AND updated_at <= {_NOW}')}) m"
+BACKFILL_WINDOW_SQL = f"SELECT {', '.join(WINDOW_COLUMNS)} FROM ({merged_panel_sql(f'updated_at > {_NOW} - INTERVAL 30 DAY AND updated_at <= {_NOW}')}) m"
+RESCORE_AFTER_CORRECTIONS_SQL = layers.features_sql(BEHAVIOR_CORRECTION_MERGE_SQL)
+POINT_IN_TIME_FEATURES_SQL = layers.features_sql(
+    f"SELECT * FROM ({layers.CLEANED_BEHAVIOR_SQL}) h WHERE stat_month <= '2024-12'", "DATE '2024-12-31'"
+)
+
+
+def _schema_evolution_sql() -> str:
+    raw_cols = []
+    typed = layers._behavior_typed(trim_text=False)
+    for c in ["source", "id", "customer_id", "stat_month"] + [
+        c for c in _MERGED_COLS if c not in ("id", "customer_id", "stat_month", "total_assets_valid", "assets_balance_check", "contact_result_flag")
+    ]:
+        if c == "source":
+            raw_cols.append("'raw' AS source")
+        elif c == "preferred_channel":
+            raw_cols.append("NULL::VARCHAR AS preferred_channel")
+        elif c == "updated_at":
+            raw_cols.append("NULL::TIMESTAMP AS updated_at")
+        else:
+            raw_cols.append(c)
+    delta_cols = [
+        "'delta' AS source" if c == "source" else ("NULL::VARCHAR AS asset_level" if c == "asset_level" else (f"{c}::TIMESTAMP AS {c}" if c in ("last_app_login_time", "last_contact_time", "updated_at") else c))
+        for c in [x.split(" AS ")[-1] for x in raw_cols]
+    ]
+    return f"SELECT {', '.join(raw_cols)} FROM ({typed}) r UNION ALL SELECT {', '.join(delta_cols)} FROM customer_behavior_delta"
+
+
+SCHEMA_EVOLUTION_MERGE_SQL = _schema_evolution_sql()

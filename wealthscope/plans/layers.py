@@ -158,15 +158,21 @@ QUALIFY row_number() OVER (
   PARTITION BY customer_id, stat_month ORDER BY last_app_login_time DESC NULLS LAST, id ASC NULLS LAST) = 1
 """
 
-SNAPSHOT_SQL = f"""
-SELECT * FROM ({CLEANED_BEHAVIOR_SQL}) c
+def snapshot_sql(panel: str) -> str:
+    return f"""
+SELECT * FROM ({panel}) c
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY stat_month DESC NULLS LAST) = 1
 """
 
+
+SNAPSHOT_SQL = snapshot_sql(CLEANED_BEHAVIOR_SQL)
+
 _AS_OF = "DATE '2025-06-30'"
 
-SCORED_SNAPSHOT_SQL = f"""
-WITH s AS ({SNAPSHOT_SQL}),
+
+def scored_snapshot_sql(panel: str = CLEANED_BEHAVIOR_SQL, as_of: str = _AS_OF) -> str:
+    return f"""
+WITH s AS ({snapshot_sql(panel)}),
 ranked AS (SELECT total_assets, row_number() OVER (ORDER BY total_assets) AS rk, count(*) OVER () AS n
            FROM s WHERE total_assets IS NOT NULL),
 cuts AS (SELECT max(CASE WHEN rk = ceil(0.25 * n) THEN total_assets END) AS p25,
@@ -174,7 +180,7 @@ cuts AS (SELECT max(CASE WHEN rk = ceil(0.25 * n) THEN total_assets END) AS p25,
                 max(CASE WHEN rk = ceil(0.75 * n) THEN total_assets END) AS p75 FROM ranked),
 a AS (
   SELECT s.*,
-    coalesce(date_diff('day', last_contact_time::DATE, {_AS_OF}), 999)::INTEGER AS recency_days,
+    coalesce(date_diff('day', last_contact_time::DATE, {as_of}), 999)::INTEGER AS recency_days,
     CASE WHEN app_login_count >= 10 THEN 100 WHEN app_login_count >= 5 THEN 75 WHEN app_login_count >= 2 THEN 50 ELSE 25 END AS frequency_score,
     CASE WHEN total_assets >= p75 THEN 100 WHEN total_assets >= p50 THEN 75 WHEN total_assets >= p25 THEN 50 ELSE 25 END AS monetary_score,
     {sql_round("(app_login_count::DOUBLE * 10 + investment_monthly_count::DOUBLE * 20) / 30", 2)} AS engagement_score,
@@ -213,17 +219,20 @@ FROM c
 """
 
 
-def _months_between_sql(start: str) -> str:
-    end = _AS_OF
+SCORED_SNAPSHOT_SQL = scored_snapshot_sql()
+
+
+def _months_between_sql(start: str, end: str = _AS_OF) -> str:
     whole = f"(12 * (year({end}) - year({start})) + month({end}) - month({start}))"
     same_day = f"(day({end}) = day({start}) OR ({end} = last_day({end}) AND {start} = last_day({start})))"
     return f"CASE WHEN {same_day} THEN {whole}::DOUBLE ELSE round({whole} + (day({end}) - day({start})) / 31e0, 8) END"
 
 
-BASE_FEATURES_SQL = f"""
+def base_features_sql(as_of: str = _AS_OF) -> str:
+    return f"""
 SELECT customer_id,
-  date_diff('day', open_account_date, {_AS_OF})::INTEGER AS days_as_customer,
-  CASE WHEN open_account_date IS NOT NULL THEN {_months_between_sql('open_account_date')} END AS months_as_customer,
+  date_diff('day', open_account_date, {as_of})::INTEGER AS days_as_customer,
+  CASE WHEN open_account_date IS NOT NULL THEN {_months_between_sql('open_account_date', as_of)} END AS months_as_customer,
   CASE WHEN monthly_income >= 50000 THEN 100 WHEN monthly_income >= 30000 THEN 75 WHEN monthly_income >= 15000 THEN 50 ELSE 25 END AS income_score,
   CASE WHEN age < 30 THEN '18-30' WHEN age < 40 THEN '30-40' WHEN age < 50 THEN '40-50' WHEN age < 60 THEN '50-60' ELSE '60+' END AS age_group,
   CASE trim(lifecycle_stage, ' ') WHEN '价值客户' THEN 100 WHEN '忠诚客户' THEN 85 WHEN '成熟客户' THEN 70
@@ -232,7 +241,12 @@ SELECT customer_id,
 FROM ({CLEANED_BASE_SQL}) cb
 """
 
-FEATURES_SQL = f"""
+
+BASE_FEATURES_SQL = base_features_sql()
+
+
+def features_sql(panel: str = CLEANED_BEHAVIOR_SQL, as_of: str = _AS_OF) -> str:
+    return f"""
 SELECT bf.customer_id, bf.name, bf.age, bf.age_group, bf.gender, bf.occupation_type, bf.monthly_income,
   bf.marriage_status, bf.city_level, bf.lifecycle_stage, bf.days_as_customer, bf.months_as_customer,
   s.total_assets, s.deposit_balance, s.financial_balance, s.fund_balance, s.insurance_balance,
@@ -242,5 +256,8 @@ SELECT bf.customer_id, bf.name, bf.age, bf.age_group, bf.gender, bf.occupation_t
   bf.lifecycle_score, s.diversification_score, s.customer_value_score, s.customer_tier,
   s.financial_upgrade_score, s.fund_upgrade_score, s.insurance_upgrade_score, s.credit_card_upgrade_score,
   s.churn_risk_score, s.is_at_risk, s.last_contact_date, s.last_app_login_time
-FROM ({BASE_FEATURES_SQL}) bf LEFT JOIN ({SCORED_SNAPSHOT_SQL}) s ON bf.customer_id = s.customer_id
+FROM ({base_features_sql(as_of)}) bf LEFT JOIN ({scored_snapshot_sql(panel, as_of)}) s ON bf.customer_id = s.customer_id
 """
+
+
+FEATURES_SQL = features_sql()

@@ -173,3 +173,10 @@ TOP_UPGRADE_TARGETS_SQL = (
     f"FROM ({layers.FEATURES_SQL}) q WHERE financial_upgrade_score > 0 ORDER BY financial_upgrade_score DESC, customer_id ASC LIMIT 100"
 )
 FEATURE_TABLE_SQL = layers.FEATURES_SQL
+ASSET_QUARTILES_SQL = f"""
+WITH r AS (SELECT total_assets, row_number() OVER (ORDER BY total_assets) AS rk, count(*) OVER () AS n
+           FROM ({layers.SNAPSHOT_SQL}) s WHERE total_assets IS NOT NULL)
+SELECT max(CASE WHEN rk = ceil(0.25 * n) THEN total_assets END) AS p25,
+       max(CASE WHEN rk = ceil(0.5 * n) THEN total_assets END) AS p50,
+       max(CASE WHEN rk = ceil(0.75 * n) THEN total_assets END) AS p75 FROM r
+"""
