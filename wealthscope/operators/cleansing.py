@@ -191,12 +191,17 @@ def behavior_flags(df: DataFrame, rules: CleansingRules = CleansingRules()) -> D
     )
 
 
-def parse_behavior(raw: DataFrame, rules: CleansingRules = CleansingRules(), trim: bool = True) -> DataFrame:
+def parse_behavior(
+    raw: DataFrame, rules: CleansingRules = CleansingRules(), trim: bool = True, parsed: Sequence[str] = ()
+) -> DataFrame:
     """Type the all-text behaviour export (no flag rules); with ``trim`` the id,
-    customer id and contact result are stripped of spaces."""
+    customer id and contact result are stripped of spaces.  Columns named in
+    ``parsed`` are already in their final form and pass through."""
     cols: dict[str, Column] = {}
     for c in schemas.BEHAVIOR_COLUMNS:
-        if c in schemas.MONEY_COLUMNS:
+        if c in parsed:
+            cols[c] = F.col(c)
+        elif c in schemas.MONEY_COLUMNS:
             cols[c] = X.parse_decimal(c)
         elif c in schemas.COUNT_COLUMNS:
             cols[c] = X.parse_integer(c)
@@ -216,11 +221,53 @@ def behavior_value_rules(raw: DataFrame, rules: CleansingRules = CleansingRules(
     return behavior_flags(parse_behavior(raw, rules), rules).select(*schemas.CLEAN_BEHAVIOR_COLUMNS)
 
 
+DEDUP_COLUMNS = ("id", "customer_id", "last_app_login_time")
+
+
 def clean_customer_behavior(raw: DataFrame, rules: CleansingRules = CleansingRules()) -> DataFrame:
     """Cleanse the behaviour panel and keep one row per (customer_id, stat_month):
-    the newest ``last_app_login_time`` (nulls last), ties to the smallest id."""
-    typed = behavior_value_rules(raw, rules)
-    return R.dedup_latest(typed, ["customer_id", "stat_month"], "last_app_login_time", "id")
+    the newest ``last_app_login_time`` (nulls last), ties to the smallest id.
+
+    Only the key and ordering columns are cleaned before the deduplication; the
+    other value rules are row-wise, so they run after the shuffle, on the rows
+    that survive and spread over all shuffle partitions.
+    """
+    keyed = raw.withColumns(
+        {
+            "id": X.strip_spaces("id"),
+            "customer_id": X.strip_spaces("customer_id"),
+            "last_app_login_time": X.parse_timestamp("last_app_login_time", rules.timestamp_format),
+        }
+    )
+    latest = R.dedup_latest(keyed, ["customer_id", "stat_month"], "last_app_login_time", "id")
+    typed = parse_behavior(latest, rules, parsed=DEDUP_COLUMNS)
+    return behavior_flags(typed, rules).select(*schemas.CLEAN_BEHAVIOR_COLUMNS)
+
+
+def clean_latest_snapshot(raw: DataFrame, rules: CleansingRules = CleansingRules()) -> DataFrame:
+    """Each customer's newest cleaned month, straight from the raw panel.
+
+    The cleaned row of a customer-month is its newest login (ties to the smallest
+    id), and the snapshot is the customer's greatest month; so the snapshot row is
+    the first raw row per customer ordered by month (text, null lowest), then
+    login time, then id.  One top-1 window on customer_id does it, with one
+    shuffle instead of two; the value rules then run on one row per customer.
+    """
+    keyed = raw.withColumns(
+        {
+            "id": X.strip_spaces("id"),
+            "customer_id": X.strip_spaces("customer_id"),
+            "last_app_login_time": X.parse_timestamp("last_app_login_time", rules.timestamp_format),
+        }
+    )
+    order = [
+        F.col("stat_month").desc_nulls_last(),
+        F.col("last_app_login_time").desc_nulls_last(),
+        F.col("id").asc_nulls_last(),
+    ]
+    latest = R.top_per_key(keyed, ["customer_id"], order)
+    typed = parse_behavior(latest, rules, parsed=DEDUP_COLUMNS)
+    return behavior_flags(typed, rules).select(*schemas.CLEAN_BEHAVIOR_COLUMNS)
 
 
 def flag_format(df: DataFrame, col: str, pattern: str, flag: str) -> DataFrame:

@@ -274,17 +274,20 @@ SNAPSHOT_FEATURE_COLUMNS = tuple(
 
 def customer_features(
     base: DataFrame,
-    behavior: DataFrame,
+    behavior: DataFrame | None,
     rules: ScoringRules = ScoringRules(),
     cuts: DataFrame | None = None,
+    snapshot: DataFrame | None = None,
 ) -> DataFrame:
     """The 44-column customer feature table: one row per cleaned customer.
 
     ``behavior`` is the cleaned panel; its latest month per customer is scored
     (orphans included in the quartiles) and left-joined to the base features.
     A customer without behaviour gets null in every snapshot-derived column.
+    A ready ``snapshot`` (one row per customer) may be given instead of ``behavior``.
     """
-    snapshot = R.latest_snapshot(behavior)
+    if snapshot is None:
+        snapshot = R.latest_snapshot(behavior)
     scored = score_snapshot(snapshot, rules, cuts).select(
         "customer_id", *[c for c in SNAPSHOT_FEATURE_COLUMNS]
     )

@@ -245,34 +245,53 @@ def city_profile(joined: DataFrame) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over pairwise non-null rows.
 
-    One aggregate computes the co-moments of all pairs; a zero variance or fewer
-    than two rows gives null instead of an error.
+    Each row is exploded into its column pairs (i <= j) and the co-moments are
+    aggregated per pair: one shuffle of at most one partial row per pair and
+    task, and a handful of aggregate buffers that stay in generated code.  A
+    zero variance or fewer than two rows gives null instead of an error.
     """
-    aggs: list[Column] = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            x, y = F.col(a).cast("double"), F.col(b).cast("double")
-            k = f"{i}_{cols.index(b)}"
-            aggs += [
-                F.regr_sxy(y, x).alias(f"sxy_{k}"),
-                F.regr_sxx(y, x).alias(f"sxx_{k}"),
-                F.regr_syy(y, x).alias(f"syy_{k}"),
-                F.regr_count(y, x).alias(f"n_{k}"),
-            ]
-            pairs.append((a, b, k))
-    wide = df.agg(*aggs)
-    structs = []
-    for a, b, k in pairs:
-        denom = F.sqrt(F.col(f"sxx_{k}") * F.col(f"syy_{k}"))
-        r = F.when(
-            (F.col(f"n_{k}") >= 2) & (F.col(f"sxx_{k}") > 0) & (F.col(f"syy_{k}") > 0),
-            F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide(F.col(f"sxy_{k}"), denom))),
-        )
-        structs.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), r.alias("correlation")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("column_a"), F.lit(a).alias("column_b"), r.alias("correlation")))
-    return wide.select(F.explode(F.array(*structs)).alias("_p")).select("_p.*")
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    stacked = df.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(a).alias("a"),
+                        F.lit(b).alias("b"),
+                        F.col(a).cast("double").alias("x"),
+                        F.col(b).cast("double").alias("y"),
+                    )
+                    for a, b in pairs
+                ]
+            )
+        ).alias("_p")
+    ).select("_p.*")
+    # regr_* skip rows where either side is null: pairwise deletion for free
+    moments = stacked.groupBy("a", "b").agg(
+        F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+        F.regr_count("y", "x").alias("n"),
+    )
+    names = literal_rows(df.sparkSession, [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in pairs])
+    full = names.join(moments, ["a", "b"], "left")
+    r = F.when(
+        (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
+        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))),
+    )
+    # both orientations from the one aggregate; the diagonal once
+    forward = F.struct(F.col("a").alias("column_a"), F.col("b").alias("column_b"))
+    mirror = F.struct(F.col("b").alias("column_a"), F.col("a").alias("column_b"))
+    oriented = full.select(
+        F.explode(F.when(F.col("a") == F.col("b"), F.array(forward)).otherwise(F.array(forward, mirror))).alias("_o"),
+        r.alias("correlation"),
+    )
+    return oriented.select("_o.column_a", "_o.column_b", "correlation")
+
+
+def literal_rows(spark, structs) -> DataFrame:
+    """A small table of literal rows built in the JVM (no data from Python)."""
+    return spark.range(1).select(F.inline(F.array(*structs)))
 
 
 def top_correlations(matrix: DataFrame, target: str = "total_assets", k: int = 10) -> DataFrame:

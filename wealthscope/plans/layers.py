@@ -34,8 +34,8 @@ def cleaned_behavior(spark: SparkSession, data_dir: str, rules: CleansingRules =
 
 
 def snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's newest cleaned behaviour month."""
-    return R.latest_snapshot(cleaned_behavior(spark, data_dir))
+    """Each customer's newest cleaned behaviour month (one shuffle from the raw panel)."""
+    return cleansing.clean_latest_snapshot(raw_behavior(spark, data_dir))
 
 
 def scored_snapshot(spark: SparkSession, data_dir: str, rules: ScoringRules = ScoringRules()) -> DataFrame:
@@ -44,7 +44,7 @@ def scored_snapshot(spark: SparkSession, data_dir: str, rules: ScoringRules = Sc
 
 def feature_table(spark: SparkSession, data_dir: str, rules: ScoringRules = ScoringRules()) -> DataFrame:
     """The 44-column customer feature table, computed lazily from the raw exports."""
-    return features.customer_features(cleaned_base(spark, data_dir), cleaned_behavior(spark, data_dir), rules)
+    return features.customer_features(cleaned_base(spark, data_dir), None, rules, snapshot=snapshot(spark, data_dir))
 
 
 # --- reference SQL (DuckDB) of the layers, used to test the Spark plans ----------------
