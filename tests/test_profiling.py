@@ -35,7 +35,7 @@ def test_histogram_edges_and_constant_column(spark):
     got = {(r.column_name, r.bin): (r.lower, r.upper, r["count"]) for r in profiling.histogram(df, {"x": 4, "k": 3}).collect()}
     assert [got[("x", i)][2] for i in range(4)] == [2, 1, 0, 1]  # bins are [lo, hi); the maximum joins the last
     assert got[("x", 0)][:2] == (0.0, 2.5)
-    assert [got[("k", i)][2] for i in range(3)] == [0, 1, 0]  # constant column widened by 0.5 each way
+    assert [got[("k", i)][2] for i in range(3)] == [0, 4, 0]  # constant column widened by 0.5 each way
     assert got[("k", 0)][0] == pytest.approx(4.5)
 
 
