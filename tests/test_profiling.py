@@ -24,10 +24,24 @@ def test_exact_quantiles_match_numpy_with_ties_and_groups(spark):
     assert "c" not in got  # a group without values yields no quantile row
 
 
-def test_positions_are_a_permutation(spark):
-    df = spark.createDataFrame([(float(v % 7),) for v in range(200)], "v double").repartition(5)
-    ranks = sorted(r._rank for r in R.positions(df, "v").collect())
-    assert ranks == list(range(1, 201))
+def test_value_blocks_cover_every_rank_once(spark):
+    # one value holds most rows, as a 0/1 flag does
+    vals = [1.0] * 150 + [0.0] * 30 + [float(v) for v in range(2, 22)]
+    df = spark.createDataFrame([(v,) for v in vals], "v double").repartition(5)
+    blocks = sorted((r.v, r._cnt, r._before, r._n) for r in R.value_blocks(df, "v").collect())
+    assert blocks[0] == (0.0, 30, 0, 200) and blocks[1] == (1.0, 150, 30, 200)
+    starts = [b[2] for b in blocks]
+    assert starts == sorted(starts) and sum(b[1] for b in blocks) == 200
+    assert all(b2[2] == b1[2] + b1[1] for b1, b2 in zip(blocks, blocks[1:]))
+
+
+def test_global_rank_is_a_permutation(spark):
+    df = spark.createDataFrame([(i % 7, f"c{i:03d}") for i in range(200)], "score int, id string").repartition(4)
+    out = R.global_rank(df, [F.col("score").desc(), F.col("id").asc()]).collect()
+    ranks = {r.id: r["rank"] for r in out}
+    assert sorted(ranks.values()) == list(range(1, 201))
+    expected = sorted(((-(i % 7), f"c{i:03d}") for i in range(200)))
+    assert [ranks[i] for _, i in expected] == list(range(1, 201))
 
 
 def test_histogram_edges_and_constant_column(spark):

@@ -33,19 +33,19 @@ def activity_value(features: DataFrame) -> DataFrame:
 def vip_list(features: DataFrame) -> DataFrame:
     """Every VIP customer ranked by value score (ties by id); no cap.
 
-    The rank is a window over the VIP rows only, which the tier rule keeps to a
-    small share of customers.
+    Customer ids are unique, so the order is total and the rank is computed
+    distributed (range partitions plus per-partition offsets).
     """
     vips = features.where(F.col("customer_tier") == C.TIER_VIP).select(
         "customer_id", "name", "customer_value_score", "rfm_score", "engagement_score"
     )
-    return R.rank_rows(vips, [F.col("customer_value_score").desc_nulls_last(), F.col("customer_id").asc_nulls_last()])
+    return R.global_rank(vips, [F.col("customer_value_score").desc_nulls_last(), F.col("customer_id").asc_nulls_last()])
 
 
 def at_risk_list(features: DataFrame) -> DataFrame:
     """Every at-risk customer, highest churn risk first (ties by id); no cap."""
     risky = features.where(F.col("is_at_risk") == 1).select("customer_id", "name", "churn_risk_score")
-    return R.rank_rows(risky, [F.col("churn_risk_score").desc_nulls_last(), F.col("customer_id").asc_nulls_last()])
+    return R.global_rank(risky, [F.col("churn_risk_score").desc_nulls_last(), F.col("customer_id").asc_nulls_last()])
 
 
 def top_upgrade_targets(features: DataFrame, score: str = "financial_upgrade_score", k: int = 100) -> DataFrame:
@@ -165,24 +165,27 @@ def asset_level_transitions(behavior: DataFrame) -> DataFrame:
 def wealth_inequality(snapshot: DataFrame) -> DataFrame:
     """Gini coefficient and top-decile share of valid total assets.
 
-    Uses exact distributed ranks: with x sorted ascending and rank i (1-based),
-    the sum of |xi - xj| over ordered pairs is 2 * sum((2i - n - 1) * x_i), so
-    gini = sum((2i - n - 1) * x_i) / (n^2 * mean).  The top decile is the rows
-    with rank above n - ceil(n / 10).
+    With x sorted ascending and rank i (1-based), the sum of |xi - xj| over
+    ordered pairs is 2 * sum((2i - n - 1) * x_i), so gini = sum((2i - n - 1) * x_i)
+    / (n^2 * mean).  A value held by c rows after s smaller ones contributes
+    x * c * (2s + c - n).  The top decile is the ranks above n - ceil(n / 10).
+    Exact, from rank blocks: no pairs and no single-task sort.
     """
     valid = snapshot.where(F.col("total_assets_valid") == "valid").select("total_assets")
-    ranked = R.positions(valid, "total_assets")
-    stats = ranked.agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.sum(F.col("total_assets")).alias("_sum"),
-        F.sum((2 * F.col("_rank") - F.col("_n") - 1).cast("double") * F.col("total_assets")).alias("_g"),
-        F.sum(F.when(F.col("_rank") > F.col("_n") - F.ceil(F.col("_n") / 10.0), F.col("total_assets"))).alias("_top"),
+    b = R.value_blocks(valid, "total_assets")
+    x, c, s, n = F.col("total_assets"), F.col("_cnt"), F.col("_before"), F.col("_n")
+    cut = n - F.ceil(n / 10.0)
+    in_top = F.greatest(F.lit(0), (s + c) - F.greatest(s, cut))
+    stats = b.agg(
+        F.coalesce(F.sum("_cnt"), F.lit(0)).alias("customers"),
+        F.sum(x * c).alias("_sum"),
+        F.sum(x * (c * (2 * s + c - n)).cast("double")).alias("_g"),
+        F.sum(x * in_top.cast("double")).alias("_top"),
     )
-    n = F.col("customers").cast("double")
-    mean = F.col("_sum") / n
+    cnt = F.col("customers").cast("double")
     return stats.select(
-        "customers",
-        F.when((F.col("customers") > 0) & (F.col("_sum") != 0), F.col("_g") / (n * n * mean)).alias("gini"),
+        F.col("customers").cast("bigint").alias("customers"),
+        F.when((F.col("customers") > 0) & (F.col("_sum") != 0), F.col("_g") / (cnt * cnt * (F.col("_sum") / cnt))).alias("gini"),
         F.when(F.col("_sum") != 0, F.col("_top") / F.col("_sum") * 100.0).alias("top10_share"),
     )
 

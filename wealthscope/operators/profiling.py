@@ -37,33 +37,66 @@ def _numeric_long(df: DataFrame, cols: Sequence[str], table_name: str | None = N
 def describe(df: DataFrame, cols: Sequence[str], table_name: str, exact: bool = True, accuracy: int = 10_000) -> DataFrame:
     """count, mean, sample std, min, p25, median, p75, max per column, over non-null values.
 
-    With ``exact`` the quartiles interpolate linearly between order statistics
-    (distributed ranks, no per-group buffer); otherwise they are approximate
-    actual values within ``1 / accuracy`` of the rank.
+    With ``exact`` the quartiles interpolate linearly between order statistics;
+    otherwise they are approximate actual values within ``1 / accuracy`` of the rank.
+    """
+    return describe_tables([(df, cols, table_name)], exact, accuracy)
+
+
+def describe_tables(specs, exact: bool = True, accuracy: int = 10_000) -> DataFrame:
+    """:func:`describe` for several ``(df, columns, table_name)`` inputs in one plan.
+
+    All inputs become one long (table, column, value) table.  In exact mode it
+    is combined map-side into one row per distinct value with its count; the
+    moments (two passes: mean, then squared deviations) and the rank blocks of
+    the quartiles are computed from those rows, so a flag column's two values
+    never gather a column's rows in one task.
     """
-    long = _numeric_long(df, cols, table_name)
     groups = ["table_name", "column_name"]
-    moments = long.groupBy(*groups).agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
+    long = None
+    for df, cols, name in specs:
+        part = _numeric_long(df, cols, name)
+        long = part if long is None else long.unionByName(part)
+    spark = specs[0][0].sparkSession
+    names = spark.createDataFrame([(n, c) for _, cols, n in specs for c in cols], "table_name string, column_name string")
     if exact:
-        quarts = R.exact_quantiles(long, "value", [0.25, 0.5, 0.75], groups, ["p25", "median", "p75"])
+        comp = long.where(F.col("value").isNotNull()).groupBy(*groups, "value").agg(F.count(F.lit(1)).alias("_cnt"))
+        first = comp.groupBy(*groups).agg(
+            F.sum("_cnt").alias("count"),
+            (F.sum(F.col("value") * F.col("_cnt")) / F.sum("_cnt")).alias("mean"),
+            F.min("value").alias("min"),
+            F.max("value").alias("max"),
+        )
+        # one row per measured column: a proven small side
+        dev = (
+            comp.join(F.broadcast(first.select(*groups, F.col("mean").alias("_m"))), groups)
+            .groupBy(*groups)
+            .agg(F.sum(F.col("_cnt") * (F.col("value") - F.col("_m")) * (F.col("value") - F.col("_m"))).alias("_ss"))
+        )
+        moments = first.join(dev, groups).withColumn(
+            "std", F.when(F.col("count") >= 2, F.sqrt(F.col("_ss") / (F.col("count") - 1)))
+        )
+        quarts = R.quantiles_from_blocks(
+            R.counted_blocks(comp, "value", groups), "value", [0.25, 0.5, 0.75], groups, ["p25", "median", "p75"]
+        )
     else:
+        moments = long.groupBy(*groups).agg(
+            F.count("value").alias("count"),
+            F.avg("value").alias("mean"),
+            F.stddev_samp("value").alias("std"),
+            F.min("value").alias("min"),
+            F.max("value").alias("max"),
+        )
         q = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
         quarts = long.groupBy(*groups).agg(q.alias("_q")).select(
             *groups, F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("p75")
         )
-    names = df.sparkSession.createDataFrame([(table_name, c) for c in cols], "table_name string, column_name string")
     out = names.join(moments, groups, "left").join(quarts, groups, "left")
     return out.select(
         "table_name",
         "column_name",
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
-        "mean",
+        F.col("mean").cast("double").alias("mean"),
         "std",
         "min",
         "p25",

@@ -95,7 +95,7 @@ def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "rank", partit
     """Add a gap-free 1-based rank under a total order (ties broken by the order's last key).
 
     Meant for small results (aggregates, top-k reports); for ranking whole input
-    tables use :func:`positions`.
+    tables use :func:`global_rank`.
     """
     w = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
     return df.withColumn(name, F.row_number().over(w))
@@ -113,49 +113,79 @@ def preview(df: DataFrame, columns: Sequence[str], n: int, order: Sequence[Colum
     return df.select(*columns).orderBy(*order).limit(n)
 
 
-def positions(df: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
-    """Exact 1-based rank of every non-null ``value`` within its group, computed without
-    sending a group to one task.
+def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Add a gap-free 1-based rank under a total order (unique keys), computed
+    without gathering the rows in one task.
 
-    The rows are range-partitioned and sorted by (groups, value); each row's
-    index inside its partition comes from ``monotonically_increasing_id`` and each
-    partition's offset from a per-partition count (one row per partition,
-    broadcast).  Group starts are one row per group, also broadcast, so ``groups``
-    must be few (such as measured column names).  Output: the group columns,
-    ``value``, ``_rank`` (1-based, ties in arbitrary order) and ``_n`` (group size).
+    The rows are range-partitioned on the order (a fixed partition count, which
+    AQE never coalesces, so both reads of the reused exchange agree), each row's
+    index inside its partition comes from ``monotonically_increasing_id`` and
+    each partition's offset from a per-partition count: one row per partition,
+    broadcast.
     """
-    data = df.select(*groups, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    keys = [F.col(g).asc_nulls_first() for g in groups] + [F.col("_v").asc()]
-    # A fixed partition count: AQE never coalesces it, so both reads of the
-    # (reused) range exchange see the same partitions and the same row indices.
     nparts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
-        data.repartitionByRange(nparts, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_mid", F.monotonically_increasing_id())
+    ordered = df.repartitionByRange(nparts, *order).sortWithinPartitions(*order).withColumn(
+        "_mid", F.monotonically_increasing_id()
     )
     pid = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     counts = ordered.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    # one row per partition: a proven small side
     offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
-    placed = (
+    return (
         ordered.withColumn("_pid", pid)
         .join(F.broadcast(offsets), "_pid")
-        .select(*groups, "_v", (F.col("_offset") + local).alias("_g"))
+        .withColumn(name, (F.col("_offset") + local + 1).cast("int"))
+        .drop("_pid", "_mid", "_offset")
+    )
+
+
+def value_blocks(df: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
+    """Exact rank blocks of the non-null values of ``value`` within each group.
+
+    Output: the group columns, ``value``, ``_cnt`` (rows holding it), ``_before``
+    (rows of the group with a smaller value) and ``_n`` (rows of the group); the
+    value occupies ranks ``_before + 1 .. _before + _cnt``.
+
+    Equal values are first combined map-side into one (value, count) row, so a
+    value held by a third of all rows costs one row per task, never one task.
+    The distinct values are then range-partitioned; a running sum inside each
+    range partition plus the partition's offset (from one small row per
+    partition and group, broadcast) gives every block its start.  ``groups``
+    must be few, such as measured column names.
+    """
+    data = df.select(*groups, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    comp = data.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_cnt"))
+    return counted_blocks(comp.withColumnRenamed("_v", value), value, groups)
+
+
+def counted_blocks(comp: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
+    """:func:`value_blocks` over rows already combined to one per (groups, value)
+    with their row count in ``_cnt``."""
+    comp = comp.select(*groups, F.col(value).alias("_v"), "_cnt")
+    keys = [F.col(g).asc_nulls_first() for g in groups] + [F.col("_v").asc()]
+    nparts = int(comp.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = comp.repartitionByRange(nparts, *keys).withColumn("_pid", F.spark_partition_id())
+    inside = Window.partitionBy("_pid", *groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum("_cnt").over(inside), F.lit(0)))
+    totals = ranged.groupBy("_pid", *groups).agg(F.sum("_cnt").alias("_tot"))
+    prior = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*groups)
+    offsets = totals.select(
+        *[F.col(g).alias(f"_k{i}") for i, g in enumerate(groups)],
+        F.col("_pid").alias("_opid"),
+        F.coalesce(F.sum("_tot").over(prior), F.lit(0)).alias("_offset"),
+        F.sum("_tot").over(whole).alias("_n"),
+    )
+    cond = [F.col("_pid") == F.col("_opid")] + [F.col(g).eqNullSafe(F.col(f"_k{i}")) for i, g in enumerate(groups)]
+    joined = local.join(F.broadcast(offsets), cond)
+    return joined.select(
+        *groups,
+        F.col("_v").alias(value),
+        "_cnt",
+        (F.col("_offset") + F.col("_local")).alias("_before"),
+        "_n",
     )
-    if groups:
-        names = [f"_k{i}" for i in range(len(groups))]
-        starts = placed.groupBy(*groups).agg(F.min("_g").alias("_start"), F.count(F.lit(1)).alias("_n"))
-        starts = starts.select(*[F.col(g).alias(k) for g, k in zip(groups, names)], "_start", "_n")
-        cond = [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(groups, names)]
-        joined = placed.join(F.broadcast(starts), cond)
-        out = joined.select(*groups, F.col("_v").alias(value), (F.col("_g") - F.col("_start") + 1).alias("_rank"), "_n")
-    else:
-        total = counts.agg(F.coalesce(F.sum("_cnt"), F.lit(0)).alias("_n"))
-        out = attach_scalars(placed, total).select(F.col("_v").alias(value), (F.col("_g") + 1).alias("_rank"), "_n")
-    return out
 
 
 def exact_quantiles(
@@ -166,32 +196,37 @@ def exact_quantiles(
     names: Sequence[str] | None = None,
 ) -> DataFrame:
     """Exact quantiles by linear interpolation between the order statistics at
-    position ``p * (n - 1)`` (0-based), per group.  Distributed: built on
-    :func:`positions`, so no group's values are ever held in one buffer."""
+    position ``p * (n - 1)`` (0-based), per group.  Built on :func:`value_blocks`,
+    so neither a hot value nor a whole group ever sits in one buffer."""
+    return quantiles_from_blocks(value_blocks(df, value, groups), value, probs, groups, names)
+
+
+def quantiles_from_blocks(
+    blocks: DataFrame,
+    value: str,
+    probs: Iterable[float],
+    groups: Sequence[str] = (),
+    names: Sequence[str] | None = None,
+) -> DataFrame:
+    """Linear-interpolation quantiles read off rank blocks (see :func:`value_blocks`)."""
     probs = list(probs)
     names = list(names) if names else [f"q{int(round(p * 100))}" for p in probs]
-    ranked = positions(df, value, groups)
+    first, last = F.col("_before") + 1, F.col("_before") + F.col("_cnt")
+
+    def holds(rank: Column) -> Column:
+        return (first <= rank) & (rank <= last)
+
     aggs = []
-    for p, name in zip(probs, names):
-        h = (F.col("_n") - 1).cast("double") * F.lit(float(p))
-        lo = F.floor(h) + 1
-        hi = F.ceil(h) + 1
-        frac = h - F.floor(h)
-        v_lo = F.max(F.when(F.col("_rank") == lo, F.col(value)))
-        v_hi = F.max(F.when(F.col("_rank") == hi, F.col(value)))
-        aggs.append((v_lo, v_hi, F.first(frac, ignorenulls=True), name))
-    needed = None
-    for p in probs:
+    for i, p in enumerate(probs):
         h = (F.col("_n") - 1).cast("double") * F.lit(float(p))
-        cond = (F.col("_rank") == F.floor(h) + 1) | (F.col("_rank") == F.ceil(h) + 1)
-        needed = cond if needed is None else needed | cond
-    picked = ranked.where(needed)
-    grouped = picked.groupBy(*groups) if groups else picked.groupBy()
-    inner = grouped.agg(
-        *[a[0].alias(f"_lo{i}") for i, a in enumerate(aggs)],
-        *[a[1].alias(f"_hi{i}") for i, a in enumerate(aggs)],
-        *[a[2].alias(f"_f{i}") for i, a in enumerate(aggs)],
-    )
+        lo, hi = F.floor(h) + 1, F.ceil(h) + 1
+        aggs += [
+            F.max(F.when(holds(lo), F.col(value))).alias(f"_lo{i}"),
+            F.max(F.when(holds(hi), F.col(value))).alias(f"_hi{i}"),
+            F.max(h - F.floor(h)).alias(f"_f{i}"),
+        ]
+    grouped = blocks.groupBy(*groups) if groups else blocks.groupBy()
+    inner = grouped.agg(*aggs)
     return inner.select(
         *groups,
         *[

@@ -29,10 +29,12 @@ BASE_HISTOGRAM_COLUMNS = ("age", "monthly_income")
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of the cleaned base, the cleaned panel and the snapshot."""
-    return (
-        profiling.describe(layers.cleaned_base(spark, data_dir), ["age", "monthly_income"], "customer_base")
-        .unionByName(profiling.describe(layers.cleaned_behavior(spark, data_dir), schemas.BEHAVIOR_NUMERIC_COLUMNS, "customer_behavior"))
-        .unionByName(profiling.describe(layers.snapshot(spark, data_dir), schemas.BEHAVIOR_NUMERIC_COLUMNS, "snapshot"))
+    return profiling.describe_tables(
+        [
+            (layers.cleaned_base(spark, data_dir), ["age", "monthly_income"], "customer_base"),
+            (layers.cleaned_behavior(spark, data_dir), schemas.BEHAVIOR_NUMERIC_COLUMNS, "customer_behavior"),
+            (layers.snapshot(spark, data_dir), schemas.BEHAVIOR_NUMERIC_COLUMNS, "snapshot"),
+        ]
     )
 
 
