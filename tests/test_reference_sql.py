@@ -20,6 +20,8 @@ CASES = [
     ("vip_list", scoring.vip_list, scoring.VIP_LIST_SQL),
     ("at_risk_list", scoring.at_risk_list, scoring.AT_RISK_LIST_SQL),
     ("top_upgrade_targets", scoring.top_upgrade_targets, scoring.TOP_UPGRADE_TARGETS_SQL),
+    ("branch_tier_summary", scoring.branch_tier_summary, scoring.BRANCH_TIER_SUMMARY_SQL),
+    ("product_recommendations", scoring.product_recommendations, scoring.PRODUCT_RECOMMENDATIONS_SQL),
 ]
 
 

@@ -28,6 +28,7 @@ CASES = [
     ("monthly_kpi_trend", profiling.monthly_kpi_trend, profiling.MONTHLY_KPI_TREND_SQL),
     ("asset_level_transitions", profiling.asset_level_transitions, profiling.ASSET_LEVEL_TRANSITIONS_SQL),
     ("wealth_inequality", profiling.wealth_inequality, profiling.WEALTH_INEQUALITY_SQL),
+    ("kpi_summary", profiling.kpi_summary, profiling.KPI_SUMMARY_SQL),
 ]
 
 

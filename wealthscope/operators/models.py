@@ -49,13 +49,14 @@ def standardise(df: DataFrame, cols: Sequence[str], prefix: str = "z_") -> DataF
 
 
 def customer_segments(
-    features: DataFrame, k: int = 12, measures: Sequence[str] = SEGMENT_MEASURES, runs: int = 3, seed: int = 7
+    features: DataFrame, k: int = 12, measures: Sequence[str] = SEGMENT_MEASURES, runs: int = 10, seed: int = 7
 ) -> DataFrame:
     """K-means segments on standardised scores: (customer_id, segment, distance).
 
-    Several k-means|| starts run and the lowest-cost model is kept; Lloyd
-    iterations run until no centre moves, so every centre is the mean of its
-    members and every customer sits at a nearest centre.
+    Ten k-means|| starts run on the standardised vectors (written once to the
+    checkpoint folder, since every Lloyd step is a pass over them) and the
+    lowest-cost model is kept; iterations run until no centre moves, so every
+    centre is the mean of its members and every customer sits at a nearest centre.
     """
     rows = features
     for c in measures:
@@ -63,7 +64,7 @@ def customer_segments(
     zcols = [f"z_{c}" for c in measures]
     data = VectorAssembler(inputCols=zcols, outputCol="features").transform(
         standardise(rows.select("customer_id", *measures), measures)
-    )
+    ).checkpoint(eager=True)
     best = None
     for i in range(runs):
         model = KMeans(k=k, maxIter=500, tol=0.0, seed=seed + i, featuresCol="features", predictionCol="segment").fit(data)

@@ -406,3 +406,35 @@ SELECT stat_month, count(*) AS rows,
   count(DISTINCT trim(customer_id, ' ')) FILTER (WHERE trim(customer_id, ' ') <> '')::DOUBLE AS approx_customers
 FROM customer_behavior_raw WHERE stat_month IS NOT NULL GROUP BY stat_month
 """
+
+KPI_SUMMARY_SQL = f"""
+WITH b AS ({_BASE}), h AS ({_BEH}), s AS ({_SNAP}),
+kb AS (SELECT count(*)::DOUBLE AS customers, avg(age) AS mean_age, count(*) FILTER (WHERE gender = '男')::DOUBLE AS male_customers,
+              count(*) FILTER (WHERE gender = '女')::DOUBLE AS female_customers, avg(monthly_income) AS mean_income,
+              max(monthly_income) AS max_income FROM b),
+kh AS (SELECT count(*)::DOUBLE AS behavior_rows FROM h),
+ks AS (SELECT count(*) AS n, avg(total_assets) AS mean_assets, quantile_cont(total_assets, 0.5) AS median_assets, max(total_assets) AS max_assets,
+              count(*) FILTER (WHERE total_assets >= 1000000) AS hnw, count(*) FILTER (WHERE app_login_count > 0) AS app,
+              count(*) FILTER (WHERE investment_monthly_count > 0) AS inv, count(*) FILTER (WHERE deposit_flag = 1) AS dep,
+              count(*) FILTER (WHERE financial_flag = 1) AS fin, count(*) FILTER (WHERE fund_flag = 1) AS fund,
+              count(*) FILTER (WHERE insurance_flag = 1) AS ins, avg(product_count) AS mean_product_count,
+              avg(app_login_count) AS mean_logins, avg(credit_card_monthly_expense) AS mean_card_spend,
+              count(*) FILTER (WHERE contact_result = '成功') AS success FROM s),
+kj AS (SELECT count(*)::DOUBLE AS customers_with_behavior FROM b JOIN s ON b.customer_id = s.customer_id)
+SELECT metric, value FROM (
+  SELECT 'customers' AS metric, customers AS value FROM kb UNION ALL SELECT 'mean_age', mean_age FROM kb
+  UNION ALL SELECT 'male_customers', male_customers FROM kb UNION ALL SELECT 'female_customers', female_customers FROM kb
+  UNION ALL SELECT 'mean_income', mean_income FROM kb UNION ALL SELECT 'max_income', max_income FROM kb
+  UNION ALL SELECT 'behavior_rows', behavior_rows FROM kh
+  UNION ALL SELECT 'snapshot_customers', n::DOUBLE FROM ks UNION ALL SELECT 'mean_assets', mean_assets FROM ks
+  UNION ALL SELECT 'median_assets', median_assets FROM ks UNION ALL SELECT 'max_assets', max_assets FROM ks
+  UNION ALL SELECT 'hnw_customers', hnw::DOUBLE FROM ks UNION ALL SELECT 'hnw_share', hnw::DOUBLE / nullif(n, 0) * 100 FROM ks
+  UNION ALL SELECT 'active_app_customers', app::DOUBLE FROM ks UNION ALL SELECT 'active_app_share', app::DOUBLE / nullif(n, 0) * 100 FROM ks
+  UNION ALL SELECT 'investing_customers', inv::DOUBLE FROM ks UNION ALL SELECT 'investing_share', inv::DOUBLE / nullif(n, 0) * 100 FROM ks
+  UNION ALL SELECT 'deposit_rate', dep::DOUBLE / nullif(n, 0) * 100 FROM ks UNION ALL SELECT 'financial_rate', fin::DOUBLE / nullif(n, 0) * 100 FROM ks
+  UNION ALL SELECT 'fund_rate', fund::DOUBLE / nullif(n, 0) * 100 FROM ks UNION ALL SELECT 'insurance_rate', ins::DOUBLE / nullif(n, 0) * 100 FROM ks
+  UNION ALL SELECT 'mean_product_count', mean_product_count FROM ks UNION ALL SELECT 'mean_logins', mean_logins FROM ks
+  UNION ALL SELECT 'mean_card_spend', mean_card_spend FROM ks UNION ALL SELECT 'success_rate', success::DOUBLE / nullif(n, 0) * 100 FROM ks
+  UNION ALL SELECT 'customers_with_behavior', customers_with_behavior FROM kj
+) q
+"""

@@ -180,3 +180,23 @@ SELECT max(CASE WHEN rk = ceil(0.25 * n) THEN total_assets END) AS p25,
        max(CASE WHEN rk = ceil(0.5 * n) THEN total_assets END) AS p50,
        max(CASE WHEN rk = ceil(0.75 * n) THEN total_assets END) AS p75 FROM r
 """
+BRANCH_TIER_SUMMARY_SQL = f"""
+SELECT b.branch_name, f.customer_tier, count(*) AS customers, avg(f.customer_value_score) AS avg_value_score
+FROM ({layers.FEATURES_SQL}) f LEFT JOIN (SELECT customer_id, branch_name FROM ({layers.CLEANED_BASE_SQL}) cb) b
+  ON f.customer_id = b.customer_id
+GROUP BY b.branch_name, f.customer_tier
+"""
+PRODUCT_RECOMMENDATIONS_SQL = f"""
+WITH f AS (
+  SELECT f.*, s.marketing_cool_period FROM ({layers.FEATURES_SQL}) f
+  LEFT JOIN (SELECT customer_id, marketing_cool_period FROM ({layers.SNAPSHOT_SQL}) x) s ON f.customer_id = s.customer_id
+  WHERE s.marketing_cool_period IS NULL OR s.marketing_cool_period <= DATE '2025-06-30'
+), c AS (
+  SELECT customer_id, 'financial' AS product, financial_upgrade_score AS score FROM f
+  UNION ALL SELECT customer_id, 'fund', fund_upgrade_score FROM f
+  UNION ALL SELECT customer_id, 'insurance', insurance_upgrade_score FROM f
+  UNION ALL SELECT customer_id, 'credit_card', credit_card_upgrade_score FROM f
+)
+SELECT customer_id, product, score, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product ASC)::INTEGER AS priority
+FROM c WHERE score > 0
+"""
