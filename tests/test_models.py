@@ -59,3 +59,10 @@ def test_campaign_return_counts_each_order_once(spark, small_dir):
     assert out.campaign.is_unique
     assert (out.successes <= out.contacts).all()
     assert all(math.isclose(c, n * 20.0) for c, n in zip(out.cost, out.contacts))
+
+
+def test_segment_profiles_add_up(spark, small_dir):
+    prof = plans.segment_profiles(spark, small_dir).toPandas()
+    assert prof.segment.is_unique and set(prof.segment) <= set(range(12))
+    assert np.isclose(prof.share.sum(), 100.0)
+    assert ((prof.vip_percent >= 0) & (prof.vip_percent <= 100)).all()

@@ -238,3 +238,19 @@ def campaign_return(
         "attributed_revenue",
         F.try_divide(F.col("attributed_revenue") - cost, cost).alias("return_on_cost"),
     )
+
+
+def segment_profiles(segments: DataFrame, features: DataFrame, measures: Sequence[str] = SEGMENT_MEASURES) -> DataFrame:
+    """Each segment in business terms: size, share of segmented customers, mean of
+    each measure in its own units, and the VIP and at-risk shares (percent)."""
+    joined = segments.select("customer_id", "segment").join(
+        features.select("customer_id", "customer_tier", "is_at_risk", *measures), "customer_id"
+    )
+    per = joined.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("customers"),
+        *[F.avg(F.col(m).cast("double")).alias(f"mean_{m}") for m in measures],
+        (F.count_if(F.col("customer_tier") == C.TIER_VIP) / F.count(F.lit(1)) * 100.0).alias("vip_percent"),
+        (F.count_if(F.col("is_at_risk") == 1) / F.count(F.lit(1)) * 100.0).alias("at_risk_percent"),
+    )
+    total = per.agg(F.sum("customers").alias("_total"))
+    return R.attach_scalars(per, total).withColumn("share", F.col("customers") / F.col("_total") * 100.0).drop("_total")
