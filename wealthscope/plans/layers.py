@@ -8,7 +8,7 @@ from wealthscope import schemas
 from wealthscope.config import CleansingRules, ScoringRules
 from wealthscope.operators import cleansing, features
 from wealthscope.operators import relational as R
-from wealthscope.sources import io
+from wealthscope.sources import io, workspace
 
 
 def raw_base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,13 +38,27 @@ def snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleansing.clean_latest_snapshot(raw_behavior(spark, data_dir))
 
 
+def materialised_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot written once to the shared checkpoint folder.
+
+    Scoring reads the snapshot twice (the quartile cuts, then every row); the two
+    reads prune different columns, so Spark cannot share one computation between
+    them.  Writing the snapshot (one row per customer) once is cheaper than
+    deriving it twice from the whole panel, and it cuts the lineage.
+    """
+    workspace.shared_dir(spark)
+    return snapshot(spark, data_dir).checkpoint(eager=True)
+
+
 def scored_snapshot(spark: SparkSession, data_dir: str, rules: ScoringRules = ScoringRules()) -> DataFrame:
-    return features.score_snapshot(snapshot(spark, data_dir), rules)
+    return features.score_snapshot(materialised_snapshot(spark, data_dir), rules)
 
 
 def feature_table(spark: SparkSession, data_dir: str, rules: ScoringRules = ScoringRules()) -> DataFrame:
-    """The 44-column customer feature table, computed lazily from the raw exports."""
-    return features.customer_features(cleaned_base(spark, data_dir), None, rules, snapshot=snapshot(spark, data_dir))
+    """The 44-column customer feature table from the raw exports."""
+    return features.customer_features(
+        cleaned_base(spark, data_dir), None, rules, snapshot=materialised_snapshot(spark, data_dir)
+    )
 
 
 # --- reference SQL (DuckDB) of the layers, used to test the Spark plans ----------------
