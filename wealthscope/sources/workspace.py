@@ -18,8 +18,11 @@ _PREFIX = "wealthscope"
 
 
 def shared_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder; ``DataFrame.checkpoint`` writes there too."""
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(conf)
         return conf.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
