@@ -42,3 +42,24 @@ def test_run_folders_live_under_the_checkpoint_dir(spark):
     a, b = workspace.run_dir(spark, "job"), workspace.run_dir(spark, "job")
     base = spark.conf.get("spark.checkpoint.dir").rstrip("/")
     assert a != b and a.startswith(base) and b.startswith(base)
+
+
+def test_discover_table_and_run_sql(spark):
+    from wealthscope.sources import catalog
+
+    root = tempfile.mkdtemp(prefix="discover-")
+    df = spark.createDataFrame([("2025-06", 1), ("2025-07", 2)], "stat_month string, v int")
+    df.write.partitionBy("stat_month").parquet(f"{root}/t")
+    name = workspace.catalog_name("cleaned_t")
+    table = catalog.discover_table(spark, f"{root}/t", "parquet", name, ["stat_month"])
+    assert sorted(r.v for r in table.collect()) == [1, 2]
+    out = catalog.run_sql(spark, "SELECT sum(v) AS s FROM a", a=table)
+    assert out.first().s == 3
+
+
+def test_quantiles_exact_and_approximate(spark):
+    from wealthscope.operators import profiling
+
+    df = spark.createDataFrame([(float(v),) for v in [1, 2, 3, 4]], "x double")
+    assert tuple(profiling.quantiles(df, "x", [0.25, 0.5], exact=True).first()) == (1.75, 2.5)
+    assert tuple(profiling.quantiles(df, "x", [0.25, 0.5]).first()) == (1.0, 2.0)

@@ -106,6 +106,16 @@ def describe_tables(specs, exact: bool = True, accuracy: int = 10_000) -> DataFr
     )
 
 
+def quantiles(df: DataFrame, col: str, probs: Sequence[float], exact: bool = False, accuracy: int = 10_000) -> DataFrame:
+    """One row of quantiles of ``col``: approximate actual values (within
+    ``1 / accuracy`` of the rank) by default, or exact linear interpolation."""
+    names = [f"q{int(round(p * 100))}" for p in probs]
+    if exact:
+        return R.exact_quantiles(df, col, probs, names=names)
+    q = F.percentile_approx(F.col(col).cast("double"), list(probs), accuracy)
+    return df.agg(q.alias("_q")).select(*[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
 def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count, share and rank of each non-null value per column (rank ties by value)."""
     stacked = df.select(

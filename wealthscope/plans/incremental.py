@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from wealthscope import schemas
 from wealthscope.operators import features, incremental
 from wealthscope.plans import jobs, layers
-from wealthscope.sources import io, workspace
+from wealthscope.sources import catalog, io, workspace
 
 log = logging.getLogger(__name__)
 
@@ -135,14 +135,7 @@ def schema_evolution_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- catalog -----------------------------------------------------------------------------
 
 def _register(spark: SparkSession, name: str, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Create a catalog table over existing Parquet files, schema read from the files."""
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-    else:
-        spark.catalog.createTable(name, path=path, source="parquet")
-    if partition_by:
-        spark.catalog.recoverPartitions(name)
-    spark.catalog.refreshTable(name)
+    catalog.discover_table(spark, path, "parquet", name, partition_by)
 
 
 def catalog_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
