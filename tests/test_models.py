@@ -36,9 +36,11 @@ def test_churn_probability_is_bounded_and_learns(spark, data_root):
     stats = probs.agg(F.count("*").alias("n"), F.count("churn_probability").alias("nn"), F.min("churn_probability").alias("lo"), F.max("churn_probability").alias("hi")).first()
     assert stats.n == stats.nn == layers.feature_table(spark, d).count()
     assert 0.0 <= stats.lo and stats.hi <= 1.0
-    # held-out check: train on four fifths, score the rest
-    prepared = models.churn_inputs(layers.feature_table(spark, d))
-    labels = spark.read.parquet(os.path.join(d, "churn_labels.parquet")).select("customer_id", "churned")
+    # held-out check on the larger tables, where a fifth of the labels is enough
+    # to measure AUC and calibration: train on four fifths, score the rest
+    big = os.path.join(data_root, "sf0.1")
+    prepared = models.churn_inputs(layers.feature_table(spark, big))
+    labels = spark.read.parquet(os.path.join(big, "churn_labels.parquet")).select("customer_id", "churned")
     train, test = prepared.join(labels, "customer_id").randomSplit([0.8, 0.2], seed=11)
     scored = models.fit_churn_model(train).transform(test.withColumn("churned", F.col("churned").cast("double")))
     auc = BinaryClassificationEvaluator(labelCol="churned", rawPredictionCol="probability").evaluate(scored)
