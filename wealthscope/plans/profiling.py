@@ -70,26 +70,32 @@ def income_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_holding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holders of each product and their share of all snapshot customers."""
     return profiling.product_holding(layers.snapshot(spark, data_dir))
 
 
 def balance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, exact median and count of positive balances for each product."""
     return profiling.balance_stats(layers.snapshot(spark, data_dir))
 
 
 def product_count_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and mean assets per number of products held, with the overall mean."""
     return profiling.product_count_profile(layers.snapshot(spark, data_dir))
 
 
 def contact_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and share of each contact result, over results and over all customers."""
     return profiling.contact_outcomes(layers.snapshot(spark, data_dir))
 
 
 def login_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who never logged in to the app, the rest, and the mean login count."""
     return profiling.login_activity(layers.snapshot(spark, data_dir))
 
 
 def login_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per app-login band of the latest month."""
     return profiling.login_bands(layers.snapshot(spark, data_dir))
 
 
@@ -100,66 +106,81 @@ def _base_with_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assets_by_income_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean total assets per monthly-income band, for customers with behaviour."""
     return profiling.assets_by_band(
         _base_with_snapshot(spark, data_dir), "monthly_income", profiling.INCOME_EDGES, profiling.INCOME_BANDS
     )
 
 
 def assets_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean total assets per age band, for customers with behaviour."""
     return profiling.assets_by_band(_base_with_snapshot(spark, data_dir), "age", profiling.AGE_EDGES, profiling.AGE_BANDS)
 
 
 def city_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, mean assets and mean income per city tier."""
     return profiling.city_profile(_base_with_snapshot(spark, data_dir))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations among eleven asset and behaviour measures of the snapshot."""
     return profiling.correlation_matrix(layers.snapshot(spark, data_dir), schemas.CORRELATION_COLUMNS)
 
 
 def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten measures most positively correlated with total assets."""
     return profiling.top_correlations(correlation_matrix(spark, data_dir))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline KPIs over customers, assets, activity, holdings and contact success."""
     return profiling.kpi_summary(
         layers.cleaned_base(spark, data_dir), layers.cleaned_behavior(spark, data_dir), layers.snapshot(spark, data_dir)
     )
 
 
 def opportunity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-sell and activation opportunities in the latest month."""
     return profiling.opportunity_summary(layers.snapshot(spark, data_dir))
 
 
 def asset_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean balance, share of all balances and holding rate per product."""
     return profiling.asset_mix(layers.snapshot(spark, data_dir))
 
 
 def asset_level_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers and of assets per asset level recomputed from total assets."""
     return profiling.asset_level_profile(layers.snapshot(spark, data_dir))
 
 
 def opening_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts opened per year with their share and running total."""
     return profiling.opening_cohorts(layers.cleaned_base(spark, data_dir))
 
 
 def assets_by_login_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean total assets for the twenty smallest app-login counts."""
     return profiling.assets_by_login_count(layers.snapshot(spark, data_dir), 20)
 
 
 def monthly_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-by-month customers, valid assets, app activity, contact success and logins."""
     return insights.monthly_kpi_trend(layers.cleaned_behavior(spark, data_dir))
 
 
 def asset_level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movements between asset levels from one calendar month to the next."""
     return insights.asset_level_transitions(layers.cleaned_behavior(spark, data_dir))
 
 
 def wealth_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gini coefficient and top-decile share of valid total assets in the snapshot."""
     return insights.wealth_inequality(layers.snapshot(spark, data_dir))
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and an approximate distinct-customer count per month of the raw export."""
     return insights.approx_distinct_customers(layers.raw_behavior(spark, data_dir))
 
 
