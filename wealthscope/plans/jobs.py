@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wealthscope import schemas
@@ -72,12 +72,10 @@ def publish_metrics(spark: SparkSession, metrics: DataFrame, sink: str | None, j
         log.warning("publishing metrics of %s failed: %s", job, exc)
 
 
-def _log_null_counts(obs: Observation, table: str) -> None:
-    try:
-        for k, v in sorted(obs.get.items()):
-            log.info("%s nulls before deduplication: %s = %s", table, k, v)
-    except Exception as exc:
-        log.warning("null counts of %s unavailable: %s", table, exc)
+def _log_null_counts(rows: DataFrame, table: str) -> None:
+    """Log nulls per column before deduplication (one aggregate, a few rows back)."""
+    for r in quality.null_counts(rows, table).collect():
+        log.info("%s nulls before deduplication: %s = %s", table, r["column_name"], r["null_count"])
 
 
 def run_cleansing(
@@ -91,25 +89,22 @@ def run_cleansing(
     """Cleanse both raw tables, write the cleaned layer and report on quality.
 
     Stops before writing when a raw table is empty.  Null counts per column
-    before deduplication are observed during the write and logged.
+    before deduplication are counted exactly and logged.
     """
     quality.require_non_empty(raw_base, "customer_base_raw")
     quality.require_non_empty(raw_behavior, "customer_behavior_raw")
 
     base_rows = cleansing.base_value_rules(raw_base, rules)
     beh_rows = cleansing.behavior_value_rules(raw_behavior, rules)
-    base_obs, beh_obs = Observation("customer_base_nulls"), Observation("customer_behavior_nulls")
-    base_rows = base_rows.observe(base_obs, *[F.count_if(F.col(c).isNull()).alias(c) for c in base_rows.columns])
-    beh_rows = beh_rows.observe(beh_obs, *[F.count_if(F.col(c).isNull()).alias(c) for c in beh_rows.columns])
+    _log_null_counts(base_rows, "customer_base")
+    _log_null_counts(beh_rows, "customer_behavior")
 
     base_path = f"{out_dir}/customer_base"
     behavior_path = f"{out_dir}/customer_behavior"
     write_cleaned_base(R.dedup_by_key(base_rows, ["customer_id"]), base_path)
-    _log_null_counts(base_obs, "customer_base")
     write_cleaned_behavior(
         R.dedup_latest(beh_rows, ["customer_id", "stat_month"], "last_app_login_time", "id"), behavior_path
     )
-    _log_null_counts(beh_obs, "customer_behavior")
 
     cleaned_base = read_cleaned_base(spark, base_path)
     cleaned_behavior = read_cleaned_behavior(spark, behavior_path)
