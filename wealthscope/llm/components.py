@@ -1,7 +1,9 @@
-"""Connected components by alternating large-star and small-star steps."""
+"""Links among nodes that share buckets, and connected components by alternating stars."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,3 +45,25 @@ def components(edges: DataFrame) -> DataFrame:
     leaves = stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
     centres = stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return leaves.unionByName(centres)
+
+
+def bucket_links(entries: DataFrame, confirmed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links ``(a, b)`` that hold together every class of nodes linked within buckets.
+
+    ``entries`` has ``bucket`` and ``node``; ``confirmed`` takes pairs ``(a, b)`` with
+    a < b and returns those that are links.  First each node is tested against the
+    smallest of its bucket, one pair a node.  Where a bucket then still spans several
+    classes, its members of different classes are tested against each other: no link
+    between classes is lost, and members of one class are never paired.
+    """
+    ends = entries.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a <> last").drop("last")
+    members = staged(entries.join(ends, "bucket").select("bucket", "a", F.col("node").alias("b")), "buckets")
+    stars = staged(confirmed(members.where("a < b").select("a", "b").distinct()), "links")
+    of = staged(components(stars), "classes").select(F.col("node").alias("b"), "component")
+    classed = members.join(of, "b", "left").select("bucket", "a", "b", F.coalesce("component", "b").alias("class"))
+    several = classed.groupBy("bucket").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo <> hi")
+    mixed = staged(classed.join(several.select("bucket"), "bucket", "left_semi"), "mixed")
+    left = mixed.select("bucket", F.col("b").alias("a"), F.col("class").alias("of_a"))
+    right = mixed.select("bucket", F.col("a").alias("tested"), "b", F.col("class").alias("of_b"))
+    across = left.join(right, "bucket").where("a < b and a <> tested and of_a <> of_b").select("a", "b").distinct()
+    return stars.unionByName(staged(confirmed(across), "links"))

@@ -18,11 +18,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wealthscope.llm.common import staged
-from wealthscope.llm.components import components
+from wealthscope.llm.common import documents, staged
+from wealthscope.llm.components import bucket_links, components
 from wealthscope.llm.textarrays import Texts, mix, slices
 
 BANDS, ROWS = 32, 5
@@ -138,10 +138,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
     ``doc_id`` are copies of one document.  Other columns are ignored.
 
     Equal sets meet first by a digest, so a thousand copies cost one signature from
-    there on.  In each band bucket every set is tested against the bucket's smallest
-    document, one pair per member.  Where a bucket still spans several classes after
-    that, its members of different classes are tested against each other, so no link
-    is lost to the choice of the first partner.
+    there on; the others meet in the buckets of their bands.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     sketch = staged(docs.mapInArrow(_sketcher(size), _SKETCH), "sketches")
@@ -151,29 +148,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
     equal = copies.join(firsts, "same").where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     single = filled.join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
 
-    entries = single.select("doc_id", F.explode("bands").alias("band"))
-    shared = entries.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("_last")).where("a <> _last")
-    members = staged(entries.join(shared.select("band", "a"), "band").select("band", "a", F.col("doc_id").alias("b")), "bands")
+    entries = single.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("node"))
     signs = filled.select("doc_id", "minima").dropDuplicates(["doc_id"])
 
     def tested(pairs: DataFrame) -> DataFrame:
         a = signs.select(F.col("doc_id").alias("a"), F.col("minima").alias("ma"))
         b = signs.select(F.col("doc_id").alias("b"), F.col("minima").alias("mb"))
         alike = staged(pairs.join(a, "a").join(b, "b").where(_agreeing(similarity)("ma", "mb")).select("a", "b"), "pairs")
-        return staged(_confirmed(alike, docs, size, similarity), "links")
-
-    stars = tested(members.where("a < b").select("a", "b").distinct())
-    found = staged(components(stars), "components")
-    of = found.select(F.col("node").alias("b"), "component")
-    classed = members.join(of, "b", "left").select("band", F.col("b").alias("doc"), F.coalesce("component", "b").alias("class"))
-    mixed = classed.groupBy("band").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo <> hi")
-    rest = staged(classed.join(mixed.select("band"), "band", "left_semi"), "mixed")
-    x = rest.select("band", F.col("doc").alias("a"), F.col("class").alias("ca"))
-    y = rest.select("band", F.col("doc").alias("b"), F.col("class").alias("cb"))
-    across = x.join(y, "band").where("a < b and ca <> cb").select("a", "b").distinct()
-    more = tested(across.join(members.select("a", "b"), ["a", "b"], "left_anti"))
-
-    links = equal.unionByName(found.select(F.col("component").alias("a"), F.col("node").alias("b"))).unionByName(more)
+        return _confirmed(alike, docs, size, similarity)
+
+    links = equal.unionByName(bucket_links(entries, tested))
     classes = components(links).select(F.col("node").alias("doc_id"), "component")
     return (
         sketch.select("doc_id", "n_shingles")
@@ -181,3 +165,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )
+
+
+def document_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate classes of all documents, on two-word shingles."""
+    return near_duplicates(documents(spark, folder), size=2)
+
+
+def first_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each near-duplicate class, on five-word shingles, with all its columns."""
+    copies = staged(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "copies")
+    return docs.join(copies, "doc_id", "left_anti")
