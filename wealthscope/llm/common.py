@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import os
+import tempfile
+import zipfile
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+import wealthscope
 from wealthscope.sources.workspace import run_dir
 
+_SENT: set[str] = set()
+
 #: A word is a run of characters other than ASCII white space.
 SPACES = r"[\x20\x09-\x0D]+"
 
@@ -18,6 +26,25 @@ def documents(spark: SparkSession, folder: str, table: str = "documents") -> Dat
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def send_package(spark: SparkSession) -> None:
+    """Let this session's Python workers import this package, installed there or not."""
+    context = spark.sparkContext
+    if context.applicationId not in _SENT:
+        home = Path(wealthscope.__file__).parent
+        path = os.path.join(tempfile.mkdtemp(prefix="wealthscope-"), "wealthscope.zip")
+        with zipfile.ZipFile(path, "w") as packed:
+            for file in home.rglob("*.py"):
+                packed.write(file, file.relative_to(home.parent))
+        context.addPyFile(path)
+        _SENT.add(context.applicationId)
+
+
+def by_batch(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Run ``work`` over the Arrow batches of every partition."""
+    send_package(df.sparkSession)
+    return df.mapInArrow(work, schema)
+
+
 @contextmanager
 def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of each statement as soon as it ends."""

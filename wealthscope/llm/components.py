@@ -47,23 +47,31 @@ def components(edges: DataFrame) -> DataFrame:
     return leaves.unionByName(centres)
 
 
-def bucket_links(entries: DataFrame, confirmed: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Links ``(a, b)`` that hold together every class of nodes linked within buckets.
+def bucket_links(entries: DataFrame, confirmed: Callable[[DataFrame], DataFrame], small: int = 64) -> DataFrame:
+    """Links ``(a, b)`` that hold together the classes of nodes linked within buckets.
 
     ``entries`` has ``bucket`` and ``node``; ``confirmed`` takes pairs ``(a, b)`` with
-    a < b and returns those that are links.  First each node is tested against the
-    smallest of its bucket, one pair a node.  Where a bucket then still spans several
-    classes, its members of different classes are tested against each other: no link
-    between classes is lost, and members of one class are never paired.
+    a < b and returns those that are links.  Each node is tested against two of its
+    bucket: the one that shares most buckets with others, as the original of many copies
+    does, and one drawn anew for each bucket.  Where a bucket of up to ``small`` nodes
+    then still spans several classes, all its nodes of different classes are tested
+    against each other.  So the work grows with the entries, whatever the groups' sizes,
+    and only in larger buckets can a link between two classes be missed, if neither the
+    common partner nor any drawn one joins them.
     """
-    ends = entries.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a <> last").drop("last")
-    members = staged(entries.join(ends, "bucket").select("bucket", "a", F.col("node").alias("b")), "buckets")
-    stars = staged(confirmed(members.where("a < b").select("a", "b").distinct()), "links")
-    of = staged(components(stars), "classes").select(F.col("node").alias("b"), "component")
-    classed = members.join(of, "b", "left").select("bucket", "a", "b", F.coalesce("component", "b").alias("class"))
+    sizes = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = staged(entries.join(sizes, "bucket").select("bucket", "node", "n"), "buckets")
+    shared = members.groupBy("node").agg(F.sum("n").alias("shared"))
+    central = F.max(F.struct("shared", F.negative("node").alias("node")))["node"]
+    drawn = F.min(F.struct(F.xxhash64("bucket", "node"), "node"))["node"]
+    partners = members.join(shared, "node").groupBy("bucket").agg(F.array(F.negative(central), drawn).alias("partners"))
+    tried = members.join(partners, "bucket").select("node", F.explode("partners").alias("other")).where("node <> other")
+    stars = staged(confirmed(tried.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()), "links")
+    of = staged(components(stars), "classes")
+    classed = members.where(F.col("n") <= small).join(of, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("class"))
     several = classed.groupBy("bucket").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo <> hi")
     mixed = staged(classed.join(several.select("bucket"), "bucket", "left_semi"), "mixed")
-    left = mixed.select("bucket", F.col("b").alias("a"), F.col("class").alias("of_a"))
-    right = mixed.select("bucket", F.col("a").alias("tested"), "b", F.col("class").alias("of_b"))
-    across = left.join(right, "bucket").where("a < b and a <> tested and of_a <> of_b").select("a", "b").distinct()
+    left = mixed.select("bucket", F.col("node").alias("a"), F.col("class").alias("of_a"))
+    right = mixed.select("bucket", F.col("node").alias("b"), F.col("class").alias("of_b"))
+    across = left.join(right, "bucket").where("a < b and of_a <> of_b").select("a", "b").distinct()
     return stars.unionByName(staged(confirmed(across), "links"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wealthscope.llm.common import documents, staged
+from wealthscope.llm.common import by_batch, documents, staged
 from wealthscope.llm.textarrays import Texts, mix, slices
 
 #: Word offsets that count.  Some mask meets every stretch of 8 to 13 words with a fifth of them substituted.
@@ -134,7 +134,7 @@ def contaminated(docs: DataFrame, items: DataFrame, stretch: int = 13, share: fl
                     ids = pa.array([sorted(found[i]) for i in hits], pa.list_(pa.int64()))
                     yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(pa.array(hits, pa.int64())), ids], names=["doc_id", "items"])
 
-        return docs.select("doc_id", "text").mapInArrow(find, f"doc_id {kind}, items array<long>")
+        return by_batch(docs.select("doc_id", "text"), find, f"doc_id {kind}, items array<long>")
 
     parts = [search(block) for block in _blocks(items)]
     if not parts:

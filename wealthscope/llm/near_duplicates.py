@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wealthscope.llm.common import documents, staged
+from wealthscope.llm.common import by_batch, documents, staged
 from wealthscope.llm.components import bucket_links, components
 from wealthscope.llm.textarrays import Texts, mix, slices
 
@@ -119,7 +119,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, similarity: float)
     """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = staged(
-        docs.select("doc_id", "text").join(needed, "doc_id").mapInArrow(_shingle_rows(size), "doc_id long, shingles array<long>"),
+        by_batch(docs.select("doc_id", "text").join(needed, "doc_id"), _shingle_rows(size), "doc_id long, shingles array<long>"),
         "shingles",
     )
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"))
@@ -141,7 +141,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
     there on; the others meet in the buckets of their bands.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
-    sketch = staged(docs.mapInArrow(_sketcher(size), _SKETCH), "sketches")
+    sketch = staged(by_batch(docs, _sketcher(size), _SKETCH), "sketches")
     filled = sketch.where("n_shingles > 0")
     copies = filled.select("same", "doc_id").distinct()
     firsts = copies.groupBy("same").agg(F.min("doc_id").alias("first"))

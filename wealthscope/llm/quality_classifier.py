@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wealthscope.llm.boosted_trees import fit
-from wealthscope.llm.common import documents, staged
+from wealthscope.llm.common import by_batch, documents, staged
 from wealthscope.llm.textarrays import Texts, mix, slices
 
 #: Kinds of bytes whose share of the text is an input.
@@ -94,7 +94,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, learn_from: Column, most_
     every score is 0.5.  Other columns are ignored.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    measured = staged(docs.select("doc_id", "text").mapInArrow(_measure, f"doc_id {kind}, x array<float>"), "statistics")
+    measured = staged(by_batch(docs.select("doc_id", "text"), _measure, f"doc_id {kind}, x array<float>"), "statistics")
     known = labels.where(F.col("quality").isin(0, 1) & learn_from).select("doc_id", F.col("quality").cast("int").alias("y"))
     sample = measured.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "y").limit(most_labelled).select("x", "y").toPandas()
     rows = np.stack(sample["x"]).astype(np.float32) if len(sample) else np.zeros((0, 1), dtype=np.float32)
@@ -106,7 +106,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, learn_from: Column, most_
             scores = model.scores(values.reshape(batch.num_rows, -1)) if batch.num_rows else np.zeros(0)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], names=["doc_id", "score"])
 
-    return measured.mapInArrow(score, f"doc_id {kind}, score double")
+    return by_batch(measured, score, f"doc_id {kind}, score double")
 
 
 def held_out() -> Column:

@@ -23,13 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wealthscope.llm.common import documents, staged
+from wealthscope.llm.common import by_batch, documents, staged
 from wealthscope.llm.textarrays import PrefixHash, Texts, mix, slices
 
 #: Bytes of the pieces that buckets are chosen by.
 PIECE = 20
-#: Text bytes compared at once in a task, and per bucket on average.
+#: Text bytes that a task cuts into runs at once.
 BLOCK_BYTES = 4 << 20
+#: Text bytes per bucket on average; the runs of a bucket take a few times as much, its sort 150 MB or so.
+BUCKET_BYTES = 1 << 20
 
 
 def _least_ahead(values: np.ndarray, width: int) -> np.ndarray:
@@ -134,8 +136,8 @@ def _sorter(length: int):
 def repeated_stretches(docs: DataFrame, length: int = 100) -> DataFrame:
     """Stretches of bytes to remove: ``doc_id``, ``begin`` and ``end`` (exclusive); they may overlap."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(1, total // BLOCK_BYTES)
-    runs = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_sender(length, buckets), _RUNS)
+    buckets = max(1, total // BUCKET_BYTES)
+    runs = by_batch(docs.select(F.col("doc_id").cast("long"), "text"), _sender(length, buckets), _RUNS)
     return runs.groupBy("bucket").applyInArrow(_sorter(length), "doc_id long, begin int, end int")
 
 
@@ -171,7 +173,7 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     found = staged(repeated_stretches(docs, length), "stretches")
     stretches = found.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("stretches"))
     joined = docs.select(F.col("doc_id").cast("long"), "text").join(stretches, "doc_id", "left")
-    return joined.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return by_batch(joined, _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from wealthscope.llm.common import documents
+from wealthscope.llm.common import by_batch, documents
 from wealthscope.llm.textarrays import slices
 
 #: Marks the start of a word in the vocabulary.
@@ -118,7 +118,7 @@ def token_counts(docs: DataFrame, pieces: Iterable[str]) -> DataFrame:
                     names=["doc_id", "n_words", "n_tokens"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(count, f"doc_id {kind}, n_words long, n_tokens long")
+    return by_batch(docs.select("doc_id", "text"), count, f"doc_id {kind}, n_words long, n_tokens long")
 
 
 def pieces_of(path: str) -> list[str]:

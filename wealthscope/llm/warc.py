@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wealthscope.llm.common import documents, staged
+from wealthscope.llm.common import by_batch, documents, staged
 from wealthscope.sources.workspace import run_dir
 
 _END = "\r\n\r\n"
@@ -128,7 +128,8 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The records of all archives in a folder; a revisit has no payload of its own.
     A payload that does not match its digest fails the read."""
-    return spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content").mapInArrow(_parse, RECORDS)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
+    return by_batch(files.select("content"), _parse, RECORDS)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
