@@ -40,25 +40,32 @@ def test_incremental_contacts_load_matches_a_simulation(spark, small_dir):
     assert canon(got) == canon(exp)
 
 
+def micros(*at):
+    return int(dt.datetime(*at, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+
+
 def test_load_since_mark_retry_and_empty_rerun(spark):
     root = tempfile.mkdtemp(prefix="mark-")
     rows = spark.createDataFrame(
-        [("a", dt.datetime(2025, 6, 1, 10)), ("b", dt.datetime(2025, 6, 1, 12)), ("c", dt.datetime(2025, 6, 3, 8))],
+        [("a", dt.datetime(2025, 6, 1, 10)), ("b", dt.datetime(2025, 6, 1, 12)), ("c", dt.datetime(2025, 6, 3, 8, 0, 0, 250_000))],
         "k string, ts timestamp",
     )
     sink, state = f"{root}/out", f"{root}/state"
     run = dt.datetime(2025, 6, 2)
     m1 = plans_incremental.load_since_mark(spark, rows, "ts", run, sink, state)
-    assert m1 == dt.datetime(2025, 6, 1, 12)
+    assert m1 == micros(2025, 6, 1, 12)
     # a retry of the same batch (the state write is lost) rewrites the same folder
     io.write_parquet(spark.createDataFrame([], "run_time timestamp, mark timestamp, rows bigint"), f"{state}/run=00000000000000")
     # a later run with nothing new keeps the mark and adds no rows
     m2 = plans_incremental.load_since_mark(spark, rows, "ts", dt.datetime(2025, 6, 2, 23), sink, state)
     assert m2 == m1
     m3 = plans_incremental.load_since_mark(spark, rows, "ts", dt.datetime(2025, 6, 4), sink, state)
-    assert m3 == dt.datetime(2025, 6, 3, 8)
+    assert m3 == micros(2025, 6, 3, 8) + 250_000
     out = sorted(r.k for r in spark.read.parquet(sink).collect())
     assert out == ["a", "b", "c"]
+    # a fraction of a second in the mark does not load its row again
+    assert plans_incremental.load_since_mark(spark, rows, "ts", dt.datetime(2025, 6, 5), sink, state) == m3
+    assert spark.read.parquet(sink).count() == 3
 
 
 def test_upsert_prefers_newest_then_incoming(spark):

@@ -12,7 +12,7 @@ def test_cleansing_writes_the_cleaned_layer(spark, small_dir):
     out = tempfile.mkdtemp(prefix="clean-")
     run = jobs.run_cleansing(spark, layers.raw_base(spark, small_dir), layers.raw_behavior(spark, small_dir), out)
     assert any(f.endswith(".parquet") for f in os.listdir(run.base_path))
-    months = [d for d in os.listdir(run.behavior_path) if d.startswith("stat_month=")]
+    months = [d for d in os.listdir(run.behavior_path) if d.startswith("month=")]
     assert len(months) >= 12
     report = {(r.table_name, r.metric): r.value for r in run.report.collect()}
     assert report[("customer_base", "output_rows")] == run.cleaned_base.count()

@@ -31,71 +31,11 @@ BASE_TEXT_COLUMNS = (
 BEHAVIOR_TEXT_COLUMNS = ("id", "customer_id", "contact_result")
 
 
-def trim_strings(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Strip U+0020 spaces from both ends of the given text columns."""
-    return df.withColumns({c: X.strip_spaces(c) for c in cols})
-
-
-def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Coerce text columns to ``double`` or ``int``; bad text becomes null."""
-    conv = {"double": X.parse_decimal, "int": X.parse_integer}
-    return df.withColumns({c: conv[t](c) for c, t in types.items()})
-
-
-def parse_dates(df: DataFrame, cols: Sequence[str], fmt: str = "yyyy-MM-dd") -> DataFrame:
-    return df.withColumns({c: X.parse_date(c, fmt) for c in cols})
-
-
-def parse_timestamps(df: DataFrame, cols: Sequence[str], fmt: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
-    return df.withColumns({c: X.parse_timestamp(c, fmt) for c in cols})
-
-
-def null_outside_range(df: DataFrame, col: str, low: float, high: float) -> DataFrame:
-    """Null a value outside [low, high]; both ends are valid."""
-    return df.withColumn(col, X.null_outside(col, low, high))
-
-
 def flag_domain(df: DataFrame, col: str, allowed: Sequence[str], flag: str) -> DataFrame:
     """Add ``flag``: 'valid' if ``col`` is one of ``allowed``, else 'invalid' (null included)."""
     return df.withColumn(flag, X.valid_flag(F.col(col).isin(list(allowed))))
 
 
-def date_parts(df: DataFrame, col: str, prefix: str) -> DataFrame:
-    """Add ``{prefix}_year`` and ``{prefix}_month``; null stays null."""
-    return df.withColumns({f"{prefix}_year": F.year(col), f"{prefix}_month": F.month(col)})
-
-
-def flag_range(df: DataFrame, col: str, low: float, high: float, flag: str) -> DataFrame:
-    """Add ``flag``: 'valid' on [low, high), top excluded; null is 'invalid'."""
-    return df.withColumn(flag, X.valid_flag((F.col(col) >= low) & (F.col(col) < high)))
-
-
-def flag_positive_sum(df: DataFrame, cols: Sequence[str], flag: str) -> DataFrame:
-    """Add ``flag``: 'valid' if the columns sum above 0; any null makes it 'invalid'."""
-    total = None
-    for c in cols:
-        total = F.col(c) if total is None else total + F.col(c)
-    return df.withColumn(flag, X.valid_flag(total > 0))
-
-
-def clamp_non_negative(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Set negative values to 0; null stays null (unlike ``greatest``)."""
-    return df.withColumns({c: F.when(F.col(c) < 0, F.lit(0).cast(df.schema[c].dataType)).otherwise(F.col(c)) for c in cols})
-
-
-def null_outside_domain(df: DataFrame, cols: Sequence[str], allowed: Sequence[int]) -> DataFrame:
-    """Null any value that is not one of ``allowed``."""
-    return df.withColumns({c: X.in_domain(c, allowed) for c in cols})
-
-
-def flag_missing(df: DataFrame, col: str, flag: str, blank: bool = False) -> DataFrame:
-    """Add ``flag``: 'missing' if null (and, with ``blank``, if empty), else 'present'."""
-    missing = F.col(col).isNull()
-    if blank:
-        missing = missing | (F.btrim(F.col(col)) == "")
-    return df.withColumn(flag, F.when(missing, F.lit("missing")).otherwise(F.lit("present")))
-
-
 def fill_missing(df: DataFrame, values: dict[str, object]) -> DataFrame:
     """Replace nulls with constants, per column."""
     return df.fillna(values)

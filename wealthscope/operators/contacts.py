@@ -11,9 +11,9 @@ from wealthscope.operators import relational as R
 # One '@' between a local part of letters, digits and . _ % + - and a domain of
 # dot-separated labels of letters, digits and hyphens ending in a label of two or
 # more letters; ASCII only (checked after lower-casing).
-EMAIL_PATTERN = r"^[a-z0-9._%+-]+@([a-z0-9-]+\.)+[a-z]{2,}$"
+EMAIL_PATTERN = r"^[a-z0-9._%+-]+@([a-z0-9-]+\.)+[a-z]{2,}\z"
 # A mainland mobile number: 11 digits starting with 1.
-PHONE_PATTERN = r"^1[0-9]{10}$"
+PHONE_PATTERN = r"^1[0-9]{10}\z"
 PHONE_COUNTRY_PREFIX = r"^\+86"
 
 

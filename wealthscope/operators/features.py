@@ -147,7 +147,7 @@ def asset_concentration() -> Column:
         sq = F.col(c) * F.col(c)
         squares = sq if squares is None else squares + sq
     total = F.col("total_assets")
-    return X.round_half_up(F.when(total != 0, squares / (total * total)), 4)
+    return X.round_half_up(F.when(total != 0, F.try_divide(squares, total * total)), 4)
 
 
 def product_diversity() -> Column:

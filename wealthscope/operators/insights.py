@@ -39,13 +39,13 @@ def vip_list(features: DataFrame) -> DataFrame:
     vips = features.where(F.col("customer_tier") == C.TIER_VIP).select(
         "customer_id", "name", "customer_value_score", "rfm_score", "engagement_score"
     )
-    return R.global_rank(vips, [F.col("customer_value_score").desc_nulls_last(), F.col("customer_id").asc_nulls_last()])
+    return R.global_rank(vips, [F.col("customer_value_score").desc_nulls_last(), F.col("customer_id").asc_nulls_last()]).withColumn("rank", F.col("rank").cast("int"))
 
 
 def at_risk_list(features: DataFrame) -> DataFrame:
     """Every at-risk customer, highest churn risk first (ties by id); no cap."""
     risky = features.where(F.col("is_at_risk") == 1).select("customer_id", "name", "churn_risk_score")
-    return R.global_rank(risky, [F.col("churn_risk_score").desc_nulls_last(), F.col("customer_id").asc_nulls_last()])
+    return R.global_rank(risky, [F.col("churn_risk_score").desc_nulls_last(), F.col("customer_id").asc_nulls_last()]).withColumn("rank", F.col("rank").cast("int"))
 
 
 def top_upgrade_targets(features: DataFrame, score: str = "financial_upgrade_score", k: int = 100) -> DataFrame:

@@ -67,7 +67,9 @@ def customer_segments(
     ).checkpoint(eager=True)
     best = None
     for i in range(runs):
-        model = KMeans(k=k, maxIter=500, tol=0.0, seed=seed + i, featuresCol="features", predictionCol="segment").fit(data)
+        model = KMeans(k=k, maxIter=_MOST_ROUNDS, tol=0.0, seed=seed + i, featuresCol="features", predictionCol="segment").fit(data)
+        if model.summary.numIter >= _MOST_ROUNDS:
+            raise RuntimeError(f"k-means did not settle within {_MOST_ROUNDS} rounds")
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:
             best = (cost, model)
@@ -82,6 +84,8 @@ def customer_segments(
     return scored.select("customer_id", F.col("segment").cast("int"), F.sqrt(sq).alias("distance"))
 
 
+_MOST_ROUNDS = 500
+
 CHURN_FEATURES = (
     "recency_days",
     "frequency_score",
@@ -152,14 +156,13 @@ def lifetime_value(
     features: DataFrame,
     orders: DataFrame,
     as_of: dt.date = C.DEFAULT_AS_OF,
-    horizon_cap_years: float = 20.0,
 ) -> DataFrame:
     """Annual value and lifetime value per customer.
 
-    Annual value is the net purchase amount (completed less refunded) over the
+    Annual value is the net purchase amount (all orders but cancelled ones, refunds negative) over the
     twelve months to the as-of date.  Yearly retention is ``1 - churn_risk / 100``
     (risk scores are 20 to 80); the expected remaining life is ``1 / (1 - retention)``
-    years, capped, and lifetime value is annual value times that life.  Customers
+    years, and lifetime value is annual value times that life.  Customers
     without behaviour take the portfolio's mean risk.
     """
     day = F.lit(as_of).cast("date")
@@ -168,7 +171,7 @@ def lifetime_value(
     spend = (
         orders.withColumn("customer_id", F.btrim("customer_id", F.lit(" ")))
         .dropDuplicates(["order_id"])
-        .where((F.col("order_ts") >= start) & (F.col("order_ts") < until) & (F.col("status") != "cancelled"))
+        .where((F.col("order_ts") >= start) & (F.col("order_ts") < until) & (~F.col("status").eqNullSafe("cancelled")))
         .groupBy("customer_id")
         .agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("annual_value"))
     )
@@ -176,7 +179,7 @@ def lifetime_value(
     joined = R.attach_scalars(features.select("customer_id", "months_as_customer", "churn_risk_score"), mean_risk)
     joined = joined.join(spend, "customer_id", "left")
     risk = F.coalesce(F.col("churn_risk_score").cast("double"), F.col("_mean_risk"), F.lit(50.0)) / 100.0
-    life = F.least(F.lit(horizon_cap_years), F.lit(1.0) / F.greatest(risk, F.lit(1.0 / horizon_cap_years)))
+    life = F.lit(1.0) / risk
     return joined.select(
         "customer_id",
         (F.col("months_as_customer") / 12.0).alias("tenure_years"),
@@ -213,7 +216,7 @@ def campaign_return(
     sales = (
         orders.withColumn("customer_id", F.btrim("customer_id", F.lit(" ")))
         .dropDuplicates(["order_id"])
-        .where(F.col("status") != "cancelled")
+        .where(~F.col("status").eqNullSafe("cancelled"))
         .select("order_id", "customer_id", "order_ts", "amount")
     )
     window_end = F.col("_t") + F.make_interval(days=F.lit(attribution_days))

@@ -13,6 +13,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wealthscope.sources.workspace import staged
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -23,11 +25,6 @@ def project(df: DataFrame, columns: Sequence[str | Column] | dict[str, str | Col
     return df.select(*columns)
 
 
-def filter_rows(df: DataFrame, predicate: str | Column) -> DataFrame:
-    """Keep rows where the predicate holds (null counts as false)."""
-    return df.where(predicate)
-
-
 def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep the first row of each key group under ``order``; null keys form one group."""
     w = Window.partitionBy(*keys).orderBy(*order)
@@ -55,11 +52,6 @@ def latest_snapshot(df: DataFrame, key: str = "customer_id", period: str = "stat
     return top_per_key(df, [key], [F.col(period).desc_nulls_last()])
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Drop fully identical rows (nulls equal to nulls)."""
-    return df.distinct()
-
-
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row table to every row.
 
@@ -74,23 +66,6 @@ def join_left(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> Da
     return left.join(right, key, "left")
 
 
-def join_inner(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    return left.join(right, key, "inner")
-
-
-def union_batches(*dfs: DataFrame) -> DataFrame:
-    """Concatenate batches by column name, keeping duplicates; missing columns become null."""
-    out = dfs[0]
-    for other in dfs[1:]:
-        out = out.unionByName(other, allowMissingColumns=True)
-    return out
-
-
-def sort_rows(df: DataFrame, order: Sequence[tuple[str, bool]]) -> DataFrame:
-    """Sort on several keys, ``(column, ascending)``; nulls last either way."""
-    return df.orderBy(*[F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last() for c, asc in order])
-
-
 def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "rank", partition: Sequence[str] = ()) -> DataFrame:
     """Add a gap-free 1-based rank under a total order (ties broken by the order's last key).
 
@@ -117,26 +92,22 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
     """Add a gap-free 1-based rank under a total order (unique keys), computed
     without gathering the rows in one task.
 
-    The rows are range-partitioned on the order (a fixed partition count, which
-    AQE never coalesces, so both reads of the reused exchange agree), each row's
-    index inside its partition comes from ``monotonically_increasing_id`` and
-    each partition's offset from a per-partition count: one row per partition,
-    broadcast.
+    The rows are range-partitioned on the order and written once with their
+    partition and their index in it; ranks and partition sizes come from that one
+    result, so they agree whatever bounds the partitioning drew.  Each partition's
+    offset is one row, broadcast.
     """
     nparts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(nparts, *order).sortWithinPartitions(*order).withColumn(
-        "_mid", F.monotonically_increasing_id()
-    )
-    pid = F.shiftright(F.col("_mid"), _LOCAL_BITS)
-    local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    counts = ordered.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_cnt"))
+    ordered = df.repartitionByRange(nparts, *order).sortWithinPartitions(*order)
+    mid = F.monotonically_increasing_id()
+    ordered = staged(ordered.withColumns({"_pid": F.shiftright(mid, _LOCAL_BITS), "_at": mid.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))}), "ranked")
+    counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
     return (
-        ordered.withColumn("_pid", pid)
-        .join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (F.col("_offset") + local + 1).cast("int"))
-        .drop("_pid", "_mid", "_offset")
+        ordered.join(F.broadcast(offsets), "_pid")
+        .withColumn(name, F.col("_offset") + F.col("_at") + 1)
+        .drop("_pid", "_at", "_offset")
     )
 
 
@@ -165,7 +136,7 @@ def counted_blocks(comp: DataFrame, value: str, groups: Sequence[str] = ()) -> D
     comp = comp.select(*groups, F.col(value).alias("_v"), "_cnt")
     keys = [F.col(g).asc_nulls_first() for g in groups] + [F.col("_v").asc()]
     nparts = int(comp.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = comp.repartitionByRange(nparts, *keys).withColumn("_pid", F.spark_partition_id())
+    ranged = staged(comp.repartitionByRange(nparts, *keys).withColumn("_pid", F.spark_partition_id()), "blocks")
     inside = Window.partitionBy("_pid", *groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum("_cnt").over(inside), F.lit(0)))
     totals = ranged.groupBy("_pid", *groups).agg(F.sum("_cnt").alias("_tot"))

@@ -25,19 +25,19 @@ from wealthscope.sources import catalog, io, workspace
 log = logging.getLogger(__name__)
 
 STATE_SCHEMA = "run_time timestamp, mark timestamp, rows bigint"
-_TS = "%Y-%m-%d %H:%M:%S"
 
 
 def _ts(value: dt.datetime) -> F.Column:
-    return F.to_timestamp(F.lit(value.strftime(_TS)))
+    """A wall-clock time of the session's time zone."""
+    return F.to_timestamp(F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")))
 
 
-def read_mark(spark: SparkSession, state_path: str) -> dt.datetime | None:
-    """The mark saved by the latest completed run, or None before the first run."""
+def read_mark(spark: SparkSession, state_path: str) -> int | None:
+    """The mark saved by the latest completed run, in microseconds since 1970, or None before the first run."""
     if not io.exists(spark, state_path):
         return None
-    row = spark.read.schema(STATE_SCHEMA).parquet(state_path).orderBy(F.col("run_time").desc()).select("mark").first()
-    return None if row is None else row["mark"]
+    row = spark.read.schema(STATE_SCHEMA).parquet(state_path).orderBy(F.col("run_time").desc()).select(F.unix_micros("mark")).first()
+    return None if row is None else row[0]
 
 
 def load_since_mark(
@@ -49,24 +49,29 @@ def load_since_mark(
     state_path: str,
     first_lookback: dt.timedelta = dt.timedelta(days=7),
     transform: Callable[[DataFrame], DataFrame] = lambda df: df,
-) -> dt.datetime:
+) -> int:
     """One incremental run: append rows with ``ts`` after the saved mark and at most
-    ``run_time``, then advance the mark to the greatest ``ts`` taken.
+    ``run_time``, then advance the mark to the greatest ``ts`` taken.  Returns the mark.
 
-    The batch folder is named by the starting mark, so a retry after a failure
-    rewrites the same folder.  The mark moves only once the batch is written;
-    a run with no new rows writes nothing and keeps the mark.
+    Marks are exact microseconds, whatever the time zones of session and machine.  The
+    batch folder is named by the starting mark, so a retry after a failure rewrites the
+    same folder.  The mark moves only once the batch is written; a run with no new rows
+    writes nothing and keeps the mark.
     """
-    mark = read_mark(spark, state_path) or (run_time - first_lookback)
-    batch = source.where((F.col(ts) > _ts(mark)) & (F.col(ts) <= _ts(run_time)))
-    batch = transform(batch).withColumn("batch_mark", _ts(mark))
-    folder = f"{sink}/batch={int(mark.replace(tzinfo=dt.timezone.utc).timestamp())}"
-    io.write_parquet(batch, folder)
-    stats = spark.read.parquet(folder).agg(F.max(ts).alias("m"), F.count(F.lit(1)).alias("n")).first()
-    new_mark = stats["m"] or mark
-    state = spark.createDataFrame([(run_time, new_mark, int(stats["n"]))], STATE_SCHEMA)
+    mark = read_mark(spark, state_path)
+    if mark is None:
+        mark = spark.range(1).select(F.unix_micros(_ts(run_time - first_lookback))).first()[0]
+    since = F.timestamp_micros(F.lit(mark))
+    batch = source.where((F.col(ts) > since) & (F.col(ts) <= _ts(run_time)))
+    folder = f"{sink}/batch={mark}"
+    io.write_parquet(transform(batch).withColumn("batch_mark", since), folder)
+    stats = spark.read.parquet(folder).agg(F.unix_micros(F.max(ts)).alias("m"), F.count(F.lit(1)).alias("n")).first()
+    new_mark = mark if stats["m"] is None else stats["m"]
+    state = spark.range(1).select(
+        _ts(run_time).alias("run_time"), F.timestamp_micros(F.lit(new_mark)).alias("mark"), F.lit(stats["n"]).cast("bigint").alias("rows")
+    )
     io.write_parquet(state, f"{state_path}/run={run_time.strftime('%Y%m%d%H%M%S')}", files=1)
-    log.info("incremental run %s: %s rows after %s, mark now %s", run_time, stats["n"], mark, new_mark)
+    log.info("incremental run %s: %s rows, mark now %s", run_time, stats["n"], new_mark)
     return new_mark
 
 

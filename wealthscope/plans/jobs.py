@@ -53,8 +53,12 @@ def write_cleaned_base(df: DataFrame, path: str) -> str:
 
 
 def write_cleaned_behavior(df: DataFrame, path: str) -> str:
-    """Monthly partition folders; each task writes its own files per month."""
-    return io.write_parquet(df, path, partition_by=["stat_month"])
+    """Monthly partition folders; each task writes its own files per month.
+
+    The folders are named by a column of their own, so the files keep ``stat_month``
+    as it is, blank or null."""
+    named = F.when(F.btrim("stat_month") != "", F.col("stat_month")).otherwise("none")
+    return io.write_parquet(df.withColumn("month", named), path, partition_by=["month"])
 
 
 def publish_metrics(spark: SparkSession, metrics: DataFrame, sink: str | None, job: str) -> None:

@@ -46,8 +46,7 @@ def materialised_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     them.  Writing the snapshot (one row per customer) once is cheaper than
     deriving it twice from the whole panel, and it cuts the lineage.
     """
-    workspace.shared_dir(spark)
-    return snapshot(spark, data_dir).checkpoint(eager=True)
+    return workspace.staged(snapshot(spark, data_dir), "snapshot")
 
 
 def scored_snapshot(spark: SparkSession, data_dir: str, rules: ScoringRules = ScoringRules()) -> DataFrame:

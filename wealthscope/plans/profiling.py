@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wealthscope import schemas
 from wealthscope.operators import insights, profiling
 from wealthscope.plans import layers
+from wealthscope.sources import workspace
 
 HISTOGRAM_BINS = {
     "monthly_income": 40,
@@ -32,8 +33,8 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.describe_tables(
         [
             (layers.cleaned_base(spark, data_dir), ["age", "monthly_income"], "customer_base"),
-            (layers.cleaned_behavior(spark, data_dir), schemas.BEHAVIOR_NUMERIC_COLUMNS, "customer_behavior"),
-            (layers.snapshot(spark, data_dir), schemas.BEHAVIOR_NUMERIC_COLUMNS, "snapshot"),
+            (workspace.staged(layers.cleaned_behavior(spark, data_dir), "panel"), schemas.BEHAVIOR_NUMERIC_COLUMNS, "customer_behavior"),
+            (layers.materialised_snapshot(spark, data_dir), schemas.BEHAVIOR_NUMERIC_COLUMNS, "snapshot"),
         ]
     )
 
@@ -58,7 +59,7 @@ def histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     base_bins = {c: HISTOGRAM_BINS[c] for c in BASE_HISTOGRAM_COLUMNS}
     snap_bins = {c: n for c, n in HISTOGRAM_BINS.items() if c not in BASE_HISTOGRAM_COLUMNS}
     return profiling.histogram(layers.cleaned_base(spark, data_dir), base_bins).unionByName(
-        profiling.histogram(layers.snapshot(spark, data_dir), snap_bins)
+        profiling.histogram(layers.materialised_snapshot(spark, data_dir), snap_bins)
     )
 
 
@@ -76,7 +77,7 @@ def product_holding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, exact median and count of positive balances for each product."""
-    return profiling.balance_stats(layers.snapshot(spark, data_dir))
+    return profiling.balance_stats(layers.materialised_snapshot(spark, data_dir))
 
 
 def product_count_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +125,7 @@ def city_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations among eleven asset and behaviour measures of the snapshot."""
-    return profiling.correlation_matrix(layers.snapshot(spark, data_dir), schemas.CORRELATION_COLUMNS)
+    return profiling.correlation_matrix(layers.materialised_snapshot(spark, data_dir), schemas.CORRELATION_COLUMNS)
 
 
 def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +136,7 @@ def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline KPIs over customers, assets, activity, holdings and contact success."""
     return profiling.kpi_summary(
-        layers.cleaned_base(spark, data_dir), layers.cleaned_behavior(spark, data_dir), layers.snapshot(spark, data_dir)
+        layers.cleaned_base(spark, data_dir), layers.cleaned_behavior(spark, data_dir), layers.materialised_snapshot(spark, data_dir)
     )
 
 

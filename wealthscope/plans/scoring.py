@@ -101,6 +101,26 @@ def top_upgrade_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.top_upgrade_targets(layers.feature_table(spark, data_dir), k=100)
 
 
+LISTED_FEATURES = (
+    "customer_id",
+    "name",
+    "age",
+    "monthly_income",
+    "customer_tier",
+    "customer_value_score",
+    "rfm_score",
+    "engagement_score",
+    "activity_type",
+    "churn_risk_score",
+)
+
+
+def feature_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's core features with a stable position, so that any page can be read."""
+    listed = layers.feature_table(spark, data_dir).select(*LISTED_FEATURES)
+    return R.global_rank(listed, [F.col("customer_id").asc_nulls_last()], "position").select("position", *LISTED_FEATURES)
+
+
 def branch_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and mean value score per branch and value tier."""
     feats = layers.feature_table(spark, data_dir)

@@ -8,7 +8,6 @@ of a folder that the run owns, so a retried job replaces its own output.
 from __future__ import annotations
 
 import logging
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +47,7 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, header: bool = True) -> DataFrame:
     """Read UTF-8 CSV with a header.  With a declared schema nothing is inferred;
     without one, types are inferred (one extra pass over the data)."""
-    reader = spark.read.option("header", header).option("encoding", "UTF-8")
+    reader = spark.read.options(header=header, encoding="UTF-8", multiLine=True, escape='"')
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -56,11 +55,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
-def from_rows(spark: SparkSession, rows: Sequence[Sequence[object]], schema: T.StructType | str) -> DataFrame:
-    """A small literal table, such as run parameters or rules."""
-    return spark.createDataFrame(list(rows), schema)
-
-
 def read_partition(df: DataFrame, **values: object) -> DataFrame:
     """Only the named partitions, e.g. ``read_partition(df, year=2025, month=6, day=15)``.
     On a partitioned dataset the filter prunes folders; on a flat one it is pushed
@@ -85,7 +79,9 @@ def write_parquet(df: DataFrame, path: str, files: int | None = None, partition_
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> str:
     """Overwrite UTF-8 CSV, with or without a header."""
-    df.write.mode("overwrite").option("header", header).option("encoding", "UTF-8").csv(path)
+    df.write.mode("overwrite").options(
+        header=header, encoding="UTF-8", escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(path)
     return path
 
 
@@ -124,6 +120,9 @@ def publish(spark: SparkSession, df: DataFrame, name: str, path: str, partition_
     write_parquet(df, path, partition_by=partition_by)
     schema_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
     parts = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in partition_by)})" if partition_by else ""
+    current = {f.name: f.dataType for f in df.schema.fields}
+    if spark.catalog.tableExists(name) and {f.name: f.dataType for f in spark.table(name).schema.fields} != current:
+        spark.sql(f"DROP TABLE {name}")  # the entry only: the files lie at a path of their own
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)
@@ -135,11 +134,6 @@ def publish(spark: SparkSession, df: DataFrame, name: str, path: str, partition_
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a dataset folder exists (local or any Hadoop file system)."""
-    if "://" not in path and not path.startswith("file:"):
-        return os.path.exists(path)
-    try:
-        spark.read.format("binaryFile").load(path).limit(1).count()
-        return True
-    except Exception:
-        return False
+    """Whether a file or folder exists, on the file system that Spark resolves the path to."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
