@@ -17,10 +17,10 @@ from wealthscope.llm.common import documents, staged, words
 WINDOW = 8
 #: Measures under limits, with the least spread that a limit allows for.
 MEASURES = {
-    "symbol_rate": (F.col("n_symbols") / F.col("n_words"), 0.05),
-    "word_length": (F.col("word_chars") / F.col("n_words"), 0.5),
-    "repeat_rate": (F.col("n_repeat_words") / F.col("n_words"), 0.1),
-    "line_repeat_rate": (F.col("n_dup_lines") / F.col("n_lines"), 0.1),
+    "symbol_rate": ("n_symbols / n_words", 0.05),
+    "word_length": ("word_chars / n_words", 0.5),
+    "repeat_rate": ("n_repeat_words / n_words", 0.1),
+    "line_repeat_rate": ("n_dup_lines / n_lines", 0.1),
 }
 
 
@@ -99,7 +99,7 @@ def quality_verdicts(docs: DataFrame, reach: float = 3.0, least: int = 200) -> D
     """
     bad = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     stats = staged(measured(docs).withColumn("base_failed", bad), "measures")
-    sound = stats.where("not base_failed").select("lang", "source", *[m.cast("double").alias(k) for k, (m, _) in MEASURES.items()])
+    sound = stats.where("not base_failed").select("lang", "source", *[F.expr(m).cast("double").alias(k) for k, (m, _) in MEASURES.items()])
     sketches = staged(sound.groupBy("lang", "source").agg(*[F.kll_sketch_agg_double(k).alias(k) for k in MEASURES]), "sketches")
     merged = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(k).alias(f"{k}_all") for k in MEASURES])
     joined = sketches.join(merged.withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang")))
@@ -114,7 +114,7 @@ def quality_verdicts(docs: DataFrame, reach: float = 3.0, least: int = 200) -> D
     judged = stats.join(limits, F.col("lang").eqNullSafe(F.col("_l")) & F.col("source").eqNullSafe(F.col("_s")), "left")
     within = F.lit(True)
     for name, (measure, _) in MEASURES.items():
-        within = within & F.when(F.col("n_words") > 0, measure).between(F.col(f"{name}_lo"), F.col(f"{name}_hi"))
+        within = within & F.when(F.col("n_words") > 0, F.expr(measure)).between(F.col(f"{name}_lo"), F.col(f"{name}_hi"))
     return judged.select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
         F.when(F.col("base_failed"), False).otherwise(within).alias("kept"),
