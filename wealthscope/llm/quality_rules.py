@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wealthscope.llm.common import documents, staged, words
+from wealthscope.llm.common import documents, let, staged, words
 
 WINDOW = 8
 #: Measures under limits, with the least spread that a limit allows for.
@@ -24,11 +24,6 @@ MEASURES = {
 }
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is worked out once, however often the body names it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def repeated_words(text_words: Column, window: int = WINDOW) -> Column:
     """Number of words inside runs of ``window`` words that the text holds twice or more."""
 
@@ -41,7 +36,7 @@ def repeated_words(text_words: Column, window: int = WINDOW) -> Column:
 
         start = F.struct(F.lit(0).alias("end"), F.lit(0).alias("n"))
         return F.aggregate(
-            _let(placed, twice),
+            let(placed, twice),
             start,
             lambda a, i: F.struct((i + window).alias("end"), (a["n"] + window - F.greatest(a["end"] - i, F.lit(0))).alias("n")),
             lambda a: a["n"],
@@ -49,9 +44,9 @@ def repeated_words(text_words: Column, window: int = WINDOW) -> Column:
 
     def count(w: Column) -> Column:
         runs = F.transform(F.sequence(F.lit(1), F.size(w) - window + 1), lambda i: F.xxhash64(F.slice(w, i, window)))
-        return _let(runs, lambda r: F.when(F.size(F.array_distinct(r)) == F.size(r), 0).otherwise(covered(r)))
+        return let(runs, lambda r: F.when(F.size(F.array_distinct(r)) == F.size(r), 0).otherwise(covered(r)))
 
-    return _let(text_words, lambda w: F.when(F.size(w) <= window, 0).otherwise(count(w)))
+    return let(text_words, lambda w: F.when(F.size(w) <= window, 0).otherwise(count(w)))
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -73,8 +68,8 @@ def measured(docs: DataFrame) -> DataFrame:
         "doc_id",
         "lang",
         "source",
-        _let(words(F.col("text")), of_words).alias("w"),
-        _let(lines, of_lines).alias("l"),
+        let(words(F.col("text")), of_words).alias("w"),
+        let(lines, of_lines).alias("l"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
     ).select(
         "doc_id", "lang", "source", "w.n_words", "w.word_chars", "n_symbols", "l.n_dup_lines", "w.n_repeat_words", "l.n_lines"
