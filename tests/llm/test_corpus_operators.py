@@ -5,6 +5,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,6 +141,18 @@ def test_first_of_edited_lines_stays(spark):
     assert got[1] == (f"{line}\nfew words", 0) and got[2] == ("own text", 2) and got[4] == (None, 0) and got[5] == ("few words", 0)
 
 
+def test_line_hashes_match_plain_counting(docs, texts):
+    got = {(r.doc_id, r.line): (r.id, r.simhash) for r in line_duplicates.line_hashes(docs).collect()}
+    lines = {(k, i): tuple(re.findall(r"[^\W_]+", x.lower())) for k, t in texts.items() for i, x in enumerate(t.split("\n"))}
+    long = {at: w for at, w in lines.items() if len(w) >= 5}
+    assert got.keys() == long.keys()
+    assert len({(long[at], *h) for at, h in got.items()}) == len(set(long.values())) == len({i for i, _ in got.values()})
+    words = np.random.default_rng(4).integers(1 << 63, size=60, dtype=np.uint64)
+    sizes = np.array([1, 9, 50])
+    want = [sum((2 * sum(int(w) >> k & 1 for w in part) > len(part)) << k for k in range(64)) for part in np.split(words, [1, 10])]
+    assert line_duplicates.simhashes(words, sizes).tolist() == want
+
+
 def test_archives_come_back_whole(spark, tmp_path):
     rows = [(3, "http://a.example/ x", "<p>é\r\n\r\nWARC/1.1\r\n"), (1, None, "same"), (2, "http://b.example", "same"), (4, "u", None), (5, "u", "")]
     warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{tmp_path}/archives")

@@ -66,12 +66,18 @@ class Texts:
     def prefix_hash(self, fold_case: bool = False) -> PrefixHash:
         return PrefixHash(self.data, fold_case)
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Starts and ends of the words (runs of bytes other than ASCII white space)
+    def lines(self) -> tuple[Texts, np.ndarray]:
+        """The ``\\n``-split lines of all texts, in order, and how many each text has."""
+        breaks = np.flatnonzero(self.data == 0x0A)
+        bounds = np.sort(np.concatenate([self.bounds, breaks + 1]))
+        return Texts(self.data, bounds), 1 + np.diff(np.searchsorted(breaks, self.bounds))
+
+    def words(self, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts and ends of the words (runs of bytes not in ``gaps``: ASCII white space)
         and, per text, the index of its first word (one more than texts)."""
         n = len(self.data)
         inside = np.zeros(n + 2, dtype=bool)
-        inside[1:-1] = ~SPACE[self.data]
+        inside[1:-1] = ~gaps[self.data]
         edge = np.zeros(n + 1, dtype=bool)
         edge[self.bounds] = True
         starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
