@@ -52,26 +52,36 @@ def bucket_links(entries: DataFrame, confirmed: Callable[[DataFrame], DataFrame]
 
     ``entries`` has ``bucket`` and ``node``; ``confirmed`` takes pairs ``(a, b)`` with
     a < b and returns those that are links.  Each node is tested against two of its
-    bucket: the one that shares most buckets with others, as the original of many copies
-    does, and one drawn anew for each bucket.  Where a bucket of up to ``small`` nodes
-    then still spans several classes, all its nodes of different classes are tested
-    against each other.  So the work grows with the entries, whatever the groups' sizes,
-    and only in larger buckets can a link between two classes be missed, if neither the
-    common partner nor any drawn one joins them.
+    bucket: first the one that shares most buckets with others, as the original of many
+    copies does; then, where that left the two in different classes, one drawn anew for
+    each bucket.  Where a bucket of up to ``small`` nodes then still spans several classes,
+    all its nodes of different classes are tested against each other.  So the work grows
+    with the entries, whatever the groups' sizes, and only in larger buckets can a link
+    between two classes be missed, if neither the common partner nor any drawn one joins them.
     """
+
+    def tested(pairs: DataFrame) -> DataFrame:
+        ends = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+        return staged(confirmed(ends.where("a < b").distinct()), "links")
+
+    def classed(df: DataFrame, of: DataFrame, node: str, name: str) -> DataFrame:
+        named = of.select(F.col("node").alias(node), F.col("component").alias(name))
+        return df.join(named, node, "left").withColumn(name, F.coalesce(name, node))
+
     sizes = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = staged(entries.join(sizes, "bucket").select("bucket", "node", "n"), "buckets")
     shared = members.groupBy("node").agg(F.sum("n").alias("shared"))
     central = F.max(F.struct("shared", F.negative("node").alias("node")))["node"]
     drawn = F.min(F.struct(F.xxhash64("bucket", "node"), "node"))["node"]
-    partners = members.join(shared, "node").groupBy("bucket").agg(F.array(F.negative(central), drawn).alias("partners"))
-    tried = members.join(partners, "bucket").select("node", F.explode("partners").alias("other")).where("node <> other")
-    stars = staged(confirmed(tried.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()), "links")
-    of = staged(components(stars), "classes")
-    classed = members.where(F.col("n") <= small).join(of, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("class"))
-    several = classed.groupBy("bucket").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo <> hi")
-    mixed = staged(classed.join(several.select("bucket"), "bucket", "left_semi"), "mixed")
-    left = mixed.select("bucket", F.col("node").alias("a"), F.col("class").alias("of_a"))
-    right = mixed.select("bucket", F.col("node").alias("b"), F.col("class").alias("of_b"))
-    across = left.join(right, "bucket").where("a < b and of_a <> of_b").select("a", "b").distinct()
-    return stars.unionByName(staged(confirmed(across), "links"))
+    partners = members.join(shared, "node").groupBy("bucket").agg(F.negative(central).alias("central"), drawn.alias("drawn"))
+    tried = staged(members.join(partners, "bucket").select("node", "central", "drawn"), "partners")
+    first = tested(tried.select("node", F.col("central").alias("other")))
+    of = staged(components(first), "classes")
+    apart = classed(classed(tried.select("node", F.col("drawn").alias("other")).distinct(), of, "node", "x"), of, "other", "y").where("x <> y")
+    links = first.unionByName(tested(apart))
+    of = staged(components(links), "classes")
+    few = classed(members.where(F.col("n") <= small), of, "node", "class").select("bucket", "node", "class")
+    several = few.groupBy("bucket").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo <> hi")
+    mixed = staged(few.join(several.select("bucket"), "bucket", "left_semi"), "mixed")
+    across = mixed.join(mixed.select("bucket", F.col("node").alias("other"), F.col("class").alias("of")), "bucket")
+    return links.unionByName(tested(across.where("node < other and class <> of")))
