@@ -117,7 +117,8 @@ def _agreeing(similarity: float):
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # once written, its size is known: Spark then broadcasts it if small, and the texts stay where they are
+    needed = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "needed")
     sets = staged(
         by_batch(docs.select("doc_id", "text").join(needed, "doc_id"), _shingle_rows(size), "doc_id long, shingles array<long>"),
         "shingles",
