@@ -66,6 +66,14 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {k: (len(sets[k]), of[k], of[k] == k) for k in sets}
 
 
+def test_pairs_in_a_large_template_family_are_found(spark):
+    template = " ".join(f"t{i}" for i in range(176))
+    own = lambda i: " ".join([f"both{i // 2}x{k}" for k in range(5)] + [f"own{i}x{k}" for k in range(19)])
+    rows = [(i, f"{template} {own(i)}") for i in range(300)]  # 0.83 alike in twos, 0.79 otherwise
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size=1).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(300)}
+
+
 def test_repeated_passages_match_a_scan_of_all_strings(docs, texts):
     seen, want = set(), {}
     for k in sorted(texts):

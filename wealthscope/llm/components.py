@@ -47,7 +47,40 @@ def components(edges: DataFrame) -> DataFrame:
     return leaves.unionByName(centres)
 
 
-def bucket_links(entries: DataFrame, confirmed: Callable[[DataFrame], DataFrame], small: int = 64) -> DataFrame:
+def _classed(df: DataFrame, of: DataFrame, node: str, name: str) -> DataFrame:
+    """Add the class of a node, which is the node itself if it has no links."""
+    named = of.select(F.col("node").alias(node), F.col("component").alias(name))
+    return df.join(named, node, "left").withColumn(name, F.coalesce(name, node))
+
+
+def pairs_in_parts(parts: DataFrame, of: DataFrame) -> DataFrame:
+    """Pairs ``(node, other)`` of different classes that may share enough elements.
+
+    ``parts`` has one row for each element (``bucket``) by which a ``node`` can be found.
+    All nodes list their elements in one order, rare ones first; ``rest`` counts the
+    elements from this one on, and two nodes are similar only if they share at least the
+    sum of their ``need``.  At the first element they share, both must have that many left,
+    so the one that needs less has twice its own need left.  Nodes of a part's largest class
+    are not paired with each other, so a class of many copies costs no square of its size.
+    """
+    rows = _classed(parts, of, "node", "class")
+    sizes = rows.groupBy("class").agg(F.count(F.lit(1)).alias("size"))
+    rows = staged(rows.join(sizes, "class"), "parts")
+    several = rows.groupBy("bucket").agg(F.max(F.struct("size", "class"))["class"].alias("main"), F.min("class").alias("lo"), F.max("class").alias("hi"))
+    rows = staged(rows.join(several.where("lo <> hi").select("bucket", "main"), "bucket").drop("size"), "mixed_parts")
+    less = rows.where("rest >= 2 * need")
+    more = rows.select("bucket", *[F.col(c).alias(f"{c}_") for c in ("node", "class", "need", "rest", "main")])
+    fits = "class <> class_ and need <= need_ and least(rest, rest_) >= need + need_"
+    found = [
+        low.join(high, "bucket").where(fits).select("node", F.col("node_").alias("other"))
+        for low, high in ((less.where("class <> main"), more), (less.where("class = main"), more.where("class_ <> main_")))
+    ]
+    return found[0].unionByName(found[1])
+
+
+def bucket_links(
+    entries: DataFrame, confirmed: Callable[[DataFrame], DataFrame], parts: Callable[[DataFrame], DataFrame] | None = None, small: int = 64
+) -> DataFrame:
     """Links ``(a, b)`` that hold together the classes of nodes linked within buckets.
 
     ``entries`` has ``bucket`` and ``node``; ``confirmed`` takes pairs ``(a, b)`` with
@@ -55,19 +88,15 @@ def bucket_links(entries: DataFrame, confirmed: Callable[[DataFrame], DataFrame]
     bucket: first the one that shares most buckets with others, as the original of many
     copies does; then, where that left the two in different classes, one drawn anew for
     each bucket.  Where a bucket of up to ``small`` nodes then still spans several classes,
-    all its nodes of different classes are tested against each other.  So the work grows
-    with the entries, whatever the groups' sizes, and only in larger buckets can a link
-    between two classes be missed, if neither the common partner nor any drawn one joins them.
+    all its nodes of different classes are tested against each other.  The nodes of larger
+    such buckets go to ``parts``, which lists them by their rare elements as
+    :func:`pairs_in_parts` takes them; every pair that can be a link meets there.
     """
 
     def tested(pairs: DataFrame) -> DataFrame:
         ends = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
         return staged(confirmed(ends.where("a < b").distinct()), "links")
 
-    def classed(df: DataFrame, of: DataFrame, node: str, name: str) -> DataFrame:
-        named = of.select(F.col("node").alias(node), F.col("component").alias(name))
-        return df.join(named, node, "left").withColumn(name, F.coalesce(name, node))
-
     sizes = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = staged(entries.join(sizes, "bucket").select("bucket", "node", "n"), "buckets")
     shared = members.groupBy("node").agg(F.sum("n").alias("shared"))
@@ -77,11 +106,16 @@ def bucket_links(entries: DataFrame, confirmed: Callable[[DataFrame], DataFrame]
     tried = staged(members.join(partners, "bucket").select("node", "central", "drawn"), "partners")
     first = tested(tried.select("node", F.col("central").alias("other")))
     of = staged(components(first), "classes")
-    apart = classed(classed(tried.select("node", F.col("drawn").alias("other")).distinct(), of, "node", "x"), of, "other", "y").where("x <> y")
+    apart = _classed(_classed(tried.select("node", F.col("drawn").alias("other")).distinct(), of, "node", "x"), of, "other", "y").where("x <> y")
     links = first.unionByName(tested(apart))
     of = staged(components(links), "classes")
-    few = classed(members.where(F.col("n") <= small), of, "node", "class").select("bucket", "node", "class")
-    several = few.groupBy("bucket").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo <> hi")
-    mixed = staged(few.join(several.select("bucket"), "bucket", "left_semi"), "mixed")
-    across = mixed.join(mixed.select("bucket", F.col("node").alias("other"), F.col("class").alias("of")), "bucket")
-    return links.unionByName(tested(across.where("node < other and class <> of")))
+    named = _classed(members, of, "node", "class")
+    several = named.groupBy("bucket").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo <> hi")
+    mixed = staged(named.join(several.select("bucket"), "bucket", "left_semi"), "mixed")
+    few = mixed.where(F.col("n") <= small)
+    across = few.join(few.select("bucket", F.col("node").alias("other"), F.col("class").alias("of")), "bucket")
+    pairs = across.where("node < other and class <> of").select("node", "other")
+    many = staged(mixed.where(F.col("n") > small).select("node").distinct(), "many")
+    if parts and not many.isEmpty():
+        pairs = pairs.unionByName(pairs_in_parts(parts(many), of))
+    return links.unionByName(tested(pairs))

@@ -4,7 +4,9 @@ A document is the set of its distinct word shingles, A-Z lower-cased.  Many
 universal hash functions each keep the smallest value over the set; the share of
 functions on which two documents agree estimates their Jaccard similarity.  Bands
 of minima find the pairs worth testing, the whole signature discards most false
-ones, and every link is confirmed on the full sets.
+ones, and every link is confirmed on the full sets.  Where many documents share a band
+without being alike enough, as those from one template do, their rarest shingles find
+the pairs instead.
 
 With 32 bands of 5 minima a pair of similarity 0.8 shares a band with probability
 0.999997; more similar pairs are missed even less often.
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 from wealthscope.llm.common import by_batch, documents, staged
 from wealthscope.llm.components import bucket_links, components
+from wealthscope.llm.rarity import commonness, rare_first
 from wealthscope.llm.textarrays import Texts, mix, slices
 
 BANDS, ROWS = 32, 5
@@ -102,6 +105,32 @@ def _shingle_rows(size: int):
     return rows_of
 
 
+def _rare_shingles(nodes: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
+    """The rarest shingles of some documents, as :func:`pairs_in_parts` takes them: any two
+    of the documents that are similar enough share one of these."""
+    texts = docs.join(nodes.select(F.col("node").alias("doc_id")), "doc_id")
+    levels = commonness(texts, lambda t: np.concatenate([np.zeros(0, dtype=np.uint64), *shingle_sets(t, size)]))
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, part in slices(batch):
+                sets = list(shingle_sets(part, size))
+                found = [rare_first(s, levels, len(s) - int(np.ceil(similarity * len(s) - 1e-6)) + 1) for s in sets]
+                of = np.repeat(np.arange(len(sets)), [len(at) for _, at in found])
+                count = np.array([len(s) for s in sets])[of]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.concatenate([s for s, _ in found]).view(np.int64)),
+                        rows.column("doc_id").cast(pa.int64()).take(pa.array(of)),
+                        pa.array(count * (similarity / (1 + similarity)) - 1e-6),
+                        pa.array(count - np.concatenate([at for _, at in found])),
+                    ],
+                    names=["bucket", "node", "need", "rest"],
+                )
+
+    return by_batch(texts, rarest, "bucket long, node long, need double, rest long")
+
+
 def _agreeing(similarity: float):
     """Whether two signatures agree often enough: five standard errors below the threshold."""
     n = BANDS * ROWS
@@ -158,7 +187,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
         alike = staged(pairs.join(a, "a").join(b, "b").where(_agreeing(similarity)("ma", "mb")).select("a", "b"), "pairs")
         return _confirmed(alike, docs, size, similarity)
 
-    links = equal.unionByName(bucket_links(entries, tested))
+    links = equal.unionByName(bucket_links(entries, tested, lambda nodes: _rare_shingles(nodes, docs, size, similarity)))
     classes = components(links).select(F.col("node").alias("doc_id"), "component")
     return (
         sketch.select("doc_id", "n_shingles")
