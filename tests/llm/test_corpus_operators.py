@@ -128,6 +128,12 @@ def test_licences_need_their_sentences_in_order(spark):
     assert all(re.search(licences.MARKERS, s) for s in licences.SENTENCES.values())
 
 
+def test_every_licence_rule_holds_for_its_own_text(spark):
+    rows = [(i, "Some text.\n" + " ".join(licences.SENTENCES[s] for s in rule) + "\nMore.") for i, (_, rule) in enumerate(licences.RULES)]
+    got = {r.doc_id: r.licences for r in licences.licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: [name] for i, (name, _) in enumerate(licences.RULES)}
+
+
 def test_mix_comes_near_its_targets(spark):
     docs = spark.range(3000).select(
         F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 17).cast("int")).alias("text"),

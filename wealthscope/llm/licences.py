@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wealthscope.llm.common import documents
+from wealthscope.llm.common import documents, let
 from wealthscope.llm.licence_rules import REPLACES, RULES, SENTENCES
 
 #: Every known sentence has one of these words, so a text without them needs no closer look.
@@ -24,10 +24,20 @@ def normal_sentence(text: str) -> str:
 
 
 def _identifiers(text: Column, ends: str) -> Column:
-    """Positions in SENTENCES of the known sentences of a text, in order."""
+    """Positions in SENTENCES of the known sentences of a text, in order.
+
+    A known sentence may have a stop inside, as "v. 2.0" does, where a text is cut too: a
+    piece that begins such a sentence is compared together with the next one."""
     known = F.array(*[F.lit(normal_sentence(s)) for s in SENTENCES.values()])
+    cut = [re.split(_STOPS, s) for s in SENTENCES.values()]
+    begins = [normal_sentence(pieces[0]) for pieces in cut if len(pieces) > 1]
     plain = F.transform(F.split(text, ends), lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
-    return F.filter(F.transform(plain, lambda s: F.array_position(known, s).cast("int")), lambda i: i > 0)
+
+    def positions(pieces: Column) -> Column:
+        whole = lambda s, i: F.when(s.isin(begins), F.concat_ws(" ", s, F.get(pieces, i + 1))).otherwise(s)
+        return F.transform(F.transform(pieces, whole), lambda s: F.array_position(known, s).cast("int"))
+
+    return F.filter(let(plain, positions), lambda i: i > 0)
 
 
 def _matching(found: Column) -> Column:
