@@ -101,6 +101,21 @@ def test_quality_counts_match_plain_counting(docs, texts):
         assert not (got[k].base_failed and got[k].kept)
 
 
+def test_each_quality_measure_can_reject_a_document(spark):
+    plain = lambda k: [f"{k}w{i:03}"[-5:] for i in range(100)]
+    usual = ["\n".join([" ".join(plain(k)), "end"]) for k in range(10, 40)]
+    odd = {
+        "symbols": " ".join(plain(50) + ["#"] * 7 + ["$$$$$"] * 5),
+        "long words": " ".join(w * 3 for w in plain(51)),
+        "repeated words": " ".join(plain(52)[:86] + plain(52)[:14]),
+        "repeated lines": " ".join(plain(53)) + "\nend" * 5,
+    }
+    rows = [(i, t, "en", "s") for i, t in enumerate([*usual, *odd.values()])]
+    got = {r.doc_id: r for r in quality_rules.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), least=5).collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert [got[i].kept for i in range(len(rows))] == [True] * len(usual) + [False] * len(odd)
+
+
 def test_substituted_test_items_are_found(spark):
     r = random.Random(2)
     item = [f"t{i}" for i in range(40)]

@@ -19,7 +19,8 @@ WINDOW = 8
 MEASURES = {
     "symbol_rate": ("n_symbols / n_words", 0.05),
     "word_length": ("word_chars / n_words", 0.5),
-    "repeat_rate": ("n_repeat_words / n_words", 0.1),
+    # over 30% fails everywhere, so the least limit (reach times this) has to lie well below
+    "repeat_rate": ("n_repeat_words / n_words", 0.05),
     "line_repeat_rate": ("n_dup_lines / n_lines", 0.1),
 }
 
