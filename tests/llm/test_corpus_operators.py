@@ -5,7 +5,6 @@ import hashlib
 import random
 import re
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -171,15 +170,41 @@ def test_first_of_edited_lines_stays(spark):
 
 
 def test_line_hashes_match_plain_counting(docs, texts):
-    got = {(r.doc_id, r.line): (r.id, r.simhash) for r in line_duplicates.line_hashes(docs).collect()}
+    got = {(r.doc_id, r.line): (r.id, r.n_words) for r in line_duplicates.line_hashes(docs).collect()}
     lines = {(k, i): tuple(re.findall(r"[^\W_]+", x.lower())) for k, t in texts.items() for i, x in enumerate(t.split("\n"))}
     long = {at: w for at, w in lines.items() if len(w) >= 5}
     assert got.keys() == long.keys()
+    assert {at: n for at, (_, n) in got.items()} == {at: len(w) for at, w in long.items()}
     assert len({(long[at], *h) for at, h in got.items()}) == len(set(long.values())) == len({i for i, _ in got.values()})
-    words = np.random.default_rng(4).integers(1 << 63, size=60, dtype=np.uint64)
-    sizes = np.array([1, 9, 50])
-    want = [sum((2 * sum(int(w) >> k & 1 for w in part) > len(part)) << k for k in range(64)) for part in np.split(words, [1, 10])]
-    assert line_duplicates.simhashes(words, sizes).tolist() == want
+
+def test_edited_lines_match_all_pairs(spark):
+    r = random.Random(8)
+    lines = [[r.choice(WORDS) for _ in range(n)] for n in range(5, 61, 2)]
+    for w in lines[:]:
+        edited = list(w)
+        for _ in range(r.randint(1, max(1, len(w) // 5))):
+            at = r.randrange(len(edited))
+            edited[at : at + r.randint(0, 1)] = r.choice([[], ["new"], [r.choice(WORDS)]])
+        lines.append(edited)
+    lines += [["no"] * n + ["yes"] for n in range(4, 9)]
+    lines = [w for w in lines if len(w) >= 5]
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    of = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            if of[i] != of[j] and 5 * distance(a, b) <= max(len(a), len(b)):
+                of = [min(of[i], of[j]) if c in (of[i], of[j]) else c for c in of]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(lines)], "doc_id long, text string").repartition(3)
+    got = {x.doc_id for x in line_duplicates.repeated_lines(docs).collect()}
+    assert got == {i for i, c in enumerate(of) if c != i} and len(got) > 25
 
 
 def test_archives_come_back_whole(spark, tmp_path):

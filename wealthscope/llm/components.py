@@ -79,7 +79,7 @@ def pairs_in_parts(parts: DataFrame, of: DataFrame) -> DataFrame:
 
 
 def bucket_links(
-    entries: DataFrame, confirmed: Callable[[DataFrame], DataFrame], parts: Callable[[DataFrame], DataFrame] | None = None, small: int = 64
+    entries: DataFrame, confirmed: Callable[[DataFrame], DataFrame], parts: Callable[[DataFrame], DataFrame], small: int = 64
 ) -> DataFrame:
     """Links ``(a, b)`` that hold together the classes of nodes linked within buckets.
 
@@ -116,6 +116,6 @@ def bucket_links(
     across = few.join(few.select("bucket", F.col("node").alias("other"), F.col("class").alias("of")), "bucket")
     pairs = across.where("node < other and class <> of").select("node", "other")
     many = staged(mixed.where(F.col("n") > small).select("node").distinct(), "many")
-    if parts and not many.isEmpty():
+    if not many.isEmpty():
         pairs = pairs.unionByName(pairs_in_parts(parts(many), of))
     return links.unionByName(tested(pairs))
