@@ -169,6 +169,13 @@ def test_first_of_edited_lines_stays(spark):
     assert got[1] == (f"{line}\nfew words", 0) and got[2] == ("own text", 2) and got[4] == (None, 0) and got[5] == ("few words", 0)
 
 
+def test_short_lines_go_when_many_documents_have_them(spark):
+    wide = "这是一个没有空格的长句子"
+    rows = [(i, f"Read more!\nown{i}\n" + ("twice only" if i < 2 else wide if i < 4 else "")) for i in range(7)]
+    got = {r.doc_id: sorted(r.removed) for r in line_duplicates.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: [0], 2: [0], 3: [0, 2], 4: [0], 5: [0], 6: [0]}
+
+
 def test_line_hashes_match_plain_counting(docs, texts):
     got = {(r.doc_id, r.line): (r.id, r.n_words) for r in line_duplicates.line_hashes(docs).collect()}
     lines = {(k, i): tuple(re.findall(r"[^\W_]+", x.lower())) for k, t in texts.items() for i, x in enumerate(t.split("\n"))}
