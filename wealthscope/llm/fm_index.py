@@ -40,12 +40,17 @@ def _ranked(keys: np.ndarray) -> np.ndarray:
     return found
 
 
+def _numbered(starts: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` positions the number of the stretch it lies in."""
+    return np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(starts, append=n))
+
+
 class FMIndex:
     """Finds the first place of every string of ``depth`` symbols (two or more) in a text.
 
     ``text`` has symbols from 1 up, and a 0 after each piece that strings must not cross.
-    Suffixes are sorted by their first ``depth`` symbols, then by place, which is as deep as
-    backward search needs.  Of the suffix array only the first place of each string is used.
+    Suffixes are sorted by their first ``depth`` symbols, which is as deep as backward search
+    needs.  Of the suffix array only the first place of each string is kept.
     """
 
     def __init__(self, text: np.ndarray, depth: int):
@@ -53,21 +58,23 @@ class FMIndex:
         padded = np.concatenate([text, np.zeros(depth, dtype=text.dtype)]).astype(np.int64)
         n, ranks, done = len(padded), padded, 1
 
-        def longer(by: int) -> np.ndarray:
-            ahead = np.concatenate([ranks[by:], np.full(by, ranks[-1])]) if by else ranks
-            return _ranked(ranks * (n + 1) + ahead)
+        def with_ahead(by: int) -> np.ndarray:
+            """A key for each suffix from its rank and that of the one ``by`` symbols on."""
+            return ranks * (n + 1) + np.concatenate([ranks[by:], np.full(by, ranks[-1])])
 
         while 2 * done < depth:
-            ranks, done = longer(done), 2 * done
-        shorter, ranks = longer(depth - 1 - done), longer(depth - done)
-        order = np.argsort(ranks * n + np.arange(n))
-        self.places = order.astype(np.int32)
+            ranks, done = _ranked(with_ahead(done)), 2 * done
+        keys = with_ahead(depth - done)
+        order = np.argsort(keys)
         self.wavelet = WaveletMatrix(padded[order - 1])
         self.smaller = np.concatenate([[0], np.cumsum(np.bincount(padded))])
+        # suffixes that start with one string, and the first place of each string
+        strings = np.flatnonzero(np.diff(keys[order], prepend=-1))
+        self.first = np.minimum.reduceat(order, strings).astype(np.int32)
+        self.string = _numbered(strings, n)
         # where the suffixes that share all but the last symbol of a string begin and end
-        edges = np.flatnonzero(np.diff(shorter[order], prepend=-1, append=-1))
-        self.block = np.repeat(np.arange(len(edges) - 1, dtype=np.int32), np.diff(edges))
-        self.edges = edges
+        self.edges = np.append(np.flatnonzero(np.diff(with_ahead(depth - 1 - done)[order], prepend=-1)), n)
+        self.block = _numbered(self.edges[:-1], n)
 
     def _extended(self, symbols: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The suffixes that start with each symbol and go on like those from ``lo`` to ``hi``."""
@@ -89,7 +96,7 @@ class FMIndex:
             at = ends[:still] - read
             lo, hi = self._extended(self.text[at], lo[:still], hi[:still])
             if read >= self.depth:
-                found[at] = self.places[lo]
+                found[at] = self.first[self.string[lo]]
                 block = self.block[lo]
                 lo, hi = self.edges[block], self.edges[block + 1]
         return found
