@@ -14,6 +14,8 @@ TABLES = (
     "customer_contacts",
     "customer_orders",
     "churn_labels",
+    "customer_campaigns",
+    "campaign_contacts",
     "alert_rules",
 )
 

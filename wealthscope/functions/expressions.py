@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 # optional fraction, and an optional exponent.  NaN and Infinity are not numbers.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
@@ -59,6 +60,27 @@ def parse_timestamp(c: str | Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column
     return F.when(guard, F.try_to_timestamp(text, F.lit(fmt)))
 
 
+def month_start(c: str | Column) -> Column:
+    """The first day of a month written ``yyyy-MM``; other text gives null."""
+    text = _col(c)
+    return F.when(text.rlike(MONTH_PATTERN), F.try_to_date(F.concat(text, F.lit("-01")), "yyyy-MM-dd"))
+
+
+def month_text(day: str | Column) -> Column:
+    """The month of a date as ``yyyy-MM``."""
+    return F.date_format(day, "yyyy-MM")
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_hour(ts: str | Column) -> Column:
+    """The UTC hour of a timestamp (0 to 23), whatever the session's time zone."""
+    return F.pmod(F.floor(F.unix_micros(_col(ts)) / F.lit(3_600_000_000)), F.lit(24)).cast("int")
+
+
 def null_outside(c: str | Column, low: float, high: float) -> Column:
     """Keep the value on [low, high], both ends included; else null."""
     col = _col(c)

@@ -132,11 +132,11 @@ def behavior_flags(df: DataFrame, rules: CleansingRules = CleansingRules()) -> D
 
 
 def parse_behavior(
-    raw: DataFrame, rules: CleansingRules = CleansingRules(), trim: bool = True, parsed: Sequence[str] = ()
+    raw: DataFrame, rules: CleansingRules = CleansingRules(), trim: bool = True, parsed: Sequence[str] = (), keep: Sequence[str] = ()
 ) -> DataFrame:
     """Type the all-text behaviour export (no flag rules); with ``trim`` the id,
     customer id and contact result are stripped of spaces.  Columns named in
-    ``parsed`` are already in their final form and pass through."""
+    ``parsed`` are already in their final form and pass through, as do those in ``keep``."""
     cols: dict[str, Column] = {}
     for c in schemas.BEHAVIOR_COLUMNS:
         if c in parsed:
@@ -153,7 +153,7 @@ def parse_behavior(
             cols[c] = X.strip_spaces(c)
         else:
             cols[c] = F.col(c)
-    return raw.select(*[cols[c].alias(c) for c in schemas.BEHAVIOR_COLUMNS])
+    return raw.select(*[cols[c].alias(c) for c in schemas.BEHAVIOR_COLUMNS], *keep)
 
 
 def behavior_value_rules(raw: DataFrame, rules: CleansingRules = CleansingRules()) -> DataFrame:
@@ -164,6 +164,23 @@ def behavior_value_rules(raw: DataFrame, rules: CleansingRules = CleansingRules(
 DEDUP_COLUMNS = ("id", "customer_id", "last_app_login_time")
 
 
+def dedup_keys(raw: DataFrame, rules: CleansingRules = CleansingRules()) -> DataFrame:
+    """The raw panel with only the columns that deduplication needs cleaned."""
+    return raw.withColumns(
+        {
+            "id": X.strip_spaces("id"),
+            "customer_id": X.strip_spaces("customer_id"),
+            "last_app_login_time": X.parse_timestamp("last_app_login_time", rules.timestamp_format),
+        }
+    )
+
+
+def typed_behavior(rows: DataFrame, rules: CleansingRules = CleansingRules(), keep: Sequence[str] = ()) -> DataFrame:
+    """The remaining value rules on rows from :func:`dedup_keys`; ``keep`` names further columns to pass on."""
+    typed = parse_behavior(rows, rules, parsed=DEDUP_COLUMNS, keep=keep)
+    return behavior_flags(typed, rules).select(*schemas.CLEAN_BEHAVIOR_COLUMNS, *keep)
+
+
 def clean_customer_behavior(raw: DataFrame, rules: CleansingRules = CleansingRules()) -> DataFrame:
     """Cleanse the behaviour panel and keep one row per (customer_id, stat_month):
     the newest ``last_app_login_time`` (nulls last), ties to the smallest id.
@@ -172,16 +189,9 @@ def clean_customer_behavior(raw: DataFrame, rules: CleansingRules = CleansingRul
     other value rules are row-wise, so they run after the shuffle, on the rows
     that survive and spread over all shuffle partitions.
     """
-    keyed = raw.withColumns(
-        {
-            "id": X.strip_spaces("id"),
-            "customer_id": X.strip_spaces("customer_id"),
-            "last_app_login_time": X.parse_timestamp("last_app_login_time", rules.timestamp_format),
-        }
-    )
+    keyed = dedup_keys(raw, rules)
     latest = R.dedup_latest(keyed, ["customer_id", "stat_month"], "last_app_login_time", "id")
-    typed = parse_behavior(latest, rules, parsed=DEDUP_COLUMNS)
-    return behavior_flags(typed, rules).select(*schemas.CLEAN_BEHAVIOR_COLUMNS)
+    return typed_behavior(latest, rules)
 
 
 def clean_latest_snapshot(raw: DataFrame, rules: CleansingRules = CleansingRules()) -> DataFrame:
@@ -193,21 +203,14 @@ def clean_latest_snapshot(raw: DataFrame, rules: CleansingRules = CleansingRules
     login time, then id.  One top-1 window on customer_id does it, with one
     shuffle instead of two; the value rules then run on one row per customer.
     """
-    keyed = raw.withColumns(
-        {
-            "id": X.strip_spaces("id"),
-            "customer_id": X.strip_spaces("customer_id"),
-            "last_app_login_time": X.parse_timestamp("last_app_login_time", rules.timestamp_format),
-        }
-    )
+    keyed = dedup_keys(raw, rules)
     order = [
         F.col("stat_month").desc_nulls_last(),
         F.col("last_app_login_time").desc_nulls_last(),
         F.col("id").asc_nulls_last(),
     ]
     latest = R.top_per_key(keyed, ["customer_id"], order)
-    typed = parse_behavior(latest, rules, parsed=DEDUP_COLUMNS)
-    return behavior_flags(typed, rules).select(*schemas.CLEAN_BEHAVIOR_COLUMNS)
+    return typed_behavior(latest, rules)
 
 
 def flag_format(df: DataFrame, col: str, pattern: str, flag: str) -> DataFrame:

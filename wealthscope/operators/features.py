@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -278,6 +280,7 @@ def customer_features(
     rules: ScoringRules = ScoringRules(),
     cuts: DataFrame | None = None,
     snapshot: DataFrame | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The 44-column customer feature table: one row per cleaned customer.
 
@@ -285,11 +288,12 @@ def customer_features(
     (orphans included in the quartiles) and left-joined to the base features.
     A customer without behaviour gets null in every snapshot-derived column.
     A ready ``snapshot`` (one row per customer) may be given instead of ``behavior``.
+    ``keep`` names further columns of the customer master or the snapshot to add.
     """
     if snapshot is None:
         snapshot = R.latest_snapshot(behavior)
     scored = score_snapshot(snapshot, rules, cuts).select(
-        "customer_id", *[c for c in SNAPSHOT_FEATURE_COLUMNS]
+        "customer_id", *SNAPSHOT_FEATURE_COLUMNS, *[c for c in keep if c in snapshot.columns]
     )
     based = base_features(base, rules)
-    return R.join_left(based, scored, "customer_id").select(*schemas.FEATURE_COLUMNS)
+    return R.join_left(based, scored, "customer_id").select(*schemas.FEATURE_COLUMNS, *keep)

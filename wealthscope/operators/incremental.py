@@ -73,6 +73,14 @@ def merge_corrections(existing: DataFrame, delta_rows: DataFrame) -> DataFrame:
     return R.top_per_key(both, ["customer_id", "stat_month"], order).select(*MERGED_BEHAVIOR_COLUMNS)
 
 
+def newest_versions(rows: DataFrame) -> DataFrame:
+    """One row per (customer_id, stat_month): the greatest ``updated_at``, rows without one last.
+
+    Equal versions fall back to the smallest id and then the other columns."""
+    rest = [F.col(c).asc_nulls_last() for c in MERGED_BEHAVIOR_COLUMNS if c not in ("id", "customer_id", "stat_month", "updated_at")]
+    return R.top_per_key(rows, ["customer_id", "stat_month"], [F.col("updated_at").desc_nulls_last(), F.col("id").asc_nulls_last(), *rest])
+
+
 @dataclass(frozen=True)
 class SchemaChange:
     column: str

@@ -54,16 +54,38 @@ def top_upgrade_targets(features: DataFrame, score: str = "financial_upgrade_sco
     return R.top_k(cands, [F.col(score).desc(), F.col("customer_id").asc_nulls_last()], k)
 
 
-def branch_tier_summary(features: DataFrame, branches: DataFrame) -> DataFrame:
+def branch_tier_summary(features: DataFrame) -> DataFrame:
     """Customers and mean value score per (branch, tier); nulls form groups."""
-    joined = features.select("customer_id", "customer_tier", "customer_value_score").join(
-        branches, "customer_id", "left"
-    )
-    return joined.groupBy("branch_name", "customer_tier").agg(
+    return features.groupBy("branch_name", "customer_tier").agg(
         F.count(F.lit(1)).alias("customers"), F.avg("customer_value_score").alias("avg_value_score")
     )
 
 
+DRILLDOWN = ("branch_name", "customer_tier", "activity_type")
+
+
+def branch_drilldown(features: DataFrame) -> DataFrame:
+    """Customers, assets and risk at four levels, from one aggregate.
+
+    ``level`` is 0 for the whole bank, 1 per branch, 2 per branch and tier, 3 per branch,
+    tier and activity type.  Columns below the level are null; a null at it is a group of
+    its own.  Level 0 is there even if there are no customers.
+    """
+    measures = ("total_assets", "is_at_risk", "customer_value_score")
+    rows = features.select(*DRILLDOWN, *measures, F.lit(1).alias("_n"))
+    nobody = features.sparkSession.range(1).select(F.lit(0).alias("_n"))  # an empty table would give no groups at all
+    sets = [[F.col(c) for c in DRILLDOWN[:n]] for n in range(len(DRILLDOWN) + 1)]
+    groups = rows.unionByName(nobody, allowMissingColumns=True).groupingSets(sets, *DRILLDOWN)
+    out = groups.agg(
+        (len(DRILLDOWN) - sum(F.grouping(c) for c in DRILLDOWN)).cast("int").alias("level"),
+        F.sum("_n").alias("customers"),
+        F.sum("total_assets").alias("total_assets"),
+        F.count_if(F.col("is_at_risk") == 1).alias("at_risk_customers"),
+        F.avg("customer_value_score").alias("avg_value_score"),
+    )
+    return out.where("customers > 0 or level = 0").select("level", *DRILLDOWN, "customers", "total_assets", "at_risk_customers", "avg_value_score")
+
+
 UPGRADE_PRODUCTS = (
     ("credit_card", "credit_card_upgrade_score"),
     ("financial", "financial_upgrade_score"),
@@ -72,10 +94,10 @@ UPGRADE_PRODUCTS = (
 )
 
 
-def product_recommendations(features: DataFrame, cool_off: DataFrame, as_of: dt.date) -> DataFrame:
+def product_recommendations(features: DataFrame, as_of: dt.date) -> DataFrame:
     """One row per customer and product with a positive cross-sell score, ranked
-    within the customer; customers whose cool-off ends after ``as_of`` are skipped."""
-    eligible = features.join(cool_off, "customer_id", "left").where(
+    within the customer; customers whose ``marketing_cool_period`` ends after ``as_of`` are skipped."""
+    eligible = features.where(
         F.col("marketing_cool_period").isNull() | (F.col("marketing_cool_period") <= F.lit(as_of))
     )
     stacked = eligible.select(

@@ -190,59 +190,6 @@ def lifetime_value(
     )
 
 
-def campaign_return(
-    behavior: DataFrame,
-    orders: DataFrame,
-    cost_per_contact: float = 20.0,
-    attribution_days: int = 30,
-) -> DataFrame:
-    """Return of each monthly contact campaign.
-
-    A campaign is the calendar month of a contact.  Contacts are distinct
-    (customer, contact time) pairs of the cleaned panel.  An order is attributed
-    to the latest successful contact of its customer in the ``attribution_days``
-    before it, so no order counts twice.  Cost is ``cost_per_contact`` per contact;
-    return is (revenue - cost) / cost.
-    """
-    contacts = (
-        behavior.where(F.col("last_contact_time").isNotNull() & F.col("customer_id").isNotNull())
-        .select("customer_id", "last_contact_time", "contact_result")
-        .dropDuplicates(["customer_id", "last_contact_time"])
-        .withColumn("campaign", F.date_format("last_contact_time", "yyyy-MM"))
-    )
-    success = contacts.where(F.col("contact_result") == C.CONTACT_SUCCESS).select(
-        "customer_id", F.col("last_contact_time").alias("_t"), F.col("campaign").alias("_campaign")
-    )
-    sales = (
-        orders.withColumn("customer_id", F.btrim("customer_id", F.lit(" ")))
-        .dropDuplicates(["order_id"])
-        .where(~F.col("status").eqNullSafe("cancelled"))
-        .select("order_id", "customer_id", "order_ts", "amount")
-    )
-    window_end = F.col("_t") + F.make_interval(days=F.lit(attribution_days))
-    pairs = sales.join(success, "customer_id").where((F.col("order_ts") >= F.col("_t")) & (F.col("order_ts") < window_end))
-    attributed = R.top_per_key(pairs, ["order_id"], [F.col("_t").desc()])
-    revenue = attributed.groupBy(F.col("_campaign").alias("campaign")).agg(
-        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("attributed_revenue"), F.count(F.lit(1)).alias("attributed_orders")
-    )
-    per = contacts.groupBy("campaign").agg(
-        F.count(F.lit(1)).alias("contacts"),
-        F.count_if(F.col("contact_result") == C.CONTACT_SUCCESS).alias("successes"),
-    )
-    out = per.join(revenue, "campaign", "left").fillna({"attributed_revenue": 0.0, "attributed_orders": 0})
-    cost = F.col("contacts") * F.lit(cost_per_contact)
-    return out.select(
-        "campaign",
-        "contacts",
-        "successes",
-        (F.col("successes") / F.col("contacts") * 100.0).alias("success_rate"),
-        cost.alias("cost"),
-        "attributed_orders",
-        "attributed_revenue",
-        F.try_divide(F.col("attributed_revenue") - cost, cost).alias("return_on_cost"),
-    )
-
-
 def segment_profiles(segments: DataFrame, features: DataFrame, measures: Sequence[str] = SEGMENT_MEASURES) -> DataFrame:
     """Each segment in business terms: size, share of segmented customers, mean of
     each measure in its own units, and the VIP and at-risk shares (percent)."""

@@ -202,10 +202,7 @@ def exact_duplicate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def features_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feature table as UTF-8 CSV with a header; returns the CSV read back."""
     path = f"{workspace.run_dir(spark, 'features_csv_export')}/customer_features_csv"
-    io.write_csv(layers.feature_table(spark, data_dir), path, header=True)
-    # blanks are written quoted ("") and nulls as empty fields; a null marker that
-    # never occurs keeps the two apart on the way back
-    return spark.read.option("header", True).option("encoding", "UTF-8").option("nullValue", "\\N").csv(path)
+    return io.read_csv(spark, io.write_csv(layers.feature_table(spark, data_dir), path))
 
 
 def schema_columns() -> tuple[int, int, int, int, int]:

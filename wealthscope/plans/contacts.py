@@ -4,11 +4,13 @@ partition refreshes and the timestamp-mark incremental load."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wealthscope.operators import contacts as K
+from wealthscope.operators import history
 from wealthscope.plans import layers
 from wealthscope.plans.incremental import load_since_mark
 from wealthscope.sources import io, workspace
@@ -86,6 +88,29 @@ def daily_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(VALIDATED_CONTACT_SCHEMA).parquet(out).select(*cols)
 
 
+def load_history_day(spark: SparkSession, loaded: DataFrame, store: str, day: dt.date, before: dt.date | None) -> DataFrame:
+    """Merge one load day into the versions stored after the day ``before`` (None: none yet).
+
+    The result goes to a folder named by the day, so a repeated load replaces its own output
+    and readers keep the previous state until it is written.  Returns the stored versions.
+    """
+    schema = history.VERSION_SCHEMA
+    stored = spark.createDataFrame([], schema) if before is None else spark.read.schema(schema).parquet(f"{store}/after={before}")
+    io.write_parquet(history.merge_versions(stored, history.versions_of(loaded)), f"{store}/after={day}")
+    return spark.read.schema(schema).parquet(f"{store}/after={day}")
+
+
+def contact_detail_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All load days applied in turn; every period in which a customer's details held."""
+    contacts = layers.table(spark, data_dir, "customer_contacts")
+    store = f"{workspace.run_dir(spark, 'contact_detail_history')}/versions"
+    load_day = F.make_date("year", "month", "day")
+    days = [r[0] for r in contacts.select(load_day).distinct().orderBy(load_day).collect()]  # one small row per load
+    versions, before = spark.createDataFrame([], history.VERSION_SCHEMA), None
+    for day in days:
+        rows = io.read_partition(contacts, year=day.year, month=day.month, day=day.day)
+        versions, before = load_history_day(spark, rows, store, day, before), day
+    return history.periods(versions)
 
 
 # --- reference SQL (DuckDB) of the contact-feed queries -------------------------------------
@@ -119,6 +144,19 @@ SELECT load_date, rows, invalid_email_percent, invalid_phone_percent,
 FROM d
 """
 
+CONTACT_DETAIL_HISTORY_SQL = """
+WITH v AS (
+  SELECT trim(customer_id, ' ') AS customer_id, name, email, phone, updated_at FROM customer_contacts
+  QUALIFY row_number() OVER (PARTITION BY trim(customer_id, ' '), updated_at
+    ORDER BY make_date(year, month, day) DESC, name DESC NULLS LAST, email DESC NULLS LAST, phone DESC NULLS LAST) = 1
+), s AS (
+  SELECT *, row_number() OVER w = 1 OR name IS DISTINCT FROM lag(name) OVER w OR email IS DISTINCT FROM lag(email) OVER w
+    OR phone IS DISTINCT FROM lag(phone) OVER w AS starts
+  FROM v WINDOW w AS (PARTITION BY customer_id ORDER BY updated_at)
+), p AS (SELECT *, lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) AS valid_to FROM s WHERE starts)
+SELECT customer_id, name, email, phone, updated_at AS valid_from, valid_to, valid_to IS NULL AS is_current FROM p
+"""
+
 CONTACTS_UPSERT_SQL = """
 SELECT customer_id, name, email, phone, created_at, updated_at FROM (
   SELECT trim(customer_id, ' ') AS customer_id, name, email, phone, created_at, updated_at, CASE WHEN day >= 16 THEN 1 ELSE 0 END AS src

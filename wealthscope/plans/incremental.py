@@ -139,10 +139,6 @@ def schema_evolution_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- catalog -----------------------------------------------------------------------------
 
-def _register(spark: SparkSession, name: str, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    catalog.discover_table(spark, path, "parquet", name, partition_by)
-
-
 def catalog_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the raw exports as raw_ tables and the cleaned layer (written by the
     cleansing job) as cleaned_ tables with their partitions; list what was registered."""
@@ -153,12 +149,12 @@ def catalog_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
         ("raw_customer_behavior", "raw", io.table_path(data_dir, "customer_behavior_raw"), ()),
         ("raw_customer_contacts", "raw", io.table_path(data_dir, "customer_contacts"), ()),
         ("cleaned_customer_base", "cleaned", run.base_path, ()),
-        ("cleaned_customer_behavior", "cleaned", run.behavior_path, ("stat_month",)),
+        ("cleaned_customer_behavior", "cleaned", run.behavior_path, jobs.BEHAVIOR_PARTITIONS),
     ]
     rows = []
     for name, layer, path, parts in entries:
-        _register(spark, name, path, parts)
-        schema = spark.table(name).schema
+        schema = catalog.discover_table(spark, path, "parquet", name, parts).schema
+        parts = catalog.partition_columns(spark, name)
         npart = spark.sql(f"SHOW PARTITIONS {name}").count() if parts else 0
         rows.append((name, layer, path, len(schema.fields), ",".join(parts), npart, schema.simpleString()))
     return spark.createDataFrame(
@@ -177,6 +173,23 @@ def catalog_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def catalog_schema_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the old behaviour export, then the newer one under the same name; list what became of each column."""
+    name = workspace.catalog_name("behavior_exports")
+    old = catalog.discover_table(spark, io.table_path(data_dir, "customer_behavior_raw"), "parquet", name).schema
+    new = io.read_parquet(spark, io.table_path(data_dir, "customer_behavior_delta")).schema
+    table = catalog.discover_table(spark, io.table_path(data_dir, "customer_behavior_delta"), "parquet", name)
+    changes = {c.column: c.change for c in incremental.schema_changes(old, new)}
+    columns = [
+        F.struct(
+            F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.lit(changes.get(f.name, "kept")).alias("change"), F.count(f.name).alias("non_null"),
+        )
+        for f in table.schema.fields
+    ]
+    return table.agg(F.array(*columns).alias("c")).select(F.inline("c"))
+
+
 # --- reference SQL (DuckDB) of the incremental queries -----------------------------------
 
 _MERGED_COLS = incremental.MERGED_BEHAVIOR_COLUMNS

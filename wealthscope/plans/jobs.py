@@ -52,13 +52,17 @@ def write_cleaned_base(df: DataFrame, path: str) -> str:
     return io.write_parquet(df, path)
 
 
+#: Columns that name the folders of the cleaned panel.
+BEHAVIOR_PARTITIONS = ("month",)
+
+
 def write_cleaned_behavior(df: DataFrame, path: str) -> str:
     """Monthly partition folders; each task writes its own files per month.
 
     The folders are named by a column of their own, so the files keep ``stat_month``
     as it is, blank or null."""
     named = F.when(F.btrim("stat_month") != "", F.col("stat_month")).otherwise("none")
-    return io.write_parquet(df.withColumn("month", named), path, partition_by=["month"])
+    return io.write_parquet(df.withColumn("month", named), path, partition_by=BEHAVIOR_PARTITIONS)
 
 
 def publish_metrics(spark: SparkSession, metrics: DataFrame, sink: str | None, job: str) -> None:
@@ -118,6 +122,27 @@ def run_cleansing(
     return CleansingRun(base_path, behavior_path, report, metrics, cleaned_base, cleaned_behavior)
 
 
+def run_csv_cleansing(
+    spark: SparkSession, base_csv: str, behavior_csv: str, db: str, out_dir: str, rules: CleansingRules = CleansingRules()
+) -> tuple[DataFrame, DataFrame]:
+    """Cleanse both raw CSV exports and save them as catalog tables ``cleaned_customer_base``
+    and ``cleaned_customer_behavior`` of database ``db``, replacing what these held.
+
+    Columns are found by the names in the header.  A missing or empty export, or a missing
+    column, stops the job before it writes anything.  The rows go to new folders in
+    ``out_dir``; a table switches to its folder once that is written.  Returns both tables.
+    """
+    raw_base = io.read_csv(spark, base_csv, schemas.RAW_BASE_SCHEMA)
+    raw_behavior = io.read_csv(spark, behavior_csv, schemas.RAW_BEHAVIOR_SCHEMA)
+    quality.require_non_empty(raw_base, "customer_base_raw")
+    quality.require_non_empty(raw_behavior, "customer_behavior_raw")
+    base = io.write_table(cleansing.clean_customer_base(raw_base, rules), db, "cleaned_customer_base", f"{out_dir}/customer_base")
+    behavior = io.write_table(
+        cleansing.clean_customer_behavior(raw_behavior, rules), db, "cleaned_customer_behavior", f"{out_dir}/customer_behavior"
+    )
+    return base, behavior
+
+
 def run_features(
     spark: SparkSession,
     base_path: str,

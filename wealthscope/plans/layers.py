@@ -53,10 +53,10 @@ def scored_snapshot(spark: SparkSession, data_dir: str, rules: ScoringRules = Sc
     return features.score_snapshot(materialised_snapshot(spark, data_dir), rules)
 
 
-def feature_table(spark: SparkSession, data_dir: str, rules: ScoringRules = ScoringRules()) -> DataFrame:
-    """The 44-column customer feature table from the raw exports."""
+def feature_table(spark: SparkSession, data_dir: str, rules: ScoringRules = ScoringRules(), keep: tuple[str, ...] = ()) -> DataFrame:
+    """The 44-column customer feature table from the raw exports, and the columns named in ``keep``."""
     return features.customer_features(
-        cleaned_base(spark, data_dir), None, rules, snapshot=materialised_snapshot(spark, data_dir)
+        cleaned_base(spark, data_dir), None, rules, snapshot=materialised_snapshot(spark, data_dir), keep=keep
     )
 
 

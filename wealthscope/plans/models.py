@@ -1,4 +1,4 @@
-"""Learned and derived customer views: segments, churn probability, lifetime value, campaign return."""
+"""Learned and derived customer views: segments, churn probability, lifetime value."""
 
 from __future__ import annotations
 
@@ -32,11 +32,6 @@ def lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.lifetime_value(layers.feature_table(spark, data_dir), layers.table(spark, data_dir, "customer_orders"))
 
 
-def campaign_return(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contacts, successes, cost, attributed revenue and return of each monthly campaign."""
-    return models.campaign_return(layers.cleaned_behavior(spark, data_dir), layers.table(spark, data_dir, "customer_orders"))
-
-
 def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, mean measures and VIP and at-risk shares of each k-means segment."""
     feats = _materialised_features(spark, data_dir)

@@ -123,16 +123,17 @@ def feature_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def branch_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and mean value score per branch and value tier."""
-    feats = layers.feature_table(spark, data_dir)
-    branches = layers.cleaned_base(spark, data_dir).select("customer_id", "branch_name")
-    return insights.branch_tier_summary(feats, branches)
+    return insights.branch_tier_summary(layers.feature_table(spark, data_dir, keep=("branch_name",)))
+
+
+def recommended(features: DataFrame) -> DataFrame:
+    """Recommendations as of the scoring date, from features with ``marketing_cool_period``."""
+    return insights.product_recommendations(features, ScoringRules().as_of)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked cross-sell recommendations, skipping customers in marketing cool-off."""
-    feats = layers.feature_table(spark, data_dir)
-    cool = layers.snapshot(spark, data_dir).select("customer_id", "marketing_cool_period")
-    return insights.product_recommendations(feats, cool, ScoringRules().as_of)
+    return recommended(layers.feature_table(spark, data_dir, keep=("marketing_cool_period",)))
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wealthscope import schemas
 from wealthscope.operators import cleansing
-from wealthscope.plans import jobs
+from wealthscope.plans import jobs, layers
 from wealthscope.sources import io, workspace
-from wealthscope.streaming import ingest, outcomes
+from wealthscope.streaming import corrections, ingest, outcomes
 
 
 def behavior_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +33,17 @@ def contact_outcome_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     source = io.table_path(data_dir, "customer_behavior_raw")
     outcomes.run_outcome_counts(spark, source, schemas.RAW_BEHAVIOR_SCHEMA, f"{root}/counts", f"{root}/checkpoint")
     return outcomes.current_counts(spark, f"{root}/counts")
+
+
+def live_behavior_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned panel after all corrections have streamed in."""
+    root = workspace.run_dir(spark, "live_behavior_corrections")
+    delta = layers.table(spark, data_dir, "customer_behavior_delta")
+    return corrections.apply_corrections(
+        spark,
+        layers.cleaned_behavior(spark, data_dir),
+        io.table_path(data_dir, "customer_behavior_delta"),
+        delta.schema,
+        f"{root}/panel",
+        f"{root}/checkpoint",
+    )

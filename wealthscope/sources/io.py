@@ -44,15 +44,25 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
+#: Text that no export holds: read as null, so that an empty field (null) and a quoted blank ("") stay apart.
+_NO_TEXT = "\ufdd0"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, header: bool = True) -> DataFrame:
-    """Read UTF-8 CSV with a header.  With a declared schema nothing is inferred;
-    without one, types are inferred (one extra pass over the data)."""
-    reader = spark.read.options(header=header, encoding="UTF-8", multiLine=True, escape='"')
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    """Read UTF-8 CSV: an empty field is null, ``""`` is blank text, and quoted text may
+    hold commas, quotes and line breaks.
+
+    With a header, columns are found by name, whatever their order in the file; a
+    ``schema`` then picks and types columns and fails if one is missing.  Without a
+    schema all columns are text.  Since a line break may lie inside a value, each file is
+    read by one task: large exports should come as many files, as :func:`write_csv` writes them.
+    """
+    reader = spark.read.options(
+        header=header, encoding="UTF-8", multiLine=True, escape='"', nullValue=_NO_TEXT, emptyValue="", enforceSchema=False
+    )
+    if schema is None or not header:
+        return reader.schema(schema).csv(path) if schema is not None else reader.csv(path)
+    return reader.csv(path).select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_partition(df: DataFrame, **values: object) -> DataFrame:
@@ -78,9 +88,9 @@ def write_parquet(df: DataFrame, path: str, files: int | None = None, partition_
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> str:
-    """Overwrite UTF-8 CSV, with or without a header."""
+    """Overwrite UTF-8 CSV, with or without a header.  Nulls become empty fields and blank text ``""``."""
     df.write.mode("overwrite").options(
-        header=header, encoding="UTF-8", escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        header=header, encoding="UTF-8", escape='"', emptyValue='""', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     ).csv(path)
     return path
 
@@ -100,15 +110,21 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], dynamic: bool
     return path
 
 
-def write_table(df: DataFrame, db: str, table: str, path: str | None = None) -> str:
-    """Write to a catalog table (created if absent), at ``path`` if given."""
-    spark = df.sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-    writer = df.write.mode("overwrite").format("parquet")
-    if path:
-        writer = writer.option("path", path)
-    writer.saveAsTable(f"`{db}`.`{table}`")
-    return f"{db}.{table}"
+def write_table(df: DataFrame, db: str, table: str, path: str) -> DataFrame:
+    """Make ``df`` the contents of a catalog table, whatever it held before.
+
+    The rows are written to ``path``, which must be new, and the table then switches to
+    them (see :func:`publish`).  Database and table are created if absent.
+    """
+    df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+    return publish(df.sparkSession, df, f"`{db}`.`{table}`", path)
+
+
+def drop_entry(spark: SparkSession, name: str) -> None:
+    """Remove a table from the catalog and leave its files.  A managed table, whose files would go too, is refused."""
+    if spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"table {name} is managed by the catalog: dropping it would delete its files")
+    spark.sql(f"DROP TABLE {name}")
 
 
 def publish(spark: SparkSession, df: DataFrame, name: str, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -122,7 +138,7 @@ def publish(spark: SparkSession, df: DataFrame, name: str, path: str, partition_
     parts = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in partition_by)})" if partition_by else ""
     current = {f.name: f.dataType for f in df.schema.fields}
     if spark.catalog.tableExists(name) and {f.name: f.dataType for f in spark.table(name).schema.fields} != current:
-        spark.sql(f"DROP TABLE {name}")  # the entry only: the files lie at a path of their own
+        drop_entry(spark, name)
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)
@@ -133,6 +149,12 @@ def publish(spark: SparkSession, df: DataFrame, name: str, path: str, partition_
     return spark.table(name)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a single file, on the file system that Spark resolves it to."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return exists(spark, path) and hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop).isFile()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on the file system that Spark resolves the path to."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

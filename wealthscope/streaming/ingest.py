@@ -9,7 +9,6 @@ same folder, so the store never holds a batch twice.
 from __future__ import annotations
 
 import logging
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +19,12 @@ from wealthscope.sources import io
 log = logging.getLogger(__name__)
 
 
-def stream_location(path: str) -> tuple[str, str | None]:
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """Folder to watch and file-name pattern.  A table stored as one file
     (``<folder>/<name>.parquet``) is watched as its folder, filtered to files
     named ``<name>*.parquet``, so later exports of the same table are picked up."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and os.path.isfile(local):
-        folder, name = os.path.split(local.rstrip("/"))
+    if io.is_file(spark, path):
+        folder, _, name = path.rstrip("/").rpartition("/")
         stem = name[: -len(".parquet")] if name.endswith(".parquet") else name
         return folder, f"{stem}*.parquet"
     return path, None
@@ -34,7 +32,7 @@ def stream_location(path: str) -> tuple[str, str | None]:
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the Parquet files of ``path`` with a declared schema."""
-    folder, pattern = stream_location(path)
+    folder, pattern = stream_location(spark, path)
     reader = spark.readStream.schema(schema)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
