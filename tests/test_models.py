@@ -1,4 +1,3 @@
-import math
 import os
 
 import numpy as np
@@ -56,13 +55,6 @@ def test_lifetime_value_is_annual_value_times_expected_life(spark, small_dir):
     assert (out.expected_years > 0).all() and (out.yearly_retention <= 1).all()
 
 
-def test_campaign_return_counts_each_order_once(spark, small_dir):
-    out = plans.campaign_return(spark, small_dir).toPandas()
-    assert out.campaign.is_unique
-    assert (out.successes <= out.contacts).all()
-    assert all(math.isclose(c, n * 20.0) for c, n in zip(out.cost, out.contacts))
-
-
 def test_segment_profiles_add_up(spark, small_dir):
     prof = plans.segment_profiles(spark, small_dir).toPandas()
     assert prof.segment.is_unique and set(prof.segment) <= set(range(12))

@@ -122,8 +122,9 @@ def feature_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def branch_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers and mean value score per branch and value tier."""
-    return insights.branch_tier_summary(layers.feature_table(spark, data_dir, keep=("branch_name",)))
+    """Customers and mean value score per branch and value tier; rows without a customer id belong to no branch."""
+    features = layers.feature_table(spark, data_dir, keep=("branch_name",))
+    return insights.branch_tier_summary(features.withColumn("branch_name", F.when(F.col("customer_id").isNotNull(), F.col("branch_name"))))
 
 
 def recommended(features: DataFrame) -> DataFrame:
