@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wealthscope.llm.common import documents, running_total, staged, words
@@ -50,20 +50,22 @@ def mixed(
     target.  Null, empty and blank texts have size 0 and are never taken.  A null
     source is a source.  Repeated rows are separate documents.
     """
-    sizes = docs.select(
-        "doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"), F.monotonically_increasing_id().alias("row")
-    )
-    sizes = staged(sizes.withColumn("turn", F.xxhash64(F.lit(seed), "doc_id", "row")), "sizes")
+    sizes = docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"), F.xxhash64("text").alias("content"))
+    # only equal rows are numbered, so the order does not depend on how the input is split
+    equal = Window.partitionBy("doc_id", "source", "content").orderBy("size")
+    sizes = sizes.withColumn("copy_of", F.row_number().over(equal))
+    turn = [F.xxhash64(F.lit(seed + k), "doc_id", "source", "content", "copy_of").alias(n) for k, n in enumerate(("turn", "row"))]
+    sizes = staged(sizes.select("doc_id", "source", "size", *turn), "sizes")
     targets = staged(source_targets(sizes, weights, budget, most), "targets")
     queued = running_total(sizes, ["turn", "row"], "size", "queued", ["source"])
     given = queued.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
     given = staged(given, "queued")
     copies = given.where("size > 0").withColumn("copy", F.explode(F.array(*[F.lit(i) for i in range(most)])))
     finish = (F.col("copy") * F.col("source_size") + F.col("queued")) / F.col("target")
-    line = running_total(copies.select("row", "copy", "size", finish.alias("finish")), ["finish", "row", "copy"], "size", "total")
+    line = running_total(copies.select("turn", "row", "copy", "size", finish.alias("finish")), ["finish", "turn", "row", "copy"], "size", "total")
     end = budget * (sizes.agg(F.sum("size")).first()[0] or 0)
-    taken = line.where(F.col("total") - F.col("size") / 2 <= F.lit(end)).groupBy("row").agg(F.sum("size").alias("taken"))
-    return given.join(taken, "row", "left").select(
+    taken = line.where(F.col("total") - F.col("size") / 2 <= F.lit(end)).groupBy("turn", "row").agg(F.sum("size").alias("taken"))
+    return given.join(taken, ["turn", "row"], "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
 
