@@ -166,23 +166,32 @@ def test_first_of_edited_lines_stays(spark):
     rows = [(2, f"own text\n{line.upper()}!\n{line}"), (1, f"{line}\nfew words"), (3, line.replace("word7 ", "word7s ")), (4, None), (5, "few words")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: (r.text, r.n_removed) for r in line_duplicates.without_repeated_lines(docs).collect()}
-    assert got[1] == (f"{line}\nfew words", 0) and got[2] == ("own text", 2) and got[4] == (None, 0) and got[5] == ("few words", 0)
+    assert got[1] == (f"{line}\nfew words", 0) and got[2] == ("own text", 2) and got[4] == (None, 0) and got[5] == ("", 1)
 
 
-def test_short_lines_go_when_many_documents_have_them(spark):
+def test_exact_repeats_go_however_short_they_are(spark):
     wide = "这是一个没有空格的长句子"
-    rows = [(i, f"Read more!\nown{i}\n" + ("twice only" if i < 2 else wide if i < 4 else "")) for i in range(7)]
+    rows = [(i, f"Read more!\nown{i}\n--\n" + ("twice only" if i < 2 else wide if i < 4 else "")) for i in range(7)]
     got = {r.doc_id: sorted(r.removed) for r in line_duplicates.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got == {1: [0], 2: [0], 3: [0, 2], 4: [0], 5: [0], 6: [0]}
+    assert got == {1: [0, 3], 2: [0], 3: [0, 3], 4: [0], 5: [0], 6: [0]}
 
 
-def test_line_hashes_match_plain_counting(docs, texts):
-    got = {(r.doc_id, r.line): (r.id, r.n_words) for r in line_duplicates.line_hashes(docs).collect()}
-    lines = {(k, i): tuple(re.findall(r"[^\W_]+", x.lower())) for k, t in texts.items() for i, x in enumerate(t.split("\n"))}
-    long = {at: w for at, w in lines.items() if len(w) >= 5}
-    assert got.keys() == long.keys()
-    assert {at: n for at, (_, n) in got.items()} == {at: len(w) for at, w in long.items()}
-    assert len({(long[at], *h) for at, h in got.items()}) == len(set(long.values())) == len({i for i, _ in got.values()})
+def test_numbered_lines_match_plain_splitting(docs, texts):
+    got = {(r.doc_id, r.line): (r.normal, r.id) for r in line_duplicates.numbered_lines(docs).collect()}
+    lines = {(k, i): " ".join(re.findall(r"[^\W_]+", x.lower())) for k, t in texts.items() for i, x in enumerate(t.split("\n"))}
+    assert {at: n for at, (n, _) in got.items()} == {at: n for at, n in lines.items() if n}
+    assert len({i for _, i in got.values()}) == len({n for n, _ in got.values()})
+
+
+def test_a_common_phrase_does_not_hide_edited_lines(spark):
+    r = random.Random(6)
+    phrase = "share this with all of your friends and family today"
+    lines = [[f"x{r.randrange(10**6)}" for _ in range(15)] for _ in range(150)]
+    rows = [(i, f"{phrase} {' '.join(w)}") for i, w in enumerate(lines)]
+    rows += [(i + 1000, f"{phrase} {' '.join(w[:7] + ['new'] + w[8:])}") for i, w in enumerate(lines[:60])]
+    got = {x.doc_id for x in line_duplicates.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i + 1000 for i in range(60)}
+
 
 def test_edited_lines_match_all_pairs(spark):
     r = random.Random(8)
@@ -214,6 +223,12 @@ def test_edited_lines_match_all_pairs(spark):
     assert got == {i for i, c in enumerate(of) if c != i} and len(got) > 25
 
 
+def test_the_mix_does_not_depend_on_how_its_input_is_split(spark, docs):
+    rows = docs.unionByName(docs.where("doc_id < 5"))
+    first, second = (sorted(map(str, source_mix.mixed(rows.repartition(n, by)).collect())) for n, by in ((2, "text"), (7, "doc_id")))
+    assert first == second
+
+
 def test_archives_come_back_whole(spark, tmp_path):
     rows = [(3, "http://a.example/ x", "<p>é\r\n\r\nWARC/1.1\r\n"), (1, None, "same"), (2, "http://b.example", "same"), (4, "u", None), (5, "u", "")]
     warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{tmp_path}/archives")
