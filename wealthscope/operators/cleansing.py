@@ -194,6 +194,11 @@ def clean_customer_behavior(raw: DataFrame, rules: CleansingRules = CleansingRul
     return typed_behavior(latest, rules)
 
 
+def panel_keys(raw: DataFrame) -> DataFrame:
+    """Customer and month of each row that :func:`clean_customer_behavior` keeps, combined before the shuffle."""
+    return raw.select(X.strip_spaces("customer_id").alias("customer_id"), "stat_month").distinct()
+
+
 def clean_latest_snapshot(raw: DataFrame, rules: CleansingRules = CleansingRules()) -> DataFrame:
     """Each customer's newest cleaned month, straight from the raw panel.
 

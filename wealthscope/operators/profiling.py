@@ -15,6 +15,7 @@ from wealthscope import config as C
 from wealthscope.functions import expressions as X
 from wealthscope.operators import relational as R
 from wealthscope.operators.cleansing import bin_values
+from wealthscope.sources.workspace import staged
 
 
 def _numeric_long(df: DataFrame, cols: Sequence[str], table_name: str | None = None) -> DataFrame:
@@ -47,10 +48,10 @@ def describe_tables(specs, exact: bool = True, accuracy: int = 10_000) -> DataFr
     """:func:`describe` for several ``(df, columns, table_name)`` inputs in one plan.
 
     All inputs become one long (table, column, value) table.  In exact mode it
-    is combined map-side into one row per distinct value with its count; the
-    moments (two passes: mean, then squared deviations) and the rank blocks of
-    the quartiles are computed from those rows, so a flag column's two values
-    never gather a column's rows in one task.
+    is combined map-side into one row per distinct value with its count, and
+    these rows are written once; the moments (two passes: mean, then squared
+    deviations) and the rank blocks of the quartiles are computed from them, so a
+    flag column's two values never gather a column's rows in one task.
     """
     groups = ["table_name", "column_name"]
     long = None
@@ -61,6 +62,7 @@ def describe_tables(specs, exact: bool = True, accuracy: int = 10_000) -> DataFr
     names = spark.createDataFrame([(n, c) for _, cols, n in specs for c in cols], "table_name string, column_name string")
     if exact:
         comp = long.where(F.col("value").isNotNull()).groupBy(*groups, "value").agg(F.count(F.lit(1)).alias("_cnt"))
+        comp = staged(comp, "value_counts")
         first = comp.groupBy(*groups).agg(
             F.sum("_cnt").alias("count"),
             (F.sum(F.col("value") * F.col("_cnt")) / F.sum("_cnt")).alias("mean"),
@@ -447,15 +449,34 @@ def assets_by_login_count(snapshot: DataFrame, k: int = 20) -> DataFrame:
     return g.orderBy("app_login_count").limit(k)
 
 
+#: The snapshot's columns that the KPIs are computed from.
+KPI_COLUMNS = (
+    "customer_id",
+    "total_assets",
+    "app_login_count",
+    "investment_monthly_count",
+    *[f"{p}_flag" for p in C.PRODUCTS],
+    "product_count",
+    "credit_card_monthly_expense",
+    "contact_result",
+)
+
+
 def kpi_summary(base: DataFrame, behavior: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Headline KPIs as (metric, value) rows: one aggregate per input plus the exact median."""
-    b = base.agg(
+    """Headline KPIs as (metric, value) rows: one aggregate per input plus the exact median.
+
+    ``behavior`` is only counted: one row per customer-month, with any columns.  ``base``
+    and ``snapshot`` hold one row per customer.
+    """
+    seen = snapshot.where(F.col("customer_id").isNotNull()).select("customer_id", F.lit(1).alias("_seen"))
+    b = base.join(seen, "customer_id", "left").agg(
         F.count(F.lit(1)).cast("double").alias("customers"),
         F.avg("age").alias("mean_age"),
         F.count_if(F.col("gender") == "男").cast("double").alias("male_customers"),
         F.count_if(F.col("gender") == "女").cast("double").alias("female_customers"),
         F.avg("monthly_income").alias("mean_income"),
         F.max("monthly_income").alias("max_income"),
+        F.count("_seen").cast("double").alias("customers_with_behavior"),
     )
     h = behavior.agg(F.count(F.lit(1)).cast("double").alias("behavior_rows"))
     s = snapshot.agg(
@@ -487,10 +508,7 @@ def kpi_summary(base: DataFrame, behavior: DataFrame, snapshot: DataFrame) -> Da
         X.percent("_success", "_n").alias("success_rate"),
     )
     med = R.exact_quantiles(snapshot, "total_assets", [0.5], names=["median_assets"])
-    j = base.select("customer_id").join(snapshot.select("customer_id"), "customer_id").agg(
-        F.count(F.lit(1)).cast("double").alias("customers_with_behavior")
-    )
-    wide = R.attach_scalars(R.attach_scalars(R.attach_scalars(R.attach_scalars(b, h), s), med), j)
+    wide = R.attach_scalars(R.attach_scalars(R.attach_scalars(b, h), s), med)
     names = [c for c in wide.columns]
     wide = wide.select(*[F.col(c).cast("double").alias(c) for c in names])
     return wide.unpivot([], names, "metric", "value")

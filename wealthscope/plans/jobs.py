@@ -97,13 +97,14 @@ def run_cleansing(
     """Cleanse both raw tables, write the cleaned layer and report on quality.
 
     Stops before writing when a raw table is empty.  Null counts per column
-    before deduplication are counted exactly and logged.
+    before deduplication are counted exactly and logged.  The panel is parsed once and
+    written typed to the shared checkpoint folder; counts and deduplication read that.
     """
     quality.require_non_empty(raw_base, "customer_base_raw")
     quality.require_non_empty(raw_behavior, "customer_behavior_raw")
 
     base_rows = cleansing.base_value_rules(raw_base, rules)
-    beh_rows = cleansing.behavior_value_rules(raw_behavior, rules)
+    beh_rows = workspace.staged(cleansing.behavior_value_rules(raw_behavior, rules), "typed_panel")
     _log_null_counts(base_rows, "customer_base")
     _log_null_counts(beh_rows, "customer_behavior")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wealthscope import schemas
@@ -33,20 +35,25 @@ def cleaned_behavior(spark: SparkSession, data_dir: str, rules: CleansingRules =
     return cleansing.clean_customer_behavior(raw_behavior(spark, data_dir), rules)
 
 
+def panel_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer and month of every row of the cleaned panel, without reading the rest of it."""
+    return cleansing.panel_keys(raw_behavior(spark, data_dir))
+
+
 def snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's newest cleaned behaviour month (one shuffle from the raw panel)."""
     return cleansing.clean_latest_snapshot(raw_behavior(spark, data_dir))
 
 
-def materialised_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot written once to the shared checkpoint folder.
+def materialised_snapshot(spark: SparkSession, data_dir: str, columns: Sequence[str] = schemas.CLEAN_BEHAVIOR_COLUMNS) -> DataFrame:
+    """The snapshot, or some of its columns, written once to the shared checkpoint folder.
 
     Scoring reads the snapshot twice (the quartile cuts, then every row); the two
     reads prune different columns, so Spark cannot share one computation between
     them.  Writing the snapshot (one row per customer) once is cheaper than
     deriving it twice from the whole panel, and it cuts the lineage.
     """
-    return workspace.staged(snapshot(spark, data_dir), "snapshot")
+    return workspace.staged(snapshot(spark, data_dir).select(*columns), "snapshot")
 
 
 def scored_snapshot(spark: SparkSession, data_dir: str, rules: ScoringRules = ScoringRules()) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wealthscope import schemas
-from wealthscope.operators import insights, profiling
+from wealthscope.operators import insights, profiling, relational
 from wealthscope.plans import layers
 from wealthscope.sources import workspace
 
@@ -28,17 +28,24 @@ HISTOGRAM_BINS = {
 BASE_HISTOGRAM_COLUMNS = ("age", "monthly_income")
 
 
-def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact summary statistics of the cleaned base, the cleaned panel and the snapshot."""
+def _summaries(base: DataFrame, panel: DataFrame) -> DataFrame:
+    """Exact summaries of a cleaned master and panel and of the panel's snapshot; reads the panel twice."""
+    measures = schemas.BEHAVIOR_NUMERIC_COLUMNS
     return profiling.describe_tables(
         [
-            (layers.cleaned_base(spark, data_dir), ["age", "monthly_income"], "customer_base"),
-            (workspace.staged(layers.cleaned_behavior(spark, data_dir), "panel"), schemas.BEHAVIOR_NUMERIC_COLUMNS, "customer_behavior"),
-            (layers.materialised_snapshot(spark, data_dir), schemas.BEHAVIOR_NUMERIC_COLUMNS, "snapshot"),
+            (base, ["age", "monthly_income"], "customer_base"),
+            (panel, measures, "customer_behavior"),
+            (relational.latest_snapshot(panel), measures, "snapshot"),
         ]
     )
 
 
+def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact summary statistics of the cleaned base, the cleaned panel and the snapshot."""
+    panel = layers.cleaned_behavior(spark, data_dir).select("customer_id", "stat_month", *schemas.BEHAVIOR_NUMERIC_COLUMNS)
+    return _summaries(layers.cleaned_base(spark, data_dir), workspace.staged(panel, "panel"))
+
+
 def approx_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of the cleaned panel with approximate quartiles (within 1% of rank)."""
     return profiling.describe(
@@ -46,12 +53,14 @@ def approx_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     ).drop("table_name")
 
 
+def _frequencies(base: DataFrame, snapshot: DataFrame) -> DataFrame:
+    groups = ["gender", "marriage_status", "city_level", "occupation_type", "lifecycle_stage"]
+    return profiling.value_counts(base, groups).unionByName(profiling.value_counts(snapshot, ["asset_level"]))
+
+
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency, share and rank of each demographic value and of the snapshot asset level."""
-    base = profiling.value_counts(
-        layers.cleaned_base(spark, data_dir), ["gender", "marriage_status", "city_level", "occupation_type", "lifecycle_stage"]
-    )
-    return base.unionByName(profiling.value_counts(layers.snapshot(spark, data_dir), ["asset_level"]))
+    return _frequencies(layers.cleaned_base(spark, data_dir), layers.snapshot(spark, data_dir))
 
 
 def histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,10 +109,15 @@ def login_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.login_bands(layers.snapshot(spark, data_dir))
 
 
+def _with_assets(base: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Customers of both tables with their assets."""
+    return base.select("customer_id", "age", "monthly_income", "city_level").join(
+        snapshot.select("customer_id", "total_assets"), "customer_id", "inner"
+    )
+
+
 def _base_with_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = layers.cleaned_base(spark, data_dir).select("customer_id", "age", "monthly_income", "city_level")
-    snap = layers.snapshot(spark, data_dir).select("customer_id", "total_assets")
-    return base.join(snap, "customer_id", "inner")
+    return _with_assets(layers.cleaned_base(spark, data_dir), layers.snapshot(spark, data_dir))
 
 
 def assets_by_income_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +139,9 @@ def city_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations among eleven asset and behaviour measures of the snapshot."""
-    return profiling.correlation_matrix(layers.materialised_snapshot(spark, data_dir), schemas.CORRELATION_COLUMNS)
+    return profiling.correlation_matrix(
+        layers.materialised_snapshot(spark, data_dir, schemas.CORRELATION_COLUMNS), schemas.CORRELATION_COLUMNS
+    )
 
 
 def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +152,9 @@ def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline KPIs over customers, assets, activity, holdings and contact success."""
     return profiling.kpi_summary(
-        layers.cleaned_base(spark, data_dir), layers.cleaned_behavior(spark, data_dir), layers.materialised_snapshot(spark, data_dir)
+        layers.cleaned_base(spark, data_dir),
+        layers.panel_keys(spark, data_dir),
+        layers.materialised_snapshot(spark, data_dir, profiling.KPI_COLUMNS),
     )
 
 
@@ -187,7 +205,14 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exploratory_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exploratory profile as one long table of (section, item, key, value) rows:
-    missing cells, summaries, demographics, snapshot behaviour, correlations, bands and KPIs."""
+    missing cells, summaries, demographics, snapshot behaviour, correlations, bands and KPIs.
+
+    Each cleaned layer is written once, and every section reads it from there."""
+    base = workspace.staged(layers.cleaned_base(spark, data_dir), "base")
+    panel = workspace.staged(layers.cleaned_behavior(spark, data_dir), "panel")
+    snap = workspace.staged(relational.latest_snapshot(panel), "snapshot")
+    joined = _with_assets(base, snap)
+
     def section(name: str, df: DataFrame, item: str, key: str, value: str) -> DataFrame:
         return df.select(
             F.lit(name).alias("section"),
@@ -198,15 +223,27 @@ def exploratory_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     parts = [
         section("missing", _missing(spark, data_dir), "table_name", "column_name", "missing_percent"),
-        section("summary", describe_numeric(spark, data_dir).withColumn("k", F.concat_ws(".", "table_name", "column_name")), "k", "column_name", "mean"),
-        section("demographics", value_counts(spark, data_dir), "column_name", "value", "share"),
-        section("contact", contact_outcomes(spark, data_dir), "contact_result", "contact_result", "percent_of_rows"),
-        section("login_bands", login_bands(spark, data_dir), "band", "band_order", "customers"),
-        section("correlation", correlation_matrix(spark, data_dir), "column_a", "column_b", "correlation"),
-        section("income_bands", assets_by_income_band(spark, data_dir), "band", "band_order", "avg_total_assets"),
-        section("age_bands", assets_by_age_band(spark, data_dir), "band", "band_order", "avg_total_assets"),
-        section("city", city_profile(spark, data_dir), "city_level", "city_level", "avg_total_assets"),
-        section("kpi", kpi_summary(spark, data_dir), "metric", "metric", "value"),
+        section("summary", _summaries(base, panel).withColumn("k", F.concat_ws(".", "table_name", "column_name")), "k", "column_name", "mean"),
+        section("demographics", _frequencies(base, snap), "column_name", "value", "share"),
+        section("contact", profiling.contact_outcomes(snap), "contact_result", "contact_result", "percent_of_rows"),
+        section("login_bands", profiling.login_bands(snap), "band", "band_order", "customers"),
+        section("correlation", profiling.correlation_matrix(snap, schemas.CORRELATION_COLUMNS), "column_a", "column_b", "correlation"),
+        section(
+            "income_bands",
+            profiling.assets_by_band(joined, "monthly_income", profiling.INCOME_EDGES, profiling.INCOME_BANDS),
+            "band",
+            "band_order",
+            "avg_total_assets",
+        ),
+        section(
+            "age_bands",
+            profiling.assets_by_band(joined, "age", profiling.AGE_EDGES, profiling.AGE_BANDS),
+            "band",
+            "band_order",
+            "avg_total_assets",
+        ),
+        section("city", profiling.city_profile(joined), "city_level", "city_level", "avg_total_assets"),
+        section("kpi", profiling.kpi_summary(base, panel, snap), "metric", "metric", "value"),
     ]
     out = parts[0]
     for p in parts[1:]:
