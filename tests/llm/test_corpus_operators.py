@@ -1,9 +1,11 @@
 """Corpus operators on small rows that the tests make up, against plain brute-force versions."""
 
 import base64
+import gzip
 import hashlib
 import random
 import re
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -242,6 +244,46 @@ def test_archives_come_back_whole(spark, tmp_path):
         assert got[k].payload_bytes == len(payload) and (got[k].refers_to or bytes(got[k].payload) == payload)
 
 
+def test_each_archived_record_is_a_gzip_member(spark, tmp_path):
+    rows = [(1, "long " * (7 << 19)), (2, "a"), (3, "b"), (None, "a"), (None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, html string").selectExpr("*", "'u' AS url", "1 AS record")
+    warc.write_archives(pages, f"{tmp_path}/archives")
+    records = 0
+    for file in (tmp_path / "archives").glob("part-*"):
+        left = file.read_bytes()
+        while left:
+            member = zlib.decompressobj(wbits=31)
+            plain = member.decompress(left)
+            assert not plain or plain.startswith(b"WARC/1.1\r\n") and plain.endswith(b"\r\n\r\n")
+            records, left = records + bool(plain), member.unused_data
+    assert records == len(rows)
+    got = warc.read_archives(spark, f"{tmp_path}/archives").select("page_id", F.decode("payload", "utf-8"))
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(str((k, html or "")) for k, html in rows)
+
+
+def test_archives_of_other_writers_are_read(spark, tmp_path):
+    # records made up for this test, in the form that web crawlers write
+    page = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<p>hello</p>"
+    made_up = [
+        (b"WARC-Type: warcinfo\r\nWARC-Record-ID: <urn:uuid:1>\r\nContent-Type: application/warc-fields", b"software: none\r\n"),
+        (b"WARC-Type: response\r\nWARC-Record-ID: <urn:uuid:2>\r\nContent-Type: application/http; msgtype=response", page),
+        (b"WARC-Type: revisit\r\nWARC-Record-ID: <urn:uuid:3>\r\nWARC-Refers-To: <urn:uuid:2>", b""),
+    ]
+    records = [b"WARC/1.0\r\n%s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (head, len(block), block) for head, block in made_up]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "plain.warc").write_bytes(b"".join(records))
+    got = warc.read_archives(spark, str(tmp_path)).select("record_id", "record_type", "refers_to_id", F.decode("payload", "utf-8"))
+    assert sorted(map(tuple, got.collect())) == [
+        x
+        for x in [
+            ("urn:uuid:1", "warcinfo", None, "software: none\r\n"),
+            ("urn:uuid:2", "response", None, "<p>hello</p>"),
+            ("urn:uuid:3", "revisit", "urn:uuid:2", None),
+        ]
+        for _ in range(2)
+    ]
+
+
 def test_token_counts_match_the_greedy_split():
     r = random.Random(3)
     for _ in range(300):
@@ -262,12 +304,14 @@ def test_classifier_tells_held_out_documents_apart(spark, data_root):
     assert held > 0.97
 
 
-def test_empty_tables_give_empty_results(docs, spark):
+def test_empty_tables_give_empty_results(docs, spark, tmp_path):
     none, labels = docs.limit(0), spark.createDataFrame([], "doc_id long, quality int")
     assert near_duplicates.near_duplicates(none).count() == 0
     assert repeated_passages.without_repeats(none).count() == 0
     assert quality_rules.quality_verdicts(none).count() == 0
     assert source_mix.mixed(none).count() == 0
+    warc.write_archives(none.selectExpr("doc_id AS page_id", "lang AS url", "text AS html"), f"{tmp_path}/archives")
+    assert warc.read_archives(spark, f"{tmp_path}/archives").count() == 0
     assert line_duplicates.without_repeated_lines(none).count() == 0
     assert token_counts.token_counts(none, ["a"]).count() == 0
     assert quality_classifier.quality_scores(none, labels, F.lit(True)).count() == 0

@@ -11,6 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import wealthscope
 from wealthscope.sources.workspace import staged
@@ -38,7 +39,7 @@ def send_package(spark: SparkSession) -> None:
         _SENT.add(context.applicationId)
 
 
-def by_batch(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+def by_batch(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
     """Run ``work`` over the Arrow batches of every partition."""
     send_package(df.sparkSession)
     return df.mapInArrow(work, schema)

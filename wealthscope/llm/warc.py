@@ -1,22 +1,23 @@
 """Web archives (WARC 1.1) whose repeated payloads are stored once.
 
-Records are text (a header, an empty line, the block) and end with two line breaks,
-which is what Spark's text writer puts after each row; so archives are written in
-parallel, to any store and with Spark's own recovery.  They are read file by file and
-cut by the stated content lengths, whatever the payloads contain.
+Every record is a gzip member of its own, as readers with an index expect, and the
+members follow each other without gaps.  Spark's text writer puts them into files, so
+archives are written in parallel, to any store and with Spark's own recovery.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import io
 import re
-import zlib
 from base64 import b32encode
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wealthscope.llm.common import by_batch, documents, staged
 from wealthscope.sources.workspace import run_dir
@@ -24,8 +25,18 @@ from wealthscope.sources.workspace import run_dir
 _END = "\r\n\r\n"
 _ID = "urn:x-page:"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORDS = (
-    "page_id long, record_type string, payload_digest string, payload_bytes long, refers_to long, uri string, payload binary"
+RECORDS = pa.schema(
+    [
+        ("page_id", pa.int64()),
+        ("record_type", pa.string()),
+        ("payload_digest", pa.string()),
+        ("payload_bytes", pa.int64()),
+        ("refers_to", pa.int64()),
+        ("uri", pa.string()),
+        ("payload", pa.binary()),
+        ("record_id", pa.string()),
+        ("refers_to_id", pa.string()),
+    ]
 )
 
 
@@ -35,28 +46,58 @@ def base32_sha1(value: Column) -> Column:
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
+def _payload() -> Column:
+    return F.coalesce("html", F.lit("")).cast("binary")
+
+
+def _heads(pages: DataFrame) -> DataFrame:
+    """Identifier, payload digest and payload size of every page, written once."""
+    return staged(pages.select("page_id", base32_sha1(_payload()).alias("digest"), F.length(_payload()).alias("size")), "heads")
+
+
+def _revisits(heads: DataFrame, least_bytes: int) -> DataFrame:
     """The pages whose payload an earlier page (smaller ``page_id``) has too, with that page.
 
     Only digests and ids are shuffled.  Payloads under ``least_bytes`` are left out.
     """
-    payload = F.coalesce("html", F.lit("")).cast("binary")
-    heads = staged(pages.where(F.length(payload) >= least_bytes).select("page_id", base32_sha1(payload).alias("digest")), "heads")
+    heads = heads.where(F.col("size") >= least_bytes)
     firsts = heads.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
     again = firsts.where("refers_to <> last").drop("last")
     return heads.join(again, "digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct()
 
 
-def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, records_a_file: int = 20_000) -> None:
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record as a gzip member without its last byte, a zero that the writer adds again.
+
+    A member ends in the highest byte of its size.  Where that isn't zero (records of
+    16 MB and more), an empty member follows, which ends in one.
+    """
+    for batch in batches:
+        for record in batch.column("record"):
+            member = gzip.compress(record.as_py(), mtime=0)
+            if member[-1]:
+                member += gzip.compress(b"", mtime=0)
+            yield pa.RecordBatch.from_arrays([pa.array([member[:-1]], pa.binary())], ["value"])
+
+
+def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, file_bytes: int = 256 << 20) -> None:
     """Write one record per page to gzipped archives in the new folder ``path``.
 
+    A file holds about ``file_bytes`` of payload before compression, or less.  Its name
+    ends in ``.txt``, after the writer; readers tell the format by its first bytes.
+
     The first page with a payload is a response; others are revisits that name it and
     hold no payload.  A null ``html`` is an empty payload, a null ``url`` becomes the
-    record's own identifier.  Other columns are ignored.
+    record's own identifier.  Rows without a ``page_id`` are responses without an
+    identifier.  Other columns are ignored.
     """
-    first = staged(revisits(pages, least_bytes), "revisits")
+    spark = pages.sparkSession
+    heads = _heads(pages)
+    first = staged(_revisits(heads, least_bytes), "revisits")
+    total = heads.agg(F.sum("size")).first()[0] or 0
+    files = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // file_bytes + 1)
     html = F.coalesce("html", F.lit(""))
-    known = pages.select("page_id", "url", html.alias("html")).join(first, "page_id", "left")
+    known = pages.select("page_id", "url", html.alias("html")).repartition(files, "page_id").join(first, "page_id", "left")
     again = F.col("refers_to").isNotNull()
     own = F.concat(F.lit(_ID), F.col("page_id").cast("string"))
     uri = F.regexp_replace(F.coalesce("url", own), r"[\x00-\x20\x7F]", "%20")
@@ -74,62 +115,82 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, records_a_
         ("Content-Length", (F.octet_length("http") + F.octet_length("body")).cast("string")),
     ]
     head = F.concat_ws("\r\n", F.lit("WARC/1.1"), *[F.concat(F.lit(f"{k}: "), v) for k, v in fields])
-    records = known.withColumns({"http": http, "body": body}).select(F.concat(head, F.lit(_END), "http", "body").alias("value"))
-    records.write.options(lineSep=_END, compression="gzip", maxRecordsPerFile=records_a_file).text(path)
-
-
-def _fields(head: bytes) -> dict[str, str]:
-    return {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in head.decode().split("\r\n")[1:])}
-
-
-def _records(data: bytes) -> Iterator[tuple[dict[str, str], bytes, bytes]]:
-    """Header fields, HTTP header and payload of each record of an archive."""
-    data, at = zlib.decompress(data, wbits=47), 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        fields = _fields(data[at:end])
-        start, at = end + 4, end + 4 + int(fields["content-length"])
-        split = data.index(b"\r\n\r\n", start) + 4
-        yield fields, data[start:split], data[split:at]
-        at += 4
+    record = F.concat(head, F.lit(_END), "http", "body", F.lit(_END)).cast("binary")
+    members = by_batch(known.withColumns({"http": http, "body": body}).select(record.alias("record")), _members, "value binary")
+    members.select(F.col("value").cast("string")).write.option("lineSep", "\0").text(path)
+
+
+def _fields(lines: list[bytes]) -> dict[str, str]:
+    parts = (x.decode(errors="replace").partition(":") for x in lines)
+    return {k.strip().lower(): v.strip() for k, _, v in parts}
+
+
+def _records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Header fields and block of each record, one at a time, however many members hold them."""
+    plain = io.BytesIO(archive)
+    stream = gzip.open(plain) if archive[:2] == b"\x1f\x8b" else plain
+    while line := stream.readline():
+        if not line.strip():
+            continue
+        lines = list(iter(lambda: stream.readline().strip(), b""))
+        fields = _fields(lines)
+        length = int(fields["content-length"])
+        block = stream.read(length)
+        if len(block) < length:
+            raise ValueError(f"record {fields.get('warc-record-id')} is cut off")
+        yield fields, block
+
+
+def _row(fields: dict[str, str], block: bytes) -> dict:
+    """A record as a row of RECORDS."""
+    record_id, refers = fields.get("warc-record-id", "").strip("<>"), fields.get("warc-refers-to", "").strip("<>")
+    page = {i: int(i[len(_ID) :]) for i in (record_id, refers) if re.fullmatch(_ID + r"-?\d+", i)}
+    payload, http = block, {}
+    if fields.get("content-type", "").startswith("application/http"):
+        head, _, payload = block.partition(_END.encode())
+        http = _fields(head.split(b"\r\n")[1:])
+    again = fields["warc-type"] == "revisit"
+    digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
+    if record_id in page and not again and b32encode(hashlib.sha1(payload).digest()).decode() != digest:
+        raise ValueError(f"damaged payload in record {record_id}")
+    stated = http.get("content-length", "") if again else ""
+    return {
+        "page_id": page.get(record_id),
+        "record_type": fields["warc-type"],
+        "payload_digest": digest or None,
+        "payload_bytes": int(stated) if stated.isdecimal() else len(payload),
+        "refers_to": page.get(refers),
+        "uri": fields.get("warc-target-uri", "").strip("<>") or None,
+        "payload": None if again else payload,
+        "record_id": record_id or None,
+        "refers_to_id": refers or None,
+    }
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number = re.compile(r"(\d+)>$")
-    schema = pa.schema(
-        [("page_id", pa.int64()), ("record_type", pa.string()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64())]
-        + [("refers_to", pa.int64()), ("uri", pa.string()), ("payload", pa.binary())]
-    )
     for batch in batches:
         for content in batch.column("content"):
             rows, size = [], 0
-            for fields, http, payload in _records(content.as_py()):
-                refers, digest = fields.get("warc-refers-to"), fields["warc-payload-digest"].removeprefix("sha1:")
-                if not refers and b32encode(hashlib.sha1(payload).digest()).decode() != digest:
-                    raise ValueError(f"damaged payload in record {fields['warc-record-id']}")
-                rows.append(
-                    {
-                        "page_id": int(number.search(fields["warc-record-id"])[1]),
-                        "record_type": fields["warc-type"],
-                        "payload_digest": digest,
-                        "payload_bytes": int(_fields(http)["content-length"]),
-                        "refers_to": int(number.search(refers)[1]) if refers else None,
-                        "uri": fields["warc-target-uri"],
-                        "payload": None if refers else payload,
-                    }
-                )
-                size += len(payload)
+            for fields, block in _records(content.as_py()):
+                rows.append(_row(fields, block))
+                size += len(block) + 1000
                 if size > 16 << 20:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    yield pa.RecordBatch.from_pylist(rows, RECORDS)
                     rows, size = [], 0
-            yield pa.RecordBatch.from_pylist(rows, schema)
+            yield pa.RecordBatch.from_pylist(rows, RECORDS)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all archives in a folder; a revisit has no payload of its own.
-    A payload that does not match its digest fails the read."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
-    return by_batch(files.select("content"), _parse, RECORDS)
+    """The records of all archives in a folder, gzipped or not, from this writer or others.
+
+    ``record_id`` and ``refers_to_id`` are the records' own identifiers; ``page_id`` and
+    ``refers_to`` are the page numbers in them, null in archives of other writers.  A revisit
+    has no payload.  Payloads of other writers come as stored (transfer encodings stay).
+    A cut-off record fails the read, and so does a payload written here that does not match
+    its digest.  A task holds one compressed file, and unpacks it record by record.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    return by_batch(files.select("content"), _parse, from_arrow_schema(RECORDS))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
