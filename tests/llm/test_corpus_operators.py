@@ -141,7 +141,36 @@ def test_licences_need_their_sentences_in_order(spark):
     ]
     got = {r.doc_id: r.licences for r in licences.licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {1: ["MIT"], 2: ["BSD-3-Clause"], 3: [], 4: [], 5: [], 6: ["BSD-2-Clause"]}
-    assert all(re.search(licences.MARKERS, s) for s in licences.SENTENCES.values())
+    assert all(any(re.search(licences.MARKERS, licences.SENTENCES[s]) for s in rule) for _, rule in licences.RULES)
+
+
+def test_licences_are_named_in_many_ways(spark):
+    bsd = " ".join(licences.SENTENCES[s] for s in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-no-endorsement"))
+    cases = [
+        (bsd.format("Example Org", "its contributors"), ["BSD-3-Clause"]),
+        ("# SPDX-License-Identifier: MIT\ncode", ["MIT"]),
+        ("/* SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0) OR Apache-2.0 */", ["Apache-2.0", "GPL-2.0-only"]),
+        ("This project is licensed under the MIT license - see the LICENSE file for details.", ["MIT"]),
+        ("The licence: text is available under CC BY 3.0.", ["CC-BY-3.0"]),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+        ("Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file", ["Apache-2.0"]),
+        ("Licensed under the GNU General Public License, version 2 or later.", ["GPL-2.0-or-later"]),
+        (
+            "   GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright (C)\n\nHow to Apply These Terms to Your New Programs\n"
+            + licences.SENTENCES["gpl3-terms"],
+            ["GPL-3.0-only"],
+        ),
+        (
+            "Apache License\nVersion 2.0, January 2004\n\n   1. Definitions.\n\n      \"License\" shall mean the terms and conditions for use,"
+            " reproduction,\n      and distribution as defined by Sections 1 through 9 of this document.\n",
+            ["Apache-2.0"],
+        ),
+        ("This library is free software; " + " ".join(licences.SENTENCES[s] for s in ("lgpl-terms", "version-2.1-or-later")), ["LGPL-2.1-or-later"]),
+        ("The mitten was released under the mittens licence.", []),
+    ]
+    rows = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: r.licences for r in licences.licences(rows).collect()}
+    assert [(cases[i][0], got[i]) for i in got] == [(cases[i][0], cases[i][1]) for i in got]
 
 
 def test_every_licence_rule_holds_for_its_own_text(spark):
@@ -312,6 +341,7 @@ def test_empty_tables_give_empty_results(docs, spark, tmp_path):
     assert source_mix.mixed(none).count() == 0
     warc.write_archives(none.selectExpr("doc_id AS page_id", "lang AS url", "text AS html"), f"{tmp_path}/archives")
     assert warc.read_archives(spark, f"{tmp_path}/archives").count() == 0
+    assert licences.licences(none).count() == 0
     assert line_duplicates.without_repeated_lines(none).count() == 0
     assert token_counts.token_counts(none, ["a"]).count() == 0
     assert quality_classifier.quality_scores(none, labels, F.lit(True)).count() == 0

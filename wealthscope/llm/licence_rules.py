@@ -1,33 +1,10 @@
-"""Sentences that licences and licence notices consist of, and the order they come in."""
+"""Sentences that licences and licence notices consist of, the order they come in, and licence names."""
 
-#: Known sentences by identifier, as they are printed.
+from itertools import product
+
+#: Known sentences by identifier, as they are printed; {} stands for any words, such as a name.
 SENTENCES = {
-    # short notices
-    "mit-notice": "Released under the MIT License.",
-    "mit-licensed": "Licensed under the MIT License.",
-    "mit-file": "This project is licensed under the MIT License.",
-    "apache-notice": "Licensed under the Apache License, Version 2.0.",
-    "apache-released": "Released under the Apache License, Version 2.0.",
-    "apache-the-license": 'Licensed under the Apache License, Version 2.0 (the "License");',
-    "gpl2-notice": "This work is licensed under the GNU General Public License, version 2.",
-    "gpl3-notice": "This work is licensed under the GNU General Public License, version 3.",
-    "agpl3-notice": "This work is licensed under the GNU Affero General Public License, version 3.",
-    "lgpl3-notice": "This work is licensed under the GNU Lesser General Public License, version 3.",
-    "mpl2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "bsd2-notice": "Licensed under the BSD 2-Clause License.",
-    "bsd3-notice": "Licensed under the BSD 3-Clause License.",
-    "isc-notice": "Licensed under the ISC License.",
-    "cc0-notice": "Licensed under CC0 1.0.",
-    "cc-by-notice": "Licensed under CC BY 4.0.",
-    "cc-by-sa-notice": "Licensed under CC BY-SA 4.0.",
-    "cc-by-nc-notice": "Licensed under CC BY-NC 4.0.",
-    "cc-by-nd-notice": "Licensed under CC BY-ND 4.0.",
-    "cc-by-nc-sa-notice": "Licensed under CC BY-NC-SA 4.0.",
-    "cc-by-nc-nd-notice": "Licensed under CC BY-NC-ND 4.0.",
-    "cc-by-full": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "cc-by-sa-full": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    "cc-by-nc-full": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    # MIT and ISC texts
+    # MIT, ISC and zlib texts
     "mit-grant": (
         'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated '
         'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
@@ -35,13 +12,17 @@ SENTENCES = {
         "to permit persons to whom the Software is furnished to do so, subject to the following conditions:"
     ),
     "mit-keep-notice": (
-        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of "
-        "the Software."
+        "The above copyright notice and this permission notice {} shall be included in all copies or substantial portions "
+        "of the Software."
     ),
     "isc-grant": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies."
     ),
+    "zlib-grant": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+        "alter it and redistribute it freely, subject to the following restrictions:"
+    ),
     # BSD texts
     "bsd-grant": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
@@ -56,59 +37,123 @@ SENTENCES = {
         "following disclaimer in the documentation and/or other materials provided with the distribution."
     ),
     "bsd-no-endorsement": (
-        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
-        "products derived from this software without specific prior written permission."
+        "Neither the name of {} nor the names of {} may be used to endorse or promote products derived from this software "
+        "without specific prior written permission."
+    ),
+    # Apache text
+    "apache-definition": (
+        '"License" shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections 1 '
+        "through 9 of this document."
+    ),
+    # MPL notice and text
+    "mpl2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "mpl2-title": "Mozilla Public License Version 2.0",
+    # GPL notices, which are cut at their semicolons
+    "gpl-terms": (
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
+        "Free Software Foundation;"
+    ),
+    "lgpl-terms": (
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+        "the Free Software Foundation;"
+    ),
+    "version-2-or-later": "either version 2 of the License, or (at your option) any later version.",
+    "version-2.1-or-later": "either version 2.1 of the License, or (at your option) any later version.",
+    "version-3-or-later": "either version 3 of the License, or (at your option) any later version.",
+    "gpl3-terms": (
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
+        "Free Software Foundation, either version 3 of the License, or (at your option) any later version."
     ),
-    # Apache notice
-    "apache-compliance": "you may not use this file except in compliance with the License.",
-    "apache-copy": "You may obtain a copy of the License at",
-    # GPL notice
-    "gpl-free": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
-        "later version."
+    "lgpl3-terms": (
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
     ),
-    "gpl-no-warranty": (
-        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
-        "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."
+    "agpl3-terms": (
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by "
+        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
     ),
+    # titles of the GPL texts
+    "gpl2-title": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "gpl3-title": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "lgpl2-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "lgpl3-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "agpl3-title": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
     # public domain
     "unlicense-domain": "This is free and unencumbered software released into the public domain.",
 }
 
 #: Sentences, in order, that establish a licence; other sentences may stand between them.
 RULES = [
-    ("MIT", ["mit-notice"]),
-    ("MIT", ["mit-licensed"]),
-    ("MIT", ["mit-file"]),
     ("MIT", ["mit-grant", "mit-keep-notice"]),
-    ("Apache-2.0", ["apache-notice"]),
-    ("Apache-2.0", ["apache-released"]),
-    ("Apache-2.0", ["apache-the-license", "apache-compliance"]),
-    ("GPL-2.0-only", ["gpl2-notice"]),
-    ("GPL-3.0-only", ["gpl3-notice"]),
-    ("GPL-3.0-or-later", ["gpl-free", "gpl-no-warranty"]),
-    ("AGPL-3.0-only", ["agpl3-notice"]),
-    ("LGPL-3.0-only", ["lgpl3-notice"]),
-    ("MPL-2.0", ["mpl2-notice"]),
-    ("BSD-2-Clause", ["bsd2-notice"]),
+    ("ISC", ["isc-grant"]),
+    ("Zlib", ["zlib-grant"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
-    ("BSD-3-Clause", ["bsd3-notice"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-no-endorsement"]),
-    ("ISC", ["isc-notice"]),
-    ("ISC", ["isc-grant"]),
-    ("CC0-1.0", ["cc0-notice"]),
-    ("CC-BY-4.0", ["cc-by-notice"]),
-    ("CC-BY-4.0", ["cc-by-full"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa-full"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-full"]),
-    ("CC-BY-ND-4.0", ["cc-by-nd-notice"]),
-    ("CC-BY-NC-SA-4.0", ["cc-by-nc-sa-notice"]),
-    ("CC-BY-NC-ND-4.0", ["cc-by-nc-nd-notice"]),
+    ("Apache-2.0", ["apache-definition"]),
+    ("MPL-2.0", ["mpl2-notice"]),
+    ("MPL-2.0", ["mpl2-title"]),
+    ("GPL-2.0-or-later", ["gpl-terms", "version-2-or-later"]),
+    ("GPL-3.0-or-later", ["gpl-terms", "version-3-or-later"]),
+    ("GPL-3.0-or-later", ["gpl3-terms"]),
+    ("LGPL-2.1-or-later", ["lgpl-terms", "version-2.1-or-later"]),
+    ("LGPL-3.0-or-later", ["lgpl-terms", "version-3-or-later"]),
+    ("LGPL-3.0-or-later", ["lgpl3-terms"]),
+    ("AGPL-3.0-or-later", ["agpl3-terms"]),
+    ("GPL-2.0-only", ["gpl2-title"]),
+    ("GPL-3.0-only", ["gpl3-title"]),
+    ("LGPL-2.1-only", ["lgpl2-title"]),
+    ("LGPL-3.0-only", ["lgpl3-title"]),
+    ("AGPL-3.0-only", ["agpl3-title"]),
     ("Unlicense", ["unlicense-domain"]),
 ]
 
 #: A longer rule that includes a shorter one replaces its licence.
 REPLACES = {"BSD-3-Clause": "BSD-2-Clause"}
+
+
+def _names() -> dict[str, str]:
+    """Names that notices call licences by, in lower case without punctuation, and their identifiers."""
+    names = {
+        "mit": "MIT",
+        "expat": "MIT",
+        "isc": "ISC",
+        "zlib": "Zlib",
+        "unlicense": "Unlicense",
+        "bsd 2 clause": "BSD-2-Clause",
+        "2 clause bsd": "BSD-2-Clause",
+        "simplified bsd": "BSD-2-Clause",
+        "bsd 3 clause": "BSD-3-Clause",
+        "3 clause bsd": "BSD-3-Clause",
+        "new bsd": "BSD-3-Clause",
+        "cc0": "CC0-1.0",
+        "boost software license": "BSL-1.0",
+    }
+    second = {
+        "Apache-2.0": ("apache", "apache license"),
+        "MPL-2.0": ("mpl", "mozilla public license"),
+        "EPL-2.0": ("epl", "eclipse public license"),
+    }
+    for found, called in second.items():
+        names |= {f"{name} {version}": found for name, version in product(called, ("2", "2 0", "v2", "v2 0", "v 2 0", "version 2", "version 2 0"))}
+    gnu = [
+        ("GPL", "general public license", "2.0"),
+        ("GPL", "general public license", "3.0"),
+        ("LGPL", "lesser general public license", "2.1"),
+        ("LGPL", "lesser general public license", "3.0"),
+        ("AGPL", "affero general public license", "3.0"),
+    ]
+    for short, full, number in gnu:
+        called = (short.lower(), f"gnu {short.lower()}", f"gnu {full}")
+        for name, before, version in product(called, (" ", " v", "v", " version "), (number, number.removesuffix(".0"))):
+            plain = f"{name}{before}{version.replace('.', ' ')}"
+            names[plain] = f"{short}-{number}-only"
+            for later in ("or later", "or any later version", "or at your option any later version"):
+                names[f"{plain} {later}"] = f"{short}-{number}-or-later"
+    words = {"": "", " nc": " noncommercial", " sa": " sharealike", " nd": " noderivatives"}
+    for use, change, number in product(("", " nc"), ("", " sa", " nd"), ("1.0", "2.0", "2.5", "3.0", "4.0")):
+        found, version = f"CC-BY{use}{change}-{number}".upper().replace(" ", "-"), number.replace(".", " ")
+        names[f"cc by{use}{change} {version}"] = names[f"creative commons attribution{words[use]}{words[change]} {version}"] = found
+    return names
+
+
+NAMES = _names()
