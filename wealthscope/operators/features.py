@@ -212,42 +212,40 @@ def is_at_risk(rules: ScoringRules = ScoringRules()) -> Column:
     return F.when(F.col("churn_risk_score") >= rules.at_risk_threshold, F.lit(1)).otherwise(F.lit(0))
 
 
-def score_snapshot(snapshot: DataFrame, rules: ScoringRules = ScoringRules(), cuts: DataFrame | None = None) -> DataFrame:
-    """All snapshot scores on each latest-month row.
-
-    ``cuts`` is a one-row table with p25, p50 and p75; by default the quartiles
-    of this snapshot.  Fixed cuts make scoring incremental.
-    """
-    if cuts is None:
-        cuts = asset_quartiles(snapshot, rules)
-    df = R.attach_scalars(snapshot, cuts)
-    df = df.withColumns(
+def own_scores(snapshot: DataFrame, rules: ScoringRules = ScoringRules()) -> DataFrame:
+    """The snapshot scores that depend on nothing but the customer's own row: activity,
+    engagement, portfolio and churn risk."""
+    measured = snapshot.withColumns(
         {
             "last_contact_date": F.to_date(F.col("last_contact_time")),
             "recency_days": recency_days(rules),
             "frequency_score": frequency_score(rules),
-            "monetary_score": monetary_score(rules),
             "engagement_score": engagement_score(rules),
             "asset_concentration": asset_concentration(),
             "investment_product_diversity": product_diversity(),
             **activity_flags(rules),
         }
     )
-    df = df.withColumns(
+    return measured.withColumns(
         {
-            "rfm_score": rfm_score(rules),
             "activity_type": activity_type(),
             "diversification_score": diversification_score(rules),
             "churn_risk_score": churn_risk_score(rules),
         }
-    )
-    df = df.withColumns(
-        {
-            "customer_value_score": customer_value_score(rules),
-            "is_at_risk": is_at_risk(rules),
-            **upgrade_scores(rules),
-        }
-    )
+    ).withColumn("is_at_risk", is_at_risk(rules))
+
+
+def score_snapshot(snapshot: DataFrame, rules: ScoringRules = ScoringRules(), cuts: DataFrame | None = None) -> DataFrame:
+    """All snapshot scores on each latest-month row.
+
+    ``cuts`` is a one-row table with p25, p50 and p75; by default the quartiles
+    of this snapshot.  Fixed cuts make scoring incremental.
+    """
+    if cuts is None:
+        cuts = asset_quartiles(snapshot, rules)
+    df = own_scores(R.attach_scalars(snapshot, cuts), rules).withColumn("monetary_score", monetary_score(rules))
+    df = df.withColumn("rfm_score", rfm_score(rules))
+    df = df.withColumns({"customer_value_score": customer_value_score(rules), **upgrade_scores(rules)})
     return df.withColumn("customer_tier", customer_tier(rules)).drop("p25", "p50", "p75")
 
 

@@ -60,6 +60,11 @@ def scored_snapshot(spark: SparkSession, data_dir: str, rules: ScoringRules = Sc
     return features.score_snapshot(materialised_snapshot(spark, data_dir), rules)
 
 
+def own_scores(spark: SparkSession, data_dir: str, rules: ScoringRules = ScoringRules()) -> DataFrame:
+    """The snapshot with the scores that need no other customer's row, so nothing is written or ranked."""
+    return features.own_scores(snapshot(spark, data_dir), rules)
+
+
 def feature_table(spark: SparkSession, data_dir: str, rules: ScoringRules = ScoringRules(), keep: tuple[str, ...] = ()) -> DataFrame:
     """The 44-column customer feature table from the raw exports, and the columns named in ``keep``."""
     return features.customer_features(

@@ -30,7 +30,7 @@ def spend_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lapsed buyers, no purchase in three months, or low engagement."""
     orders = layers.table(spark, data_dir, "customer_orders")
-    engagement = layers.scored_snapshot(spark, data_dir).select("customer_id", "engagement_score")
+    engagement = layers.own_scores(spark, data_dir).select("customer_id", "engagement_score")
     return purchases.purchase_risk(purchases.purchase_features(orders), engagement).select(
         "customer_id", "days_since_last_purchase", "purchased_last_3_months", "engagement_score", "is_at_risk"
     )
@@ -45,7 +45,7 @@ PURCHASE_JOB_SCHEMA = (
 def purchase_table(spark: SparkSession, data_dir: str, run_date: dt.date) -> DataFrame:
     orders = layers.table(spark, data_dir, "customer_orders")
     feats = purchases.purchase_features(orders, run_date)
-    engagement = layers.scored_snapshot(spark, data_dir).select("customer_id", "engagement_score")
+    engagement = layers.own_scores(spark, data_dir).select("customer_id", "engagement_score")
     return purchases.purchase_risk(feats, engagement).select(
         "customer_id",
         "total_purchases",

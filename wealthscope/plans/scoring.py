@@ -10,6 +10,7 @@ from wealthscope.config import ScoringRules
 from wealthscope.operators import features, insights
 from wealthscope.operators import relational as R
 from wealthscope.plans import layers
+from wealthscope.sources import workspace
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,14 +39,14 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engagement score, activity flags and activity type of each latest month."""
-    return layers.scored_snapshot(spark, data_dir).select(
+    return layers.own_scores(spark, data_dir).select(
         "customer_id", "engagement_score", "is_active_app", "is_active_investor", "is_active_consumer", "activity_type"
     )
 
 
 def portfolio_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Asset concentration, product diversity and diversification score."""
-    return layers.scored_snapshot(spark, data_dir).select(
+    return layers.own_scores(spark, data_dir).select(
         "customer_id", "asset_concentration", "investment_product_diversity", "diversification_score"
     )
 
@@ -68,7 +69,7 @@ def upgrade_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule-based churn risk score and at-risk flag."""
-    return layers.scored_snapshot(spark, data_dir).select("customer_id", "recency_days", "churn_risk_score", "is_at_risk")
+    return layers.own_scores(spark, data_dir).select("customer_id", "recency_days", "churn_risk_score", "is_at_risk")
 
 
 def tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +144,8 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     rules = ScoringRules(as_of=dt.date(2024, 12, 31))
     behavior = layers.cleaned_behavior(spark, data_dir).where(F.col("stat_month") <= F.lit("2024-12"))
-    return features.customer_features(layers.cleaned_base(spark, data_dir), behavior, rules)
+    snapshot = workspace.staged(R.latest_snapshot(behavior), "snapshot")
+    return features.customer_features(layers.cleaned_base(spark, data_dir), None, rules, snapshot=snapshot)
 
 
 def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
