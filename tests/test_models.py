@@ -1,4 +1,7 @@
 import os
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -29,6 +32,36 @@ def test_segments_are_a_kmeans_fixed_point(spark, small_dir):
     assert np.allclose(own, m.distance.to_numpy(), rtol=1e-6, atol=1e-9)
 
 
+_ON_EXECUTORS = """
+import sys
+from pyspark.sql import SparkSession, functions as F
+from wealthscope.operators import models
+spark = (
+    SparkSession.builder.master("local-cluster[3,1,1024]")
+    .config("spark.ui.enabled", "false")
+    .config("spark.driver.host", "127.0.0.1")
+    .config("spark.checkpoint.dir", sys.argv[1] + "/checkpoints")
+    .config("spark.local.dir", sys.argv[1] + "/local")
+    .getOrCreate()
+)
+spark.sparkContext.setCheckpointDir(sys.argv[1] + "/checkpoints")
+group = F.col("id") % 12
+rows = spark.range(0, 6000, 1, 12).select(
+    F.col("id").cast("string").alias("customer_id"), *[(group * (i + 3) % 13 + F.randn(i) / 9).alias(c) for i, c in enumerate(models.SEGMENT_MEASURES)]
+)
+print("segmented", models.customer_segments(rows, runs=1).count())
+spark.stop()
+"""
+
+
+def test_segments_settle_on_several_executors(tmp_path):
+    # partial sums from other processes arrive in any order, which changes a centre's last digits
+    home = Path(models.__file__).parents[2]
+    env = os.environ | {"PYTHONPATH": os.pathsep.join([str(home), os.environ.get("PYTHONPATH", "")])}
+    done = subprocess.run([sys.executable, "-c", _ON_EXECUTORS, str(tmp_path)], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=600)
+    assert "segmented 6000" in done.stdout, done.stderr[-2000:]
+
+
 def test_churn_probability_is_bounded_and_learns(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     probs = plans.churn_probability(spark, d)

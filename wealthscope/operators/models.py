@@ -55,8 +55,9 @@ def customer_segments(
 
     Ten k-means|| starts run on the standardised vectors (written once to the
     checkpoint folder, since every Lloyd step is a pass over them) and the
-    lowest-cost model is kept; iterations run until no centre moves, so every
-    centre is the mean of its members and every customer sits at a nearest centre.
+    lowest-cost model is kept; iterations run until no centre moves by more than
+    rounding, so every centre is the mean of its members and every customer sits at
+    a nearest centre.
     """
     rows = features
     for c in measures:
@@ -67,7 +68,7 @@ def customer_segments(
     ).checkpoint(eager=True)
     best = None
     for i in range(runs):
-        model = KMeans(k=k, maxIter=_MOST_ROUNDS, tol=0.0, seed=seed + i, featuresCol="features", predictionCol="segment").fit(data)
+        model = KMeans(k=k, maxIter=_MOST_ROUNDS, tol=_ROUNDING, seed=seed + i, featuresCol="features", predictionCol="segment").fit(data)
         if model.summary.numIter >= _MOST_ROUNDS:
             raise RuntimeError(f"k-means did not settle within {_MOST_ROUNDS} rounds")
         cost = model.summary.trainingCost
@@ -85,6 +86,9 @@ def customer_segments(
 
 
 _MOST_ROUNDS = 500
+#: Executors' sums arrive in any order, so the last digits of a centre never settle.  One
+#: customer who changes segment moves a centre by more than this, up to some 100 million members.
+_ROUNDING = 1e-9
 
 CHURN_FEATURES = (
     "recency_days",
