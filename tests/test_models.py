@@ -49,7 +49,10 @@ group = F.col("id") % 12
 rows = spark.range(0, 6000, 1, 12).select(
     F.col("id").cast("string").alias("customer_id"), *[(group * (i + 3) % 13 + F.randn(i) / 9).alias(c) for i, c in enumerate(models.SEGMENT_MEASURES)]
 )
-print("segmented", models.customer_segments(rows, runs=1).count())
+segments = models.customer_segments(rows, runs=1)
+print("segmented", segments.count())
+tiers = rows.withColumns({"customer_tier": F.lit("-"), "is_at_risk": F.lit(0)})
+print("profiled", models.segment_profiles(segments, tiers).agg(F.sum("customers")).first()[0])
 spark.stop()
 """
 
@@ -59,7 +62,7 @@ def test_segments_settle_on_several_executors(tmp_path):
     home = Path(models.__file__).parents[2]
     env = os.environ | {"PYTHONPATH": os.pathsep.join([str(home), os.environ.get("PYTHONPATH", "")])}
     done = subprocess.run([sys.executable, "-c", _ON_EXECUTORS, str(tmp_path)], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=600)
-    assert "segmented 6000" in done.stdout, done.stderr[-2000:]
+    assert "segmented 6000" in done.stdout and "profiled 6000" in done.stdout, done.stderr[-2000:]
 
 
 def test_churn_probability_is_bounded_and_learns(spark, data_root):
