@@ -224,6 +224,20 @@ def test_a_common_phrase_does_not_hide_edited_lines(spark):
     assert got == {i + 1000 for i in range(60)}
 
 
+def _lines_alike_in_a_common_phrase_only():
+    """Made-up lines, each with a copy edited in every third word after the phrase that all of them share."""
+    r = random.Random(9)
+    phrase = "share this with all of your friends and family today"
+    own = [[f"x{r.randrange(10**6)}" for _ in range(10)] for _ in range(100)]
+    edited = [[f"y{r.randrange(10**6)}" if at % 3 == 0 else x for at, x in enumerate(w)] for w in own]
+    return [(i, f"{phrase} {' '.join(w)}") for i, w in enumerate(own + edited)]
+
+
+def test_lines_that_share_only_a_common_phrase_are_all_compared(spark):
+    docs = spark.createDataFrame(_lines_alike_in_a_common_phrase_only(), "doc_id long, text string")
+    assert {x.doc_id for x in line_duplicates.repeated_lines(docs).collect()} == set(range(100, 200))
+
+
 def test_edited_lines_match_all_pairs(spark):
     r = random.Random(8)
     lines = [[r.choice(WORDS) for _ in range(n)] for n in range(5, 61, 2)]
