@@ -236,6 +236,8 @@ def _lines_alike_in_a_common_phrase_only():
 def test_lines_that_share_only_a_common_phrase_are_all_compared(spark):
     docs = spark.createDataFrame(_lines_alike_in_a_common_phrase_only(), "doc_id long, text string")
     assert {x.doc_id for x in line_duplicates.repeated_lines(docs).collect()} == set(range(100, 200))
+    left = line_duplicates.documents_of_own_lines(spark, docs, "")
+    assert {x.doc_id for x in left.collect()} == set(range(100))
 
 
 def test_edited_lines_match_all_pairs(spark):
