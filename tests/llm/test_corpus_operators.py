@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wealthscope.llm import decontamination, licences, line_duplicates, near_duplicates, quality_classifier
 from wealthscope.llm import quality_rules, repeated_passages, source_mix, token_counts, warc
-from wealthscope.llm.components import components
+from wealthscope.llm.components import components, pairs_in_parts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, items string"
 WORDS = [f"w{i}" for i in range(60)]
@@ -363,3 +363,21 @@ def test_empty_tables_give_empty_results(docs, spark, tmp_path):
     assert quality_classifier.quality_scores(none, labels, F.lit(True)).count() == 0
     scores = quality_classifier.quality_scores(docs, labels, F.lit(True)).select("score").distinct().collect()
     assert [r.score for r in scores] == [0.5]
+
+
+def test_lines_of_few_common_words_meet_only_if_alike(spark):
+    # made up for this test: all lines draw on 40 words, so every pair of words stands in many lines
+    draw = random.Random(5)
+    known = [f"word{i}" for i in range(40)]
+    lines = {i: " ".join(draw.choice(known) for _ in range(10)) for i in range(2000)}
+    lines |= {2000 + i: lines[i].replace(lines[i].split()[4], "edited", 1) for i in range(100)}
+    ids = spark.createDataFrame(list(lines.items()), "doc_id long, text string").withColumn("id", F.xxhash64("text"))
+    places = ids.select("id", F.struct("doc_id", F.lit(0).alias("line")).alias("first"))
+    nodes = ids.select(F.col("id").alias("node"))
+    none = spark.createDataFrame([], "node long, component long")
+    runs = line_duplicates._rare_runs(nodes, places, ids.select("doc_id", "text"), 0.8)
+    pairs = pairs_in_parts(runs, none, line_duplicates._few_edits(0.8)).distinct()
+    of = {r.id: r.doc_id for r in ids.collect()}
+    found = {tuple(sorted((of[r.node], of[r.other]))) for r in pairs.collect()}
+    assert {(i, 2000 + i) for i in range(100)} <= found
+    assert len(found) < 2000
