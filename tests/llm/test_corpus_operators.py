@@ -381,3 +381,17 @@ def test_lines_of_few_common_words_meet_only_if_alike(spark):
     found = {tuple(sorted((of[r.node], of[r.other]))) for r in pairs.collect()}
     assert {(i, 2000 + i) for i in range(100)} <= found
     assert len(found) < 2000
+
+
+def test_long_lines_that_share_a_passage_are_no_candidates(spark):
+    # made up for this test: lines of 60 words, a third of them a passage that all lines hold
+    draw = random.Random(7)
+    passage = [f"p{i}" for i in range(20)]
+    lines = [passage + [f"x{draw.randrange(10**6)}" for _ in range(40)] for _ in range(60)]
+    lines.append([*lines[0][:-6], *"six words of it are new".split()])
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(lines)], "doc_id long, text string")
+    numbered = line_duplicates.numbered_lines(docs)
+    features = line_duplicates.line_features(numbered).join(numbered.select("id", "doc_id"), "id").select("doc_id", "n", "bits")
+    others = features.select(*[F.col(c).alias(f"{c}_") for c in features.columns])
+    pairs = features.join(others, F.expr(f"doc_id < doc_id_ and {line_duplicates._few_edits(0.8)}"))
+    assert [(r.doc_id, r.doc_id_) for r in pairs.collect()] == [(0, 60)]
